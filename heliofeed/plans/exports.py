@@ -27,7 +27,9 @@ from heliofeed.sources import landing
 
 log = logging.getLogger(__name__)
 
-ARCHIVE_ORDER = [F.col("event_time").desc_nulls_last(), F.col("event_id").asc()]
+def archive_order() -> list[Column]:
+    """Newest event_time text first, missing times last, ties by event_id."""
+    return [F.col("event_time").desc_nulls_last(), F.col("event_id").asc()]
 
 
 def valid_archive_rows(rows: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def export_timeline_archive(spark: SparkSession, base: str, out: str | None = No
     old = A.read_archive_lines(spark, base)
     old.warn_skipped()
     fresh = fresh_archive_rows(spark, base)
-    ranked = global_rank(merge_archive(old.rows, fresh), ARCHIVE_ORDER)
+    ranked = global_rank(merge_archive(old.rows, fresh), archive_order())
     target = out or run_dir(spark, "export_timeline_archive")
     write_archive(ranked, f"{target}/timeline")
     totals = ranked.agg(F.count(F.lit(1)).alias("n")).first()["n"]
@@ -211,7 +213,7 @@ def day_detail(spark: SparkSession, base: str, day: str | None = None, types=EVE
     archive = published_archive(spark, base).withColumn("_day", _event_day())
     wanted = F.lit(day).cast("date") if day is not None else archive.agg(F.max("_day")).scalar()
     chosen = archive.where((F.col("_day") == wanted) & F.col("event_type").isin(list(types))).drop("_day")
-    return global_rank(chosen, ARCHIVE_ORDER)
+    return global_rank(chosen, archive_order())
 
 
 def archive_summary(spark: SparkSession, base: str) -> DataFrame:

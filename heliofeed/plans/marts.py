@@ -80,7 +80,9 @@ def event_timeline_from(stg_flares: DataFrame, stg_cmes: DataFrame, stg_storms:
     return flares.unionByName(cmes).unionByName(storms)
 
 
-TIMELINE_ORDER = [F.col("event_time").desc_nulls_last(), F.col("event_id").asc()]
+def timeline_order() -> list[Column]:
+    """Newest first, NULL times last, ties by event_id."""
+    return [F.col("event_time").desc_nulls_last(), F.col("event_id").asc()]
 
 
 def fresh_timeline(flare_pulls: DataFrame, cme_pulls: DataFrame, storm_pulls: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def event_timeline(spark: SparkSession, base: str, warehouse: str | None = None)
     """
     timeline = fresh_timeline(landing.read_flare_pulls(spark, base), landing.read_cme_pulls(spark, base),
                               landing.read_storm_pulls(spark, base))
-    ranked = global_rank(timeline, TIMELINE_ORDER)
+    ranked = global_rank(timeline, timeline_order())
     store = TableStore(spark, warehouse or run_dir(spark, "event_timeline"))
     return store.overwrite("space_weather_timeline", ranked)
 

@@ -16,7 +16,9 @@ FEEDS = {
     "GST": ("gstID", "startTime", landing.read_storm_pulls, schemas.STORM_PARENT_FIELDS + ["allKpIndex"]),
 }
 
-_LATEST = F.struct("pull_id", "payload_pos")
+
+def _latest() -> Column:
+    return F.struct("pull_id", "payload_pos")
 
 
 def _micros(c: Column) -> Column:
@@ -79,8 +81,8 @@ def _merged_times(spark: SparkSession, base: str) -> DataFrame:
     for tag, (key, time_col, reader, _) in FEEDS.items():
         rows = reader(spark, base)
         agg = rows.groupBy(F.col(key).alias("event_id")).agg(
-            F.max_by(F.col(time_col), _LATEST).alias("time_text"),
-            F.max_by(F.col("submissionTime"), _LATEST).alias("submission_text"),
+            F.max_by(F.col(time_col), _latest()).alias("time_text"),
+            F.max_by(F.col("submissionTime"), _latest()).alias("submission_text"),
             F.min("pulled_at").alias("first_pulled_at"),
             F.max("pull_id").alias("last_pull_id"),
         ).select("event_id", F.lit(tag).alias("event_type"), "time_text", "submission_text",

@@ -21,7 +21,8 @@ from heliofeed.session import run_dir
 from heliofeed.sinks import TableStore
 from heliofeed.sources import landing
 
-_ORDER = [F.col("pull_id").alias("_pull_id"), F.col("payload_pos").alias("_payload_pos")]
+def _order() -> list:
+    return [F.col("pull_id").alias("_pull_id"), F.col("payload_pos").alias("_payload_pos")]
 
 
 # -- occurrences: one row per appearance of a key in a landed record ----------
@@ -29,35 +30,35 @@ def flare_occurrences(pulls: DataFrame, checked: bool = False) -> DataFrame:
     rows = N.flare_rows(pulls)
     if checked:
         rows = require_key(rows, "flrID", "flare")
-    return rows.select(*schemas.RAW_FLR, *_ORDER)
+    return rows.select(*schemas.RAW_FLR, *_order())
 
 
 def cme_occurrences(pulls: DataFrame, checked: bool = False) -> DataFrame:
     rows = N.cme_rows(pulls)
     if checked:
         rows = require_key(rows, "activityID", "CME")
-    return rows.select(*schemas.RAW_CME, *_ORDER)
+    return rows.select(*schemas.RAW_CME, *_order())
 
 
 def analysis_occurrences(pulls: DataFrame, checked: bool = False) -> DataFrame:
     rows = N.cme_analysis_rows(pulls)
     if checked:
         rows = require_key(rows, "analysis_link", "CME analysis")
-    return rows.select(*schemas.RAW_CME_ANALYSES, *_ORDER, F.col("analysis_pos").alias("_analysis_pos"))
+    return rows.select(*schemas.RAW_CME_ANALYSES, *_order(), F.col("analysis_pos").alias("_analysis_pos"))
 
 
 def run_occurrences(pulls: DataFrame, checked: bool = False) -> DataFrame:
     rows = N.cme_run_rows(pulls)
     if checked:
         rows = require_key(rows, "enlil_link", "model run")
-    return rows.select(*schemas.RAW_CME_ENLIL, *_ORDER,
+    return rows.select(*schemas.RAW_CME_ENLIL, *_order(),
                        F.col("analysis_pos").alias("_analysis_pos"), F.col("run_pos").alias("_run_pos"))
 
 
 def impact_occurrences(pulls: DataFrame) -> DataFrame:
     """Impact rows tagged with the ordering of the list they came in."""
     return N.cme_impact_rows(pulls).select(
-        *schemas.RAW_CME_IMPACTS, F.col("impact_pos"), *_ORDER,
+        *schemas.RAW_CME_IMPACTS, F.col("impact_pos"), *_order(),
         F.col("analysis_pos").alias("_analysis_pos"), F.col("run_pos").alias("_run_pos"),
     )
 
@@ -66,11 +67,11 @@ def storm_occurrences(pulls: DataFrame, checked: bool = False) -> DataFrame:
     rows = N.storm_rows(pulls)
     if checked:
         rows = require_key(rows, "gstID", "storm")
-    return rows.select(*schemas.RAW_GST, *_ORDER)
+    return rows.select(*schemas.RAW_GST, *_order())
 
 
 def kp_occurrences(pulls: DataFrame) -> DataFrame:
-    return N.kp_rows(pulls).select(*schemas.RAW_GST_KP, *_ORDER)
+    return N.kp_rows(pulls).select(*schemas.RAW_GST_KP, *_order())
 
 
 # -- merged raw tables ----------------------------------------------------------

@@ -12,72 +12,78 @@ from pyspark.sql import types as T
 # Columns every landed row carries besides the feed record itself.
 LANDING_COLUMNS = ["pull_id", "pulled_at", "payload_pos"]
 
-FLARE_FIELDS_DDL = (
-    "flrID string, catalog string, instruments string, beginTime string, peakTime string, "
-    "endTime string, classType string, sourceLocation string, activeRegionNum bigint, "
-    "note string, submissionTime string, versionId int, link string, linkedEvents string, "
-    "sentNotifications string"
-)
-
-IMPACT_DDL = "location string, arrivalTime string, isGlancingBlow boolean, isMinorImpact boolean"
-
-RUN_FIELDS_DDL = (
-    "link string, modelCompletionTime string, au double, estimatedShockArrivalTime string, "
-    "estimatedDuration double, rmin_re double, kp_18 double, kp_90 double, kp_135 double, "
-    "kp_180 double, isEarthGB boolean, isEarthMinorImpact boolean"
-)
-
-ANALYSIS_FIELDS_DDL = (
-    "link string, isMostAccurate boolean, time21_5 string, latitude double, longitude double, "
-    "halfAngle double, speed double, type string, featureCode string, imageType string, "
-    "measurementTechnique string, note string, levelOfData double, tilt double, "
-    "minorHalfWidth double, speedMeasuredAtHeight double, submissionTime string"
-)
-
-CME_FIELDS_DDL = (
-    "activityID string, catalog string, startTime string, instruments string, "
-    "sourceLocation string, activeRegionNum bigint, note string, submissionTime string, "
-    "versionId int, link string, linkedEvents string, sentNotifications string, "
-    f"cmeAnalyses array<struct<{ANALYSIS_FIELDS_DDL}, enlilList array<struct<{RUN_FIELDS_DDL}, "
-    f"impactList array<struct<{IMPACT_DDL}>>>>>>"
-)
-
-STORM_FIELDS_DDL = (
-    "gstID string, startTime string, link string, linkedEvents string, submissionTime string, "
-    "versionId int, sentNotifications string, "
-    "allKpIndex array<struct<observedTime string, kpIndex double, source string>>"
-)
-
-LANDING_DDL = "pull_id bigint, pulled_at timestamp, payload_pos bigint, "
-
-FLARE_PULLS = T.StructType.fromDDL(LANDING_DDL + FLARE_FIELDS_DDL)
-CME_PULLS = T.StructType.fromDDL(LANDING_DDL + CME_FIELDS_DDL)
-STORM_PULLS = T.StructType.fromDDL(LANDING_DDL + STORM_FIELDS_DDL)
-
-PULL_LOG = T.StructType.fromDDL(
-    "pull_id bigint, feed string, as_of date, start_date date, end_date date, "
-    "pulled_at timestamp, status string, http_status int"
-)
-
-LIVE_READINGS = T.StructType.fromDDL(
-    "reading_id bigint, metric string, observed_time timestamp_ntz, value double, "
-    "source string, received_at timestamp"
-)
-
-ARCHIVE_LINES = T.StructType.fromDDL("line_no bigint, line string")
-
-
-def field_names(ddl: str) -> list[str]:
-    return [f.name for f in T.StructType.fromDDL(ddl).fields]
-
-
-FLARE_FIELDS = field_names(FLARE_FIELDS_DDL)
-CME_PARENT_FIELDS = [f for f in field_names(CME_FIELDS_DDL) if f != "cmeAnalyses"]
-ANALYSIS_FIELDS = field_names(ANALYSIS_FIELDS_DDL)
-RUN_FIELDS = field_names(RUN_FIELDS_DDL)
-IMPACT_FIELDS = field_names(IMPACT_DDL)
-STORM_PARENT_FIELDS = [f for f in field_names(STORM_FIELDS_DDL) if f != "allKpIndex"]
-KP_FIELDS = ["observedTime", "kpIndex", "source"]
+S, L, I, D, B = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
+TS, NTZ, DATE = T.TimestampType(), T.TimestampNTZType(), T.DateType()
+
+
+def struct(fields) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
+
+
+FLARE_FIELD_TYPES = [
+    ("flrID", S), ("catalog", S), ("instruments", S), ("beginTime", S), ("peakTime", S),
+    ("endTime", S), ("classType", S), ("sourceLocation", S), ("activeRegionNum", L),
+    ("note", S), ("submissionTime", S), ("versionId", I), ("link", S), ("linkedEvents", S),
+    ("sentNotifications", S),
+]
+
+IMPACT_FIELD_TYPES = [("location", S), ("arrivalTime", S), ("isGlancingBlow", B), ("isMinorImpact", B)]
+
+RUN_FIELD_TYPES = [
+    ("link", S), ("modelCompletionTime", S), ("au", D), ("estimatedShockArrivalTime", S),
+    ("estimatedDuration", D), ("rmin_re", D), ("kp_18", D), ("kp_90", D), ("kp_135", D),
+    ("kp_180", D), ("isEarthGB", B), ("isEarthMinorImpact", B),
+]
+
+ANALYSIS_FIELD_TYPES = [
+    ("link", S), ("isMostAccurate", B), ("time21_5", S), ("latitude", D), ("longitude", D),
+    ("halfAngle", D), ("speed", D), ("type", S), ("featureCode", S), ("imageType", S),
+    ("measurementTechnique", S), ("note", S), ("levelOfData", D), ("tilt", D),
+    ("minorHalfWidth", D), ("speedMeasuredAtHeight", D), ("submissionTime", S),
+]
+
+RUN = struct(RUN_FIELD_TYPES + [("impactList", T.ArrayType(struct(IMPACT_FIELD_TYPES)))])
+ANALYSIS = struct(ANALYSIS_FIELD_TYPES + [("enlilList", T.ArrayType(RUN))])
+
+CME_PARENT_FIELD_TYPES = [
+    ("activityID", S), ("catalog", S), ("startTime", S), ("instruments", S),
+    ("sourceLocation", S), ("activeRegionNum", L), ("note", S), ("submissionTime", S),
+    ("versionId", I), ("link", S), ("linkedEvents", S), ("sentNotifications", S),
+]
+
+KP_FIELD_TYPES = [("observedTime", S), ("kpIndex", D), ("source", S)]
+
+STORM_PARENT_FIELD_TYPES = [
+    ("gstID", S), ("startTime", S), ("link", S), ("linkedEvents", S), ("submissionTime", S),
+    ("versionId", I), ("sentNotifications", S),
+]
+
+LANDING_TYPES = [("pull_id", L), ("pulled_at", TS), ("payload_pos", L)]
+
+FLARE_PULLS = struct(LANDING_TYPES + FLARE_FIELD_TYPES)
+CME_PULLS = struct(LANDING_TYPES + CME_PARENT_FIELD_TYPES + [("cmeAnalyses", T.ArrayType(ANALYSIS))])
+STORM_PULLS = struct(LANDING_TYPES + STORM_PARENT_FIELD_TYPES
+                     + [("allKpIndex", T.ArrayType(struct(KP_FIELD_TYPES)))])
+
+PULL_LOG = struct([
+    ("pull_id", L), ("feed", S), ("as_of", DATE), ("start_date", DATE), ("end_date", DATE),
+    ("pulled_at", TS), ("status", S), ("http_status", I),
+])
+
+LIVE_READINGS = struct([
+    ("reading_id", L), ("metric", S), ("observed_time", NTZ), ("value", D), ("source", S),
+    ("received_at", TS),
+])
+
+ARCHIVE_LINES = struct([("line_no", L), ("line", S)])
+
+FLARE_FIELDS = [n for n, _ in FLARE_FIELD_TYPES]
+CME_PARENT_FIELDS = [n for n, _ in CME_PARENT_FIELD_TYPES]
+ANALYSIS_FIELDS = [n for n, _ in ANALYSIS_FIELD_TYPES]
+RUN_FIELDS = [n for n, _ in RUN_FIELD_TYPES]
+IMPACT_FIELDS = [n for n, _ in IMPACT_FIELD_TYPES]
+STORM_PARENT_FIELDS = [n for n, _ in STORM_PARENT_FIELD_TYPES]
+KP_FIELDS = [n for n, _ in KP_FIELD_TYPES]
 
 # Raw tables: column order as stored, the key, and the columns that order
 # occurrences of a key (greatest wins). The ordering columns are kept in the
@@ -156,19 +162,17 @@ STAGE_KP = [
 ]
 STAGE_KP_TIMES = ["observedTime"]
 
-OUTLOOK = T.StructType.fromDDL(
-    "gst_id string, last_observed_time timestamp_ntz, last_kp_index double, source string, "
-    "aurora_chance string, calculated_at timestamp"
-)
+OUTLOOK = struct([
+    ("gst_id", S), ("last_observed_time", NTZ), ("last_kp_index", D), ("source", S),
+    ("aurora_chance", S), ("calculated_at", TS),
+])
 
-TIMELINE = T.StructType.fromDDL(
-    "event_id string, event_type string, event_time timestamp_ntz, description string, "
-    "severity_score double"
-)
+TIMELINE = struct([
+    ("event_id", S), ("event_type", S), ("event_time", NTZ), ("description", S), ("severity_score", D),
+])
 
 # The published archive: one JSON object per event, times as text.
-ARCHIVE = T.StructType.fromDDL(
-    "event_id string, event_type string, event_time string, description string, "
-    "severity_score double"
-)
+ARCHIVE = struct([
+    ("event_id", S), ("event_type", S), ("event_time", S), ("description", S), ("severity_score", D),
+])
 ARCHIVE_FIELDS = [f.name for f in ARCHIVE.fields]
