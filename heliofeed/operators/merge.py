@@ -39,16 +39,18 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequ
     return latest_per_key(stored.unionByName(batch), keys, order, stored.columns)
 
 
-def replace_children(stored: DataFrame, batch: DataFrame, parent: str, order: Sequence[str]) -> DataFrame:
+def replace_children(stored: DataFrame, batch: DataFrame, parent: str, order: Sequence[str],
+                     position: str) -> DataFrame:
     """Keyless children, replaced per parent by its newest non-empty list.
 
     Each child row carries the ordering columns of the list it came from. A
     parent keeps only the rows of its greatest list; a parent absent from the
     batch, or sent with an empty list (no rows), keeps its stored rows.
-    Repeated children within a list all stay.
+    Repeated children within a list all stay (they differ in ``position``);
+    a list landed twice counts once.
     """
-    both = stored.unionByName(batch)
+    both = stored.unionByName(batch).dropDuplicates([parent, *order, position])
     newest = both.groupBy(parent).agg(F.max(F.struct(*order)).alias("_newest")).select(
         parent, *[F.col(f"_newest.{c}").alias(c) for c in order]
     )
-    return both.join(newest, [parent, *order], "left_semi")
+    return both.join(newest, [parent, *order], "left_semi").select(*both.columns)

@@ -101,7 +101,7 @@ def merged_runs(pulls: DataFrame, columns=None) -> DataFrame:
 def merged_impacts(pulls: DataFrame) -> DataFrame:
     """Each run's impacts from its newest occurrence with a non-empty list."""
     batch = impact_occurrences(pulls)
-    return replace_children(batch.limit(0), batch, "enlil_link", schemas.RUN_ORDER)
+    return replace_children(batch.limit(0), batch, "enlil_link", schemas.RUN_ORDER, "impact_pos")
 
 
 def merged_storms(pulls: DataFrame, columns=None) -> DataFrame:
@@ -155,7 +155,7 @@ def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
         target = store.next_version(name) if version is None else version
         stored = store.latest(name, batch.schema, before=target)
         if name == "raw_cme_impacts":
-            merged = replace_children(stored, batch, key, order)
+            merged = replace_children(stored, batch, key, order, "impact_pos")
         else:
             merged = upsert(stored, batch, [key], order)
         written[name] = store.commit(name, merged, target)

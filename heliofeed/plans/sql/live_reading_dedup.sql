@@ -1,6 +1,4 @@
-SELECT metric, observed_time, source,
-       arg_max(reading_id, (received_at, reading_id)) AS reading_id,
-       arg_max(value, (received_at, reading_id)) AS value,
-       max(received_at) AS received_at,
-       count(DISTINCT reading_id) AS n_reports
-FROM live_readings GROUP BY metric, observed_time, source
+SELECT metric, observed_time, source, reading_id, value, received_at,
+       count(DISTINCT reading_id) OVER (PARTITION BY metric, observed_time, source) AS n_reports
+FROM live_readings
+QUALIFY row_number() OVER (PARTITION BY metric, observed_time, source ORDER BY received_at DESC, reading_id DESC) = 1
