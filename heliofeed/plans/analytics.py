@@ -296,31 +296,40 @@ def linked_event_pairs(spark: SparkSession, base: str) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its connected component.
 
-    Min-label propagation: each round, every node takes the least label among
-    itself and its neighbours; rounds repeat until no label changes (at most
-    the component diameter). Each round is checkpointed to the shared folder
-    to cut lineage.
+    Each round every node first takes the least label among itself and its
+    neighbours, then jumps to the label of its label. Labels are always ids
+    of the node's own component and only decrease, so they settle on the
+    component's least id; the jump makes long chains settle in about
+    log(diameter) rounds instead of one round per hop. The edge list is
+    checkpointed once and each round's labels once, to the shared folder.
     """
     spark = nodes.sparkSession
     folder = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    both_ways = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
+    both_ways = edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
     while True:
         offered = both_ways.join(labels, both_ways.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("label"))
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("own"))
+        mine = labels.select("node", "label", F.col("label").alias("own"))
+        hooked = mine.unionByName(offered).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("own").alias("own"))
+        target = hooked.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
+        labels = hooked.join(target, hooked.label == target.t_node, "left").select(
+            "node", F.least("label", F.coalesce("t_label", "label")).alias("label"), "own").checkpoint()
+        if labels.where(F.col("label") < F.col("own")).limit(1).count() == 0:
+            return labels.select("node", "label")
 
 
 def linked_event_groups(spark: SparkSession, base: str) -> DataFrame:
     """Chains of related events: connected components of the recorded links."""
-    pairs = linked_pairs(spark, base).select(F.col("event_id").alias("src"), F.col("linked_id").alias("dst"))
+    shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    pairs = linked_pairs(spark, base).select(F.col("event_id").alias("src"), F.col("linked_id").alias("dst")) \
+        .checkpoint()
     keys = (R.merged_flares(landing.read_flare_pulls(spark, base), []).select(F.col("flrID").alias("node"))
             .unionByName(R.merged_cmes(landing.read_cme_pulls(spark, base), []).select(F.col("activityID").alias("node")))
             .unionByName(R.merged_storms(landing.read_storm_pulls(spark, base), []).select(F.col("gstID").alias("node"))))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from heliofeed import schemas
 from heliofeed.operators import normalize as N
 from heliofeed.operators.merge import latest_per_key, replace_children, upsert
+from heliofeed.operators.ranking import global_rank
 from heliofeed.operators.validate import require_key
 from heliofeed.session import run_dir
 from heliofeed.sinks import TableStore
@@ -274,20 +275,20 @@ def load_change_counts(spark: SparkSession, base: str) -> DataFrame:
 
     Each pull's keys (latest payload position per key within the pull) are
     compared with the same key's record in the nearest earlier pull that
-    carried it, which is what the stored table held before the load.
+    carried it, which is what the stored table held before the load. Rows
+    are ranked globally by (flrID, pull_id) and each is joined to the row
+    ranked just before it: the join key is unique, so a key carried by a
+    great many pulls is never gathered into one task.
     """
     pulls = landing.read_flare_pulls(spark, base)
     per_pull = latest_per_key(N.flare_rows(pulls).drop("pulled_at"), ["pull_id", "flrID"], ["payload_pos"])
     fields = [c for c in schemas.FLARE_FIELDS if c != "flrID"]
-    record = F.struct(*fields)
-    from pyspark.sql import Window
-    w = Window.partitionBy("flrID").orderBy("pull_id")
-    compared = per_pull.select(
-        "pull_id", "flrID", record.alias("rec"),
-        F.lag(record).over(w).alias("prev"),
-        F.lag("pull_id").over(w).alias("prev_pull"),
-    )
-    status = (F.when(F.col("prev_pull").isNull(), "inserted")
+    rows = per_pull.select("pull_id", "flrID", F.struct(*fields).alias("rec"))
+    ranked = global_rank(rows, [F.col("flrID").asc(), F.col("pull_id").asc()], "pos")
+    previous = ranked.select((F.col("pos") + 1).alias("pos"), F.col("flrID").alias("prev_key"),
+                             F.col("rec").alias("prev"))
+    compared = ranked.join(previous, "pos", "left")
+    status = (F.when(F.col("prev_key").isNull() | (F.col("prev_key") != F.col("flrID")), "inserted")
               .when(F.col("rec").eqNullSafe(F.col("prev")), "unchanged")
               .otherwise("updated"))
     return compared.groupBy("pull_id").agg(
