@@ -207,29 +207,26 @@ def arrival_forecast_verification(spark: SparkSession, base: str, tolerance_hour
 
 
 def enlil_kp_calibration(spark: SparkSession, base: str, tolerance_hours: float = 24) -> DataFrame:
-    """Least-squares fit of matched storms' peak Kp on the runs' predicted kp_90."""
+    """Least-squares fit of matched storms' peak Kp on the runs' predicted kp_90.
+
+    The pairs (one per matched run) are checkpointed once; the fit and the
+    root-mean-square residual are then two small aggregations over them.
+    """
+    shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
     storms = landing.read_storm_pulls(spark, base)
     matched = matched_runs(landing.read_cme_pulls(spark, base), storms, tolerance_hours)
     peaks = storm_peaks(storms).select(F.col("gstID").alias("gst_id"), "kp_max")
     pairs = matched.where(F.col("gst_id").isNotNull() & F.col("kp_90").isNotNull()).join(peaks, "gst_id") \
-        .where(F.col("kp_max").isNotNull()).select(F.col("kp_90").alias("x"), F.col("kp_max").alias("y"))
-    fit = pairs.agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("y") * F.col("y")).alias("syy"),
-    )
-    a, b, n = F.col("intercept"), F.col("slope"), F.col("n_pairs")
-    sse = (F.col("syy") - 2 * a * F.col("sy") - 2 * b * F.col("sxy") + n * a * a
-           + 2 * a * b * F.col("sx") + b * b * F.col("sxx"))
-    ok = (n >= 2) & b.isNotNull()
-    return fit.select(
-        "n_pairs",
-        F.when(ok, a).alias("intercept"),
-        F.when(ok, b).alias("slope"),
-        F.when(ok, F.sqrt(F.greatest(sse, F.lit(0.0)) / n)).alias("rmse"),
-    )
+        .where(F.col("kp_max").isNotNull()).select(F.col("kp_90").alias("x"), F.col("kp_max").alias("y")).checkpoint()
+    fit = pairs.agg(F.count(F.lit(1)).alias("n_pairs"), F.regr_slope("y", "x").alias("slope"),
+                    F.regr_intercept("y", "x").alias("intercept"))
+    a, b = fit.select("intercept").scalar(), fit.select("slope").scalar()
+    rmse = pairs.agg(F.sqrt(F.avg(F.pow(F.col("y") - (a + b * F.col("x")), 2)))).scalar()
+    ok = (F.col("n_pairs") >= 2) & F.col("slope").isNotNull()
+    return fit.select("n_pairs", F.when(ok, F.col("intercept")).alias("intercept"),
+                      F.when(ok, F.col("slope")).alias("slope"), F.when(ok, rmse).alias("rmse"))
 
 
 # -- rollups -----------------------------------------------------------------------------

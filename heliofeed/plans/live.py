@@ -39,11 +39,16 @@ def minutes_between(earlier_ntz: Column, later: Column) -> Column:
 
 # -- registered jobs -----------------------------------------------------------------
 def live_reading_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """One current value per metric, observation time and source, with its report count."""
+    """One current value per metric, observation time and source, with its report count.
+
+    Copies share their reading_id, so reducing to one row per reading first
+    makes the report count a plain count in the second aggregation.
+    """
     readings = landing.read_live_readings(spark, base)
-    return readings.groupBy(*REPORT_KEY).agg(
+    per_reading = latest_per_key(readings, [*REPORT_KEY, "reading_id"], REPORT_ORDER, ["value", "received_at"])
+    return per_reading.groupBy(*REPORT_KEY).agg(
         F.max_by(F.struct("reading_id", "value", "received_at"), F.struct(*REPORT_ORDER)).alias("w"),
-        F.count_distinct("reading_id").alias("n_reports"),
+        F.count(F.lit(1)).alias("n_reports"),
     ).select(*REPORT_KEY, "w.reading_id", "w.value", "w.received_at", "n_reports")
 
 
