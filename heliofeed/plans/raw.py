@@ -9,6 +9,8 @@ uses, and the loads write them through the order-insensitive merges of
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,9 +151,11 @@ def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
 
     With ``version`` given (a stream's batch id) the merge reads the newest
     version below it, so writing the same batch again gives the same table.
+    The tables are independent, so their jobs are submitted together from
+    separate threads and share the cluster.
     """
-    written = {}
-    for name, batch in batches.items():
+    def merge_one(name: str) -> DataFrame:
+        batch = batches[name]
         key, order = RAW_TABLES[name]
         target = store.next_version(name) if version is None else version
         stored = store.latest(name, batch.schema, before=target)
@@ -159,8 +163,11 @@ def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
             merged = replace_children(stored, batch, key, order, "impact_pos")
         else:
             merged = upsert(stored, batch, [key], order)
-        written[name] = store.commit(name, merged, target)
-    return written
+        return store.commit(name, merged, target)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(batches))) as pool:
+        futures = {name: pool.submit(merge_one, name) for name in batches}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def public(raw: DataFrame) -> DataFrame:
