@@ -7,6 +7,7 @@ timeline is every merged flare, CME and storm in one schema, newest first.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -162,12 +163,14 @@ def transform_models(spark: SparkSession, base: str, warehouse: str | None = Non
     written = R.merge_into_store(store, R.feed_batches(flr, cme, gst))
     views = S.staging_views({k: R.public(v) for k, v in written.items()})
     stamp = instant(now) if now is not None else latest_pulled_at(flr, cme, gst)
-    marts = {
-        "aurora_forecast": store.overwrite("aurora_forecast", aurora_outlook_from(views["stg_kp"], stamp)),
-        "space_weather_timeline": store.overwrite(
-            "space_weather_timeline",
-            event_timeline_from(views["stg_flares"], views["stg_cmes"], views["stg_storms"])),
+    builds = {
+        "aurora_forecast": aurora_outlook_from(views["stg_kp"], stamp),
+        "space_weather_timeline": event_timeline_from(views["stg_flares"], views["stg_cmes"], views["stg_storms"]),
     }
+    # The two marts are independent; their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = {name: pool.submit(store.overwrite, name, df) for name, df in builds.items()}
+        marts = {name: future.result() for name, future in futures.items()}
     counts = []
     for name, df in {**views, **marts}.items():
         checks = [F.max(c).alias(f"_max_{c}") for c, t in df.dtypes if t == "timestamp_ntz"]

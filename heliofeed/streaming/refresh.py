@@ -11,6 +11,7 @@ watermark, because a revision of an old event must still win.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,14 +98,18 @@ def refresh_batch(spark: SparkSession, store: TableStore, published: str, old_ar
     views = S.staging_views({k: R.public(v) for k, v in written.items()})
     # The outlook is stamped with the newest pull in the batch, so a replay is identical.
     stamp = M.instant(now) if now is not None else F.lit(newest).cast("timestamp")
-    outlook = store.overwrite("aurora_forecast", M.aurora_outlook_from(views["stg_kp"], stamp))
-    timeline = store.overwrite("space_weather_timeline",
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        outlook = pool.submit(store.overwrite, "aurora_forecast", M.aurora_outlook_from(views["stg_kp"], stamp))
+        timeline = pool.submit(store.overwrite, "space_weather_timeline",
                                M.event_timeline_from(views["stg_flares"], views["stg_cmes"], views["stg_storms"]))
-    E.write_snapshot(spark, E.outlook_snapshot_row(outlook), f"{published}/aurora_forecast")
-    archive = E.merge_archive(_previous_archive(spark, published, batch_id, old_archive).rows,
-                              E.timeline_as_text(timeline))
-    ranked = global_rank(archive, E.archive_order())
-    E.write_archive(ranked, _archive_path(published, batch_id))
+        outlook, timeline = outlook.result(), timeline.result()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        snapshot = pool.submit(E.write_snapshot, spark, E.outlook_snapshot_row(outlook), f"{published}/aurora_forecast")
+        archive = E.merge_archive(_previous_archive(spark, published, batch_id, old_archive).rows,
+                                  E.timeline_as_text(timeline))
+        ranked = global_rank(archive, E.archive_order())
+        E.write_archive(ranked, _archive_path(published, batch_id))
+        snapshot.result()
     log.info("refresh batch %d published", batch_id)
 
 
