@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeed import schemas
@@ -49,16 +49,18 @@ def timeline_as_text(timeline: DataFrame) -> DataFrame:
                            "description", "severity_score")
 
 
-def merge_archive(old_rows: DataFrame, fresh: DataFrame) -> DataFrame:
+def merge_archive(old_rows: DataFrame, fresh: DataFrame, keep_source: bool = False) -> DataFrame:
     """Fresh rows replace archive rows with their id; archive-only ids survive.
 
     One aggregation does both the archive's own de-duplication (last line
-    wins) and the merge (fresh beats any line).
+    wins) and the merge (fresh beats any line). With ``keep_source`` a
+    ``_src`` column tells fresh rows (1) from archive rows (0).
     """
     old = valid_archive_rows(old_rows).select(*schemas.ARCHIVE_FIELDS, F.lit(0).alias("_src"),
                                               F.col("line_no").alias("_line"))
     new = fresh.select(*schemas.ARCHIVE_FIELDS, F.lit(1).alias("_src"), F.lit(0).cast("bigint").alias("_line"))
-    return latest_per_key(old.unionByName(new), ["event_id"], ["_src", "_line"]).select(*schemas.ARCHIVE_FIELDS)
+    merged = latest_per_key(old.unionByName(new), ["event_id"], ["_src", "_line"])
+    return merged.select(*schemas.ARCHIVE_FIELDS, *(["_src"] if keep_source else []))
 
 
 def _landed(spark: SparkSession, base: str):
@@ -76,10 +78,19 @@ def published_archive(spark: SparkSession, base: str) -> DataFrame:
     return merge_archive(old.rows, fresh_archive_rows(spark, base))
 
 
-def write_archive(ranked: DataFrame, path: str) -> None:
-    """JSON Lines in rank order, nulls written out; part files follow the order."""
-    (ranked.orderBy("rank").select(*schemas.ARCHIVE_FIELDS)
+def write_archive(ranked: DataFrame, path: str) -> dict:
+    """JSON Lines in rank order, nulls written out; part files follow the order.
+
+    Returns the published total (and, when ``ranked`` carries ``_src``, how
+    many rows came from this run), observed while writing, not by another pass.
+    """
+    counts = Observation("archive_counts")
+    metrics = [F.count(F.lit(1)).alias("archive_total")]
+    if "_src" in ranked.columns:
+        metrics.append(F.count_if(F.col("_src") == 1).alias("fresh_rows"))
+    (ranked.observe(counts, *metrics).orderBy("rank").select(*schemas.ARCHIVE_FIELDS)
      .write.mode("overwrite").option("ignoreNullFields", "false").json(path))
+    return counts.get
 
 
 def outlook_snapshot_row(outlook: DataFrame) -> DataFrame:
@@ -126,12 +137,12 @@ def export_timeline_archive(spark: SparkSession, base: str, out: str | None = No
     old = A.read_archive_lines(spark, base)
     old.warn_skipped()
     fresh = fresh_archive_rows(spark, base)
-    ranked = global_rank(merge_archive(old.rows, fresh), archive_order())
+    ranked = global_rank(merge_archive(old.rows, fresh, keep_source=True), archive_order())
     target = out or run_dir(spark, "export_timeline_archive")
-    write_archive(ranked, f"{target}/timeline")
-    totals = ranked.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    log.info("archive: %d events published to %s/timeline", totals, target)
-    return ranked
+    counts = write_archive(ranked, f"{target}/timeline")
+    log.info("archive: %d events published to %s/timeline, %d from this run",
+             counts["archive_total"], target, counts["fresh_rows"])
+    return ranked.drop("_src")
 
 
 def archive_scan(spark: SparkSession, base: str) -> DataFrame:
