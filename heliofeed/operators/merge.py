@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliofeed.session import ensure_checkpoint_dir
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    values: Sequence[str] | None = None) -> DataFrame:
@@ -34,9 +36,34 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Insert new keys and replace stored ones with later occurrences; keys are never deleted."""
-    return latest_per_key(stored.unionByName(batch), keys, order, stored.columns)
+# Most distinct batch keys sent to every task by the incremental merge path.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str],
+           broadcast_key_limit: int | None = None) -> DataFrame:
+    """Insert new keys and replace stored ones with later occurrences; keys are never deleted.
+
+    Without a limit the stored table and the batch are aggregated together.
+    With ``broadcast_key_limit``, the batch is first reduced to one row per
+    key and its keys are counted; if they are within the limit, stored rows
+    of untouched keys pass through a broadcast anti join (the stored table
+    is read and rewritten without a shuffle) and only rows of touched keys
+    are aggregated. Beyond the limit it falls back to the full aggregation.
+    Both paths give the same rows.
+    """
+    keys = list(keys)
+    if broadcast_key_limit is None:
+        return latest_per_key(stored.unionByName(batch), keys, order, stored.columns)
+    ensure_checkpoint_dir(batch.sparkSession)
+    latest = latest_per_key(batch.select(*stored.columns), keys, order, stored.columns).checkpoint()
+    if latest.count() > broadcast_key_limit:
+        return latest_per_key(stored.unionByName(latest), keys, order, stored.columns)
+    touched = F.broadcast(latest.select(*keys))
+    untouched = stored.join(touched, keys, "left_anti")
+    revised = latest_per_key(stored.join(touched, keys, "left_semi").unionByName(latest), keys, order,
+                             stored.columns)
+    return untouched.unionByName(revised.select(*stored.columns))
 
 
 def replace_children(stored: DataFrame, batch: DataFrame, parent: str, order: Sequence[str],

@@ -18,19 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliofeed.session import shared_dir
-
-
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    spark = df.sparkSession
-    folder = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+from heliofeed.session import ensure_checkpoint_dir
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """``df`` with ``rank_col`` numbering rows from 1 in ``order``."""
-    _ensure_checkpoint_dir(df)
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
     tagged = tagged.checkpoint(eager=True)

@@ -19,7 +19,7 @@ from heliofeed.functions import (
     parse_feed_time,
 )
 from heliofeed.plans import raw as R
-from heliofeed.session import shared_dir
+from heliofeed.session import ensure_checkpoint_dir
 from heliofeed.sources import landing
 
 
@@ -212,9 +212,7 @@ def enlil_kp_calibration(spark: SparkSession, base: str, tolerance_hours: float
     The pairs (one per matched run) are checkpointed once; the fit and the
     root-mean-square residual are then two small aggregations over them.
     """
-    shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    ensure_checkpoint_dir(spark)
     storms = landing.read_storm_pulls(spark, base)
     matched = matched_runs(landing.read_cme_pulls(spark, base), storms, tolerance_hours)
     peaks = storm_peaks(storms).select(F.col("gstID").alias("gst_id"), "kp_max")
@@ -300,10 +298,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     log(diameter) rounds instead of one round per hop. The edge list is
     checkpointed once and each round's labels once, to the shared folder.
     """
-    spark = nodes.sparkSession
-    folder = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(nodes.sparkSession)
     both_ways = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
@@ -322,9 +317,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def linked_event_groups(spark: SparkSession, base: str) -> DataFrame:
     """Chains of related events: connected components of the recorded links."""
-    shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    ensure_checkpoint_dir(spark)
     pairs = linked_pairs(spark, base).select(F.col("event_id").alias("src"), F.col("linked_id").alias("dst")) \
         .checkpoint()
     keys = (R.merged_flares(landing.read_flare_pulls(spark, base), []).select(F.col("flrID").alias("node"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from heliofeed import schemas
 from heliofeed.operators import normalize as N
-from heliofeed.operators.merge import latest_per_key, replace_children, upsert
+from heliofeed.operators.merge import BROADCAST_KEY_LIMIT, latest_per_key, replace_children, upsert
 from heliofeed.operators.ranking import global_rank
 from heliofeed.operators.validate import require_key
 from heliofeed.session import run_dir
@@ -158,11 +158,14 @@ def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
         batch = batches[name]
         key, order = RAW_TABLES[name]
         target = store.next_version(name) if version is None else version
+        earlier = [v for v in store.versions(name) if v < target]
         stored = store.latest(name, batch.schema, before=target)
         if name == "raw_cme_impacts":
             merged = replace_children(stored, batch, key, order, "impact_pos")
+        elif not earlier:
+            merged = latest_per_key(batch, [key], order)
         else:
-            merged = upsert(stored, batch, [key], order)
+            merged = upsert(stored, batch, [key], order, broadcast_key_limit=BROADCAST_KEY_LIMIT)
         return store.commit(name, merged, target)
 
     with ThreadPoolExecutor(max_workers=max(1, len(batches))) as pool:

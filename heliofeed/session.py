@@ -68,3 +68,11 @@ def run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A new folder for one run of ``job`` under ``root`` or the shared folder."""
     base = (root or shared_dir(spark)).rstrip("/")
     return f"{base}/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared folder; returns it."""
+    folder = shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder

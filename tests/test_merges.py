@@ -21,6 +21,17 @@ def test_later_load_wins_with_nulls(spark):
     assert rows(out) == [("a", None, 1, 2, 0), ("b", "new", 1, 2, 1)]
 
 
+def test_incremental_path_equals_full_aggregation(spark):
+    stored = spark.createDataFrame([("a", "x", 1, 1, 0), ("b", "y", 1, 1, 1), ("c", "z", 1, 1, 2)], ROW)
+    batch = spark.createDataFrame([("a", None, 2, 3, 0), ("d", "new", 1, 3, 1), ("a", "older", 1, 2, 5),
+                                   ("c", "stale", 1, 0, 9)], ROW)
+    order = ["_pull_id", "_payload_pos"]
+    full = rows(upsert(stored, batch, ["k"], order))
+    assert rows(upsert(stored, batch, ["k"], order, broadcast_key_limit=10)) == full
+    assert rows(upsert(stored, batch, ["k"], order, broadcast_key_limit=1)) == full
+    assert full == [("a", None, 2, 3, 0), ("b", "y", 1, 1, 1), ("c", "z", 1, 1, 2), ("d", "new", 1, 3, 1)]
+
+
 def test_duplicate_key_in_one_payload_keeps_later_position(spark):
     batch = spark.createDataFrame([("a", "first", 1, 5, 0), ("a", "second", 2, 5, 3), ("a", "second", 2, 5, 3)], ROW)
     out = latest_per_key(batch, ["k"], ["_pull_id", "_payload_pos"])
