@@ -67,15 +67,25 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequ
 
 
 def replace_children(stored: DataFrame, batch: DataFrame, parent: str, order: Sequence[str],
-                     position: str) -> DataFrame:
+                     position: str, broadcast_key_limit: int | None = None) -> DataFrame:
     """Keyless children, replaced per parent by its newest non-empty list.
 
     Each child row carries the ordering columns of the list it came from. A
     parent keeps only the rows of its greatest list; a parent absent from the
     batch, or sent with an empty list (no rows), keeps its stored rows.
     Repeated children within a list all stay (they differ in ``position``);
-    a list landed twice counts once.
+    a list landed twice counts once. With ``broadcast_key_limit`` and few
+    enough parents in the batch, stored rows of other parents pass through a
+    broadcast anti join untouched, as in ``upsert``.
     """
+    if broadcast_key_limit is not None:
+        ensure_checkpoint_dir(batch.sparkSession)
+        parents = batch.select(parent).distinct().checkpoint()
+        if parents.count() <= broadcast_key_limit:
+            touched = F.broadcast(parents)
+            untouched = stored.join(touched, parent, "left_anti")
+            revised = replace_children(stored.join(touched, parent, "left_semi"), batch, parent, order, position)
+            return untouched.unionByName(revised.select(*stored.columns))
     both = stored.unionByName(batch).dropDuplicates([parent, *order, position])
     newest = both.groupBy(parent).agg(F.max(F.struct(*order)).alias("_newest")).select(
         parent, *[F.col(f"_newest.{c}").alias(c) for c in order]

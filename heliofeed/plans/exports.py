@@ -21,7 +21,7 @@ from heliofeed.operators.ranking import global_rank
 from heliofeed.plans import raw as R
 from heliofeed.plans import staging as S
 from heliofeed.plans.marts import aurora_outlook_from, fresh_timeline, instant, latest_pulled_at
-from heliofeed.session import run_dir
+from heliofeed.session import ensure_checkpoint_dir, run_dir
 from heliofeed.sources import archive as A
 from heliofeed.sources import landing
 
@@ -200,20 +200,20 @@ def calendar_counts(spark: SparkSession, base: str, month: str | None = None,
     """Published events per day of ``month`` (``yyyy-MM``), in total and per chosen type.
 
     ``month`` defaults to the month of the latest event day in the archive.
+    The archive is read once into per-day counts (one row per event day),
+    which are checkpointed; the month is then chosen from that small table.
     """
+    ensure_checkpoint_dir(spark)
     archive = published_archive(spark, base).select("event_type", _event_day().alias("day"))
     chosen = archive.where(F.col("event_type").isin(list(types)) & F.col("day").isNotNull())
-    if month is None:
-        wanted = F.date_format(chosen.agg(F.max("day")).scalar(), "yyyy-MM")
-    else:
-        wanted = F.lit(month)
-    in_month = chosen.where(F.date_format("day", "yyyy-MM") == wanted)
-    return in_month.groupBy("day").agg(
+    per_day = chosen.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("event_type") == "FLR").alias("n_flr"),
         F.count_if(F.col("event_type") == "CME").alias("n_cme"),
         F.count_if(F.col("event_type") == "GST").alias("n_gst"),
-    )
+    ).checkpoint()
+    wanted = F.lit(month) if month is not None else F.date_format(per_day.agg(F.max("day")).scalar(), "yyyy-MM")
+    return per_day.where(F.date_format("day", "yyyy-MM") == wanted)
 
 
 def day_detail(spark: SparkSession, base: str, day: str | None = None, types=EVENT_TYPES) -> DataFrame:

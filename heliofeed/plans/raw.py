@@ -161,7 +161,8 @@ def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
         earlier = [v for v in store.versions(name) if v < target]
         stored = store.latest(name, batch.schema, before=target)
         if name == "raw_cme_impacts":
-            merged = replace_children(stored, batch, key, order, "impact_pos")
+            merged = replace_children(stored, batch, key, order, "impact_pos",
+                                      broadcast_key_limit=BROADCAST_KEY_LIMIT if earlier else None)
         elif not earlier:
             merged = latest_per_key(batch, [key], order)
         else:

@@ -75,6 +75,14 @@ def test_replace_children(spark):
     assert rows(out) == [("r1", "p", 0, 2), ("r1", "p", 1, 2), ("r1", "q", 2, 2), ("r2", "z", 0, 1)]
 
 
+def test_replace_children_incremental_path_agrees(spark):
+    stored = spark.createDataFrame([("r1", "x", 0, 1), ("r1", "y", 1, 1), ("r2", "z", 0, 1), ("r3", "w", 0, 4)], IMP)
+    batch = spark.createDataFrame([("r1", "p", 0, 2), ("r1", "p", 0, 2), ("r3", "old", 0, 3)], IMP)
+    full = rows(replace_children(stored, batch, "run", ["_pull_id"], "impact_pos"))
+    assert rows(replace_children(stored, batch, "run", ["_pull_id"], "impact_pos", broadcast_key_limit=5)) == full
+    assert full == [("r1", "p", 0, 2), ("r2", "z", 0, 1), ("r3", "w", 0, 4)]
+
+
 def test_run_resent_without_impacts_keeps_old(spark):
     stored = spark.createDataFrame([("r1", "x", 0, 1)], IMP)
     batch = spark.createDataFrame([], IMP)
