@@ -13,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliofeed import schemas
 from heliofeed.functions import (
     aurora_level,
     describe_cme,

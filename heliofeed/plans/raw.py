@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from heliofeed import schemas
 from heliofeed.operators import normalize as N
@@ -117,7 +116,7 @@ def merged_kp(pulls: DataFrame, columns=None) -> DataFrame:
 
 # -- stored raw tables -------------------------------------------------------------
 RAW_TABLES = {
-    # name: (key, ordering, occurrence builder, checked)
+    # table name: (key column, ordering columns of its occurrences)
     "raw_flr": ("flrID", schemas.FEED_ORDER),
     "raw_cme": ("activityID", schemas.FEED_ORDER),
     "raw_cme_analyses": ("analysis_link", schemas.ANALYSIS_ORDER),
@@ -394,5 +393,3 @@ def feed_time_validation(spark: SparkSession, base: str, quarantine: str | None
     bad.write.mode("overwrite").parquet(target)
     return spark.read.schema(bad.schema).parquet(target)
 
-
-EMPTY_STRING_ARRAY = T.ArrayType(T.StringType())

@@ -1,6 +1,13 @@
 """Readers for landed pulls, the pull log, live readings and the archive."""
 
-from heliofeed.sources.archive import ArchiveRead, archive_rows, read_archive_lines, read_json_lines_archive
+from heliofeed.sources.archive import (
+    ArchiveRead,
+    archive_rows,
+    read_archive_lines,
+    read_json_array_archive,
+    read_json_lines_archive,
+)
+from heliofeed.sources.feed_json import read_feed_responses
 from heliofeed.sources.landing import (
     read_cme_pulls,
     read_flare_pulls,
@@ -16,6 +23,8 @@ __all__ = [
     "read_archive_lines",
     "read_cme_pulls",
     "read_flare_pulls",
+    "read_feed_responses",
+    "read_json_array_archive",
     "read_json_lines_archive",
     "read_live_readings",
     "read_pull_log",

@@ -91,3 +91,23 @@ def read_json_lines_archive(spark: SparkSession, path: str) -> ArchiveRead:
         return ArchiveRead(_empty_lines(spark), archive_rows(_empty_lines(spark)))
     lines = text.select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
     return ArchiveRead(lines, archive_rows(lines))
+
+
+def read_json_array_archive(spark: SparkSession, path: str) -> ArchiveRead:
+    """An archive published as one JSON array file; missing, invalid or non-array input is empty.
+
+    Positions in the array become line numbers, so a later element wins a
+    repeated id. The file is parsed whole by one task.
+    """
+    use_utc(spark)
+    try:
+        text = spark.read.text(path, wholetext=True)
+    except AnalysisException:
+        log.warning("archive: %s not found, starting from an empty archive", path)
+        return ArchiveRead(_empty_lines(spark), archive_rows(_empty_lines(spark)))
+    parsed = text.select(F.try_parse_json("value").alias("v"))
+    is_array = F.coalesce(F.schema_of_variant("v").startswith("ARRAY"), F.lit(False))
+    elements = parsed.where(is_array).select(
+        F.posexplode(F.try_variant_get("v", "$", "array<variant>")).alias("line_no", "e"))
+    lines = elements.select(F.col("line_no").cast("bigint").alias("line_no"), F.to_json("e").alias("line"))
+    return ArchiveRead(lines, archive_rows(lines))

@@ -2,7 +2,6 @@
 
 import itertools
 
-from pyspark.sql import functions as F
 
 from heliofeed.operators.merge import latest_per_key, replace_children, upsert
 from heliofeed.sinks import TableStore
