@@ -5,5 +5,5 @@ m AS (SELECT gstID || '-kp-' || pos AS kp_id, gstID, strptime(e.observedTime, '%
       QUALIFY row_number() OVER (PARTITION BY gstID || '-kp-' || pos ORDER BY pull_id DESC, payload_pos DESC) = 1)
 SELECT gstID AS gst_id, t AS last_observed_time, kp AS last_kp_index, source,
        CASE WHEN kp >= 7 THEN 'high' WHEN kp >= 5 THEN 'moderate' ELSE 'low' END AS aurora_chance,
-       (SELECT max(pulled_at) FROM storm_pulls) AS calculated_at
+       (SELECT max(pulled_at) FROM storm_pulls) AT TIME ZONE 'UTC' AS calculated_at
 FROM m ORDER BY t DESC NULLS LAST, kp_id DESC LIMIT 1

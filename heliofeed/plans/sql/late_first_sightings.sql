@@ -9,5 +9,5 @@ g AS (SELECT * FROM storm_pulls QUALIFY row_number() OVER (PARTITION BY gstID OR
   UNION ALL SELECT gstID, 'GST', strptime(g.startTime, '%Y-%m-%dT%H:%MZ'),
          (SELECT min(pulled_at) FROM storm_pulls p WHERE p.gstID = g.gstID) FROM g),
 d AS (SELECT *, epoch_us(first_pulled_at) - epoch_us(event_time) AS us FROM ev)
-SELECT event_id, event_type, event_time, first_pulled_at, floor(us / 3600000000)::BIGINT AS delay_hours
+SELECT event_id, event_type, event_time, first_pulled_at AT TIME ZONE 'UTC' AS first_pulled_at, floor(us / 3600000000)::BIGINT AS delay_hours
 FROM d WHERE us > 48 * 3600000000
