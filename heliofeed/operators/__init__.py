@@ -1,0 +1 @@
+"""Reusable DataFrame operators: normalisation, merges, checks and global ranks."""

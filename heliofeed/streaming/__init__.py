@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed pull files and the live feed."""
