@@ -134,33 +134,38 @@ def earth_arrival_forecasts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _nearest(events: DataFrame, targets: DataFrame, tol_us: int, before: bool) -> DataFrame:
+def _nearest(events: DataFrame, targets: DataFrame, tol_us: int, before: bool, salts: int = 4) -> DataFrame:
     """For each event, the nearest target on one side within ``tol_us`` microseconds.
 
     Time is cut into buckets ``tol_us`` wide; a target is copied into its own
     bucket and the neighbouring one on the searched side, so every candidate
-    shares a bucket with the event. Within a bucket one ordered pass carries
-    the nearest target forward (``last`` ignoring nulls) or backward
-    (``first`` ignoring nulls); no event-target pairs are formed.
+    shares a bucket with the event. Events are also spread over ``salts``
+    partitions per bucket by a hash of their id, and targets are copied into
+    every salt, so a crowded bucket is split across tasks. Within a partition
+    one ordered pass carries the nearest target forward (``last`` ignoring
+    nulls) or backward (``first`` ignoring nulls); no event-target pairs are
+    formed.
     """
     shift = 1 if before else -1
-    ev = events.select("eid", "t_us", F.floor(F.col("t_us") / F.lit(tol_us)).alias("bucket"),
+    bucket = F.floor(F.col("t_us") / F.lit(tol_us))
+    ev = events.select("eid", "t_us", bucket.alias("bucket"), F.pmod(F.xxhash64("eid"), F.lit(salts)).alias("salt"),
                        F.lit(None).cast("bigint").alias("target_us"), F.lit(None).cast("string").alias("target_id"),
                        F.lit(1 if before else 0).alias("kind"))
     tg = targets.select(F.lit(None).cast("string").alias("eid"), "t_us",
-                        F.explode(F.array(F.floor(F.col("t_us") / F.lit(tol_us)),
-                                          F.floor(F.col("t_us") / F.lit(tol_us)) + shift)).alias("bucket"),
+                        F.explode(F.array(bucket, bucket + shift)).alias("bucket"),
                         F.col("t_us").alias("target_us"), F.col("tid").alias("target_id"),
                         F.lit(0 if before else 1).alias("kind"))
+    tg = tg.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
+    tg = tg.select(*ev.columns)
     both = ev.unionByName(tg)
     pick = F.struct("target_us", "target_id")
     if before:
         # Targets sort before events at equal time; among equal times the smallest id comes last.
-        w = Window.partitionBy("bucket").orderBy("t_us", "kind", F.col("target_id").desc()) \
+        w = Window.partitionBy("bucket", "salt").orderBy("t_us", "kind", F.col("target_id").desc()) \
             .rowsBetween(Window.unboundedPreceding, 0)
         found = F.last(F.when(F.col("kind") == 0, pick), ignorenulls=True).over(w)
     else:
-        w = Window.partitionBy("bucket").orderBy("t_us", "kind", F.col("target_id").asc()) \
+        w = Window.partitionBy("bucket", "salt").orderBy("t_us", "kind", F.col("target_id").asc()) \
             .rowsBetween(0, Window.unboundedFollowing)
         found = F.first(F.when(F.col("kind") == 1, pick), ignorenulls=True).over(w)
     side = "prev" if before else "next"
