@@ -293,6 +293,31 @@ def linked_event_pairs(spark: SparkSession, base: str) -> DataFrame:
     return linked_pairs(spark, base)
 
 
+def cme_transit_times(spark: SparkSession, base: str) -> DataFrame:
+    """Sun-to-Earth transit of each linked CME and storm: hours from CME start to storm start.
+
+    Links are those of ``linked_event_pairs`` between a stored CME and a
+    stored storm, recorded on either side; each pair is counted once. The
+    CME's best-analysis speed (NULL if it has none) comes along, so transit
+    time can be set against launch speed.
+    """
+    pairs = linked_pairs(spark, base)
+    cme_pulls = landing.read_cme_pulls(spark, base)
+    cmes = R.merged_cmes(cme_pulls, ["startTime"]).select(
+        F.col("activityID").alias("cme_id"), parse_feed_time("startTime").alias("cme_start"))
+    storms = R.merged_storms(landing.read_storm_pulls(spark, base), ["startTime"]).select(
+        F.col("gstID").alias("gst_id"), parse_feed_time("startTime").alias("storm_start"))
+    links = pairs.where(F.col("event_type") == "CME").select(F.col("event_id").alias("cme_id"),
+                                                               F.col("linked_id").alias("gst_id")) \
+        .unionByName(pairs.where(F.col("event_type") == "GST").select(F.col("linked_id").alias("cme_id"),
+                                                                      F.col("event_id").alias("gst_id"))) \
+        .distinct()
+    speeds = best_analyses(cme_pulls).select("cme_id", "speed")
+    joined = links.join(cmes, "cme_id").join(storms, "gst_id").join(speeds, "cme_id", "left")
+    hours = (_micros(F.col("storm_start")) - _micros(F.col("cme_start"))) / F.lit(3_600_000_000.0)
+    return joined.select("cme_id", "gst_id", "cme_start", "storm_start", hours.alias("transit_hours"), "speed")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its connected component.
 
@@ -342,6 +367,7 @@ __all__ = [
     "arrival_forecast_verification",
     "cme_best_analysis",
     "cme_speed_quantiles",
+    "cme_transit_times",
     "earth_arrival_forecasts",
     "enlil_kp_calibration",
     "flare_class_monthly_rollup",
