@@ -4,25 +4,29 @@ Plain Parquet cannot be updated in place, and overwriting a path that the
 same plan reads fails. A raw table is therefore a folder of versions,
 ``<root>/<table>/version=<n>``; a merge reads the newest committed version
 below the one it writes and writes version ``n`` whole. A version counts as
-committed once Spark's ``_SUCCESS`` marker is in it, so a crashed write is
-never read, and writing version ``n`` again (a replayed batch) reads the same
-input and writes the same rows. Older versions stay as history.
+committed once its row is in the table's manifest (``<table>/_manifest``),
+which is appended only after the version's data write has succeeded, so a
+crashed write is never read. Writing version ``n`` again (a replayed batch)
+reads the same input and writes the same rows. Older versions stay as
+history. Everything goes through the DataFrame reader and writer, so any
+file system Spark can write to works.
 
 A table that was never written reads as empty, with its schema.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-_VERSION_DIR = re.compile(r"^version=(\d+)$")
+MANIFEST = T.StructType([T.StructField("version", T.LongType()), T.StructField("committed_at", T.TimestampType())])
 
 
 class TableStore:
@@ -32,29 +36,22 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- listing -----------------------------------------------------------
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf), p
-
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return bool(fs.exists(p))
+    # -- versions -----------------------------------------------------------
+    def _manifest(self, name: str) -> str:
+        return f"{self.root}/{name}/_manifest"
 
     def versions(self, name: str) -> list[int]:
         """Committed versions of ``name``, ascending."""
-        fs, p = self._fs(f"{self.root}/{name}")
-        if not fs.exists(p):
+        try:
+            manifest = self.spark.read.schema(MANIFEST).parquet(self._manifest(name))
+        except AnalysisException:
             return []
-        found = []
-        for status in fs.listStatus(p):
-            m = _VERSION_DIR.match(status.getPath().getName())
-            if m and status.isDirectory() and fs.exists(
-                    self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        return sorted({row["version"] for row in manifest.select("version").collect()})
+
+    def record(self, name: str, version: int) -> None:
+        """Mark ``version`` of ``name`` committed; call only after its data is written."""
+        row = self.spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], MANIFEST)
+        row.coalesce(1).write.mode("append").parquet(self._manifest(name))
 
     def version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version={version:012d}"
@@ -76,6 +73,7 @@ class TableStore:
         path = self.version_path(name, version)
         rows = Observation(f"{name}_rows")
         df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        self.record(name, version)
         log.info("table %s version %d: %d rows", name, version, rows.get["rows"])
         return self.spark.read.schema(df.schema).parquet(path)
 

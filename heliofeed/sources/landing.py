@@ -41,25 +41,16 @@ def read_live_readings(spark: SparkSession, base: str) -> DataFrame:
     return _read(spark, base, "live_readings", schemas.LIVE_READINGS)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
 def stream_landed(spark: SparkSession, base: str, name: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table as a stream of new files.
 
-    A landing folder of part files is watched directly; a single landed file
-    is watched through its folder with a file-name filter.
+    The path is a glob that matches ``<name>.parquet`` itself, so it works
+    whether the landed table is one file or a folder that receives new part
+    files (which each trigger then picks up).
     """
     use_utc(spark)
-    path = table_path(base, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
+    return reader.parquet(f"{base.rstrip('/')}/{name}.parque[t]")
