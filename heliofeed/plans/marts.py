@@ -156,10 +156,11 @@ def transform_models(spark: SparkSession, base: str, warehouse: str | None = Non
     fails the build.
     """
     store = TableStore(spark, warehouse or run_dir(spark, "transform_models"))
+    new_store = warehouse is None
     flr = landing.read_flare_pulls(spark, base)
     cme = landing.read_cme_pulls(spark, base)
     gst = landing.read_storm_pulls(spark, base)
-    written = R.merge_into_store(store, R.feed_batches(flr, cme, gst))
+    written = R.merge_into_store(store, R.feed_batches(flr, cme, gst), new_store=new_store)
     views = S.staging_views({k: R.public(v) for k, v in written.items()})
     stamp = instant(now) if now is not None else latest_pulled_at(flr, cme, gst)
     builds = {

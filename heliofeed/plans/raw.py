@@ -145,20 +145,25 @@ def feed_batches(flares: DataFrame | None = None, cmes: DataFrame | None = None,
 
 
 def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
-                     version: int | None = None) -> dict[str, DataFrame]:
+                     version: int | None = None, new_store: bool = False) -> dict[str, DataFrame]:
     """Merge each batch into its stored raw table and write the next version.
 
     With ``version`` given (a stream's batch id) the merge reads the newest
     version below it, so writing the same batch again gives the same table.
     The tables are independent, so their jobs are submitted together from
-    separate threads and share the cluster.
+    separate threads and share the cluster; the manifest is read once before
+    (not at all for a store made in this run, ``new_store``) and the new
+    versions are recorded together once all writes have succeeded.
     """
-    def merge_one(name: str) -> DataFrame:
+    known_all = {} if new_store else store.all_versions()
+
+    def merge_one(name: str) -> tuple[int, DataFrame]:
         batch = batches[name]
         key, order = RAW_TABLES[name]
-        target = store.next_version(name) if version is None else version
-        earlier = [v for v in store.versions(name) if v < target]
-        stored = store.latest(name, batch.schema, before=target)
+        known = known_all.get(name, [])
+        target = (known[-1] + 1 if known else 0) if version is None else version
+        earlier = [v for v in known if v < target]
+        stored = store.latest(name, batch.schema, before=target, known=known)
         if name == "raw_cme_impacts":
             merged = replace_children(stored, batch, key, order, "impact_pos",
                                       broadcast_key_limit=BROADCAST_KEY_LIMIT if earlier else None)
@@ -166,11 +171,13 @@ def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
             merged = latest_per_key(batch, [key], order)
         else:
             merged = upsert(stored, batch, [key], order, broadcast_key_limit=BROADCAST_KEY_LIMIT)
-        return store.commit(name, merged, target)
+        return target, store.commit(name, merged, target, record=False)
 
     with ThreadPoolExecutor(max_workers=max(1, len(batches))) as pool:
         futures = {name: pool.submit(merge_one, name) for name in batches}
-        return {name: future.result() for name, future in futures.items()}
+        done = {name: future.result() for name, future in futures.items()}
+    store.record([(name, target) for name, (target, _) in done.items()])
+    return {name: table for name, (_, table) in done.items()}
 
 
 def public(raw: DataFrame) -> DataFrame:
@@ -188,8 +195,9 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _store(spark: SparkSession, job: str, warehouse: str | None) -> TableStore:
-    return TableStore(spark, warehouse or run_dir(spark, job))
+def _store(spark: SparkSession, job: str, warehouse: str | None) -> tuple[TableStore, bool]:
+    """The given warehouse, or a new one for this run (then known to be empty)."""
+    return TableStore(spark, warehouse or run_dir(spark, job)), warehouse is None
 
 
 # -- registered jobs: loads ---------------------------------------------------------
@@ -200,8 +208,8 @@ def load_flare_feed(spark: SparkSession, base: str, warehouse: str | None = None
     a record without flrID fails the load before anything is committed.
     Returns the stored raw flare table.
     """
-    store = _store(spark, "load_flare_feed", warehouse)
-    written = merge_into_store(store, feed_batches(flares=landing.read_flare_pulls(spark, base)))
+    store, new = _store(spark, "load_flare_feed", warehouse)
+    written = merge_into_store(store, feed_batches(flares=landing.read_flare_pulls(spark, base)), new_store=new)
     return public(written["raw_flr"])
 
 
@@ -210,23 +218,23 @@ def load_cme_feed(spark: SparkSession, base: str, warehouse: str | None = None)
 
     Returns the total row count of each written table.
     """
-    store = _store(spark, "load_cme_feed", warehouse)
-    written = merge_into_store(store, feed_batches(cmes=landing.read_cme_pulls(spark, base)))
+    store, new = _store(spark, "load_cme_feed", warehouse)
+    written = merge_into_store(store, feed_batches(cmes=landing.read_cme_pulls(spark, base)), new_store=new)
     return table_counts(written)
 
 
 def load_storm_feed(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Load landed storm pulls into the storm and Kp-reading raw tables; returns counts."""
-    store = _store(spark, "load_storm_feed", warehouse)
-    written = merge_into_store(store, feed_batches(storms=landing.read_storm_pulls(spark, base)))
+    store, new = _store(spark, "load_storm_feed", warehouse)
+    written = merge_into_store(store, feed_batches(storms=landing.read_storm_pulls(spark, base)), new_store=new)
     return table_counts(written)
 
 
 def _load_one(spark: SparkSession, base: str, warehouse: str | None, job: str,
               name: str, reader, feed_arg: str) -> DataFrame:
-    store = _store(spark, job, warehouse)
+    store, new = _store(spark, job, warehouse)
     batches = feed_batches(**{feed_arg: reader(spark, base)})
-    written = merge_into_store(store, {name: batches[name]})
+    written = merge_into_store(store, {name: batches[name]}, new_store=new)
     return written[name]
 
 

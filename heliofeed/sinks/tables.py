@@ -4,9 +4,9 @@ Plain Parquet cannot be updated in place, and overwriting a path that the
 same plan reads fails. A raw table is therefore a folder of versions,
 ``<root>/<table>/version=<n>``; a merge reads the newest committed version
 below the one it writes and writes version ``n`` whole. A version counts as
-committed once its row is in the table's manifest (``<table>/_manifest``),
-which is appended only after the version's data write has succeeded, so a
-crashed write is never read. Writing version ``n`` again (a replayed batch)
+committed once its row is in the store's manifest (``<root>/_manifest``,
+rows of table and version), which is appended only after the version's data
+write has succeeded, so a crashed write is never read. Writing version ``n`` again (a replayed batch)
 reads the same input and writes the same rows. Older versions stay as
 history. Everything goes through the DataFrame reader and writer, so any
 file system Spark can write to works.
@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-MANIFEST = T.StructType([T.StructField("version", T.LongType()), T.StructField("committed_at", T.TimestampType())])
+MANIFEST = T.StructType([T.StructField("table", T.StringType()), T.StructField("version", T.LongType()),
+                         T.StructField("committed_at", T.TimestampType())])
 
 
 class TableStore:
@@ -37,29 +38,45 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # -- versions -----------------------------------------------------------
-    def _manifest(self, name: str) -> str:
-        return f"{self.root}/{name}/_manifest"
+    def _manifest(self) -> str:
+        return f"{self.root}/_manifest"
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of ``name``, ascending."""
+    def all_versions(self) -> dict[str, list[int]]:
+        """Committed versions of every table, ascending; one small read."""
         try:
-            manifest = self.spark.read.schema(MANIFEST).parquet(self._manifest(name))
+            manifest = self.spark.read.schema(MANIFEST).parquet(self._manifest())
         except AnalysisException:
-            return []
-        return sorted({row["version"] for row in manifest.select("version").collect()})
+            return {}
+        found: dict[str, set[int]] = {}
+        for row in manifest.select("table", "version").collect():
+            found.setdefault(row["table"], set()).add(row["version"])
+        return {table: sorted(v) for table, v in found.items()}
+
+    def versions(self, name: str) -> list[int]:
+        """Committed versions of ``name``, ascending."""
+        return self.all_versions().get(name, [])
+
+    def record(self, committed: list[tuple[str, int]]) -> None:
+        """Mark (table, version) pairs committed; call only after their data is written.
 
-    def record(self, name: str, version: int) -> None:
-        """Mark ``version`` of ``name`` committed; call only after its data is written."""
-        row = self.spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], MANIFEST)
-        row.coalesce(1).write.mode("append").parquet(self._manifest(name))
+        One writer at a time: the merges of a store record their versions
+        together, after all their writes have finished.
+        """
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = self.spark.createDataFrame([(t, v, now) for t, v in committed], MANIFEST)
+        rows.coalesce(1).write.mode("append").parquet(self._manifest())
 
     def version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version={version:012d}"
 
     # -- raw tables --------------------------------------------------------
-    def latest(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """Newest committed version of ``name`` (below ``before`` if given), else empty."""
-        candidates = [v for v in self.versions(name) if before is None or v < before]
+    def latest(self, name: str, schema: T.StructType, before: int | None = None,
+               known: list[int] | None = None) -> DataFrame:
+        """Newest committed version of ``name`` (below ``before`` if given), else empty.
+
+        ``known`` passes a version list already read, saving a manifest read.
+        """
+        candidates = [v for v in (self.versions(name) if known is None else known) if before is None or v < before]
         if not candidates:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.version_path(name, candidates[-1]))
@@ -68,12 +85,16 @@ class TableStore:
         found = self.versions(name)
         return found[-1] + 1 if found else 0
 
-    def commit(self, name: str, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as version ``version`` of ``name``; return the stored rows."""
+    def commit(self, name: str, df: DataFrame, version: int, record: bool = True) -> DataFrame:
+        """Write ``df`` as version ``version`` of ``name``; return the stored rows.
+
+        With ``record=False`` the caller records the version itself (see ``record``).
+        """
         path = self.version_path(name, version)
         rows = Observation(f"{name}_rows")
         df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        self.record(name, version)
+        if record:
+            self.record([(name, version)])
         log.info("table %s version %d: %d rows", name, version, rows.get["rows"])
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -109,7 +109,7 @@ def refresh_batch(spark: SparkSession, store: TableStore, published: str, old_ar
                                   E.timeline_as_text(timeline))
         ranked = global_rank(archive, E.archive_order())
         E.write_archive(ranked, _archive_path(published, batch_id))
-        TableStore(spark, published).record("timeline", batch_id)
+        TableStore(spark, published).record([("timeline", batch_id)])
         snapshot.result()
     log.info("refresh batch %d published", batch_id)
 
