@@ -14,12 +14,14 @@ def _rows(schema, records):
     return [r if isinstance(r, tuple) else tuple(r.get(n) for n in names) for r in records]
 
 
-def land(spark, folder: str, flares=(), cmes=(), storms=(), live=(), archive=(), pull_log=()) -> str:
-    """Write each given table as ``<folder>/<table>.parquet`` and return the folder."""
+def land(spark, folder: str, flares=(), cmes=(), storms=(), live=(), archive=(), pull_log=(), skip=()) -> str:
+    """Write each table (except those in ``skip``) as ``<folder>/<table>.parquet``; return the folder."""
     tables = [("flare_pulls", schemas.FLARE_PULLS, flares), ("cme_pulls", schemas.CME_PULLS, cmes),
               ("storm_pulls", schemas.STORM_PULLS, storms), ("live_readings", schemas.LIVE_READINGS, live),
               ("archive_lines", schemas.ARCHIVE_LINES, archive), ("pull_log", schemas.PULL_LOG, pull_log)]
     for name, schema, records in tables:
+        if name in skip:
+            continue
         filled = [{"pulled_at": PULLED, **r} for r in records] if name.endswith("_pulls") else list(records)
         spark.createDataFrame(_rows(schema, filled), schema).write.parquet(f"{folder}/{name}.parquet")
     return folder
