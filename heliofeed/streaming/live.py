@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from heliofeed import schemas
 from heliofeed.functions import aurora_level
@@ -12,34 +14,48 @@ from heliofeed.session import run_dir
 from heliofeed.sources import landing
 
 
-def live_outlook_stream(spark: SparkSession, base: str, out: str | None = None,
-                        checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the newest live Kp reading and its aurora level current as readings stream in.
-
-    The state is one row: the greatest (observed_time, reading_id) among Kp
-    readings with a value, combined partially in every task before the
-    single-row merge. Late readings are never dropped, and the answer does
-    not depend on arrival order or batching. Each trigger rewrites the
-    outlook at ``out``; the outlook after the last available file is returned.
-    """
-    root = out or run_dir(spark, "live_outlook_stream")
-    readings = landing.stream_landed(spark, base, "live_readings", schemas.LIVE_READINGS, max_files_per_trigger)
+def _outlook(readings: DataFrame) -> DataFrame:
+    """The newest Kp reading with a value: one row of state, combined partially in every task."""
     newest = readings.where((F.col("metric") == "kp") & F.col("value").isNotNull()).agg(
         F.max(F.struct("observed_time", "reading_id", "value")).alias("n"))
-    outlook = newest.where(F.col("n").isNotNull()).select(
+    return newest.where(F.col("n").isNotNull()).select(
         F.col("n.reading_id").alias("reading_id"), F.col("n.observed_time").alias("observed_time"),
         F.col("n.value").alias("kp"), aurora_level(F.col("n.value")).alias("aurora_chance"))
-    target = f"{root}/outlook"
+
+
+def start_live_outlook_stream(spark: SparkSession, base: str, out: str, checkpoint: str,
+                              interval: str | None = "60 seconds",
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the live outlook stream; each trigger (every ``interval``) rewrites ``<out>/outlook``.
+
+    With ``interval=None`` it processes all available input once and stops.
+    """
+    readings = landing.stream_landed(spark, base, "live_readings", schemas.LIVE_READINGS, max_files_per_trigger)
+    target = f"{out}/outlook"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    query = (outlook.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint or f"{root}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (_outlook(readings).writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def live_outlook_stream(spark: SparkSession, base: str, out: str | None = None,
+                        checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the newest live Kp reading and its aurora level current as readings stream in.
+
+    The state is one row: the greatest (observed_time, reading_id) among Kp
+    readings with a value. Late readings are never dropped, and the answer
+    does not depend on arrival order or batching. Runs over all available
+    files and returns the outlook after the last one.
+    """
+    root = out or run_dir(spark, "live_outlook_stream")
+    start_live_outlook_stream(spark, base, root, checkpoint or f"{root}/_checkpoint", None,
+                              max_files_per_trigger).awaitTermination()
     return spark.read.schema(
-        "reading_id bigint, observed_time timestamp_ntz, kp double, aurora_chance string").parquet(target)
+        "reading_id bigint, observed_time timestamp_ntz, kp double, aurora_chance string").parquet(f"{root}/outlook")
 
 
 WINDOW_HOURS = 3
@@ -64,42 +80,54 @@ def _summarise(reports: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"), F.max("value").alias("kp_max"), F.avg("value").alias("kp_mean"))
 
 
-def live_kp_window_stream(spark: SparkSession, base: str, out: str | None = None,
-                          checkpoint: str | None = None, lateness_hours: float = 6,
-                          slack_hours: float = 3, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live Kp summarised per 3-hour UTC window, counting readings up to ``lateness_hours`` late.
+def start_live_kp_window_stream(spark: SparkSession, base: str, out: str, checkpoint: str,
+                                interval: str | None = "60 seconds", lateness_hours: float = 6,
+                                slack_hours: float = 3, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the window stream; each trigger writes the windows that closed into ``<out>/closed``.
 
     A reading counts only if it arrived no later than its window's end plus
     ``lateness_hours``; re-reports of one (observed_time, source) keep the
     newest counted one. A watermark on that deadline lets Spark emit each
     window once no counted reading can still arrive (readings arrive in
     ``received_at`` order, observed before they are received; ``slack_hours``
-    widens the margin) and drop its state. Windows still open when the
-    available input ends are summarised from the same rows at the end, so the
-    result is the final value of every window.
+    widens the margin) and drop its state. With ``interval=None`` it
+    processes all available input once and stops.
     """
-    root = out or run_dir(spark, "live_kp_window_stream")
     delay_minutes = int((WINDOW_HOURS + lateness_hours + slack_hours) * 60)
     readings = landing.stream_landed(spark, base, "live_readings", schemas.LIVE_READINGS, max_files_per_trigger)
     counted = _counted_kp(readings, lateness_hours).withWatermark("deadline", f"{delay_minutes} minutes")
     reports = counted.groupBy("deadline", "window_start", "window_end", "observed_time", "source").agg(
         F.max_by("value", F.struct("received_at", "reading_id")).alias("value"))
-    closed = f"{root}/closed"
+    closed = f"{out}/closed"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         _summarise(batch).write.mode("overwrite").parquet(f"{closed}/batch={batch_id:012d}")
 
-    query = (reports.writeStream.outputMode("append").foreachBatch(emit)
-             .option("checkpointLocation", checkpoint or f"{root}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    schema = "window_start timestamp_ntz, window_end timestamp_ntz, n_readings bigint, kp_max double, kp_mean double"
+    writer = reports.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+WINDOWS = "window_start timestamp_ntz, window_end timestamp_ntz, n_readings bigint, kp_max double, kp_mean double"
+
+
+def live_kp_window_stream(spark: SparkSession, base: str, out: str | None = None,
+                          checkpoint: str | None = None, lateness_hours: float = 6,
+                          slack_hours: float = 3, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live Kp summarised per 3-hour UTC window, counting readings up to ``lateness_hours`` late.
+
+    Runs the window stream over all available files, then summarises the
+    windows still open at the end of the input from the same rows, so the
+    result is the final value of every window.
+    """
+    root = out or run_dir(spark, "live_kp_window_stream")
+    start_live_kp_window_stream(spark, base, root, checkpoint or f"{root}/_checkpoint", None,
+                                lateness_hours, slack_hours, max_files_per_trigger).awaitTermination()
     try:
-        emitted = spark.read.schema(schema).parquet(closed).select(
+        emitted = spark.read.schema(WINDOWS).parquet(f"{root}/closed").select(
             "window_start", "window_end", "n_readings", "kp_max", "kp_mean")
-    except Exception:
-        emitted = spark.createDataFrame([], schema)
-    # Windows still open at the end of the input: same rows, summarised now.
+    except AnalysisException:
+        emitted = spark.createDataFrame([], WINDOWS)
     remaining = _counted_kp(landing.read_live_readings(spark, base), lateness_hours) \
         .join(emitted.select("window_start"), "window_start", "left_anti")
     flushed = _summarise(latest_per_key(remaining, ["window_start", "window_end", "observed_time", "source"],

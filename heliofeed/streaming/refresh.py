@@ -14,6 +14,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from heliofeed import schemas
@@ -30,11 +31,27 @@ from heliofeed.sources import landing
 log = logging.getLogger(__name__)
 
 
+def _start(stream: DataFrame, handler, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Start ``handler`` per micro-batch: every ``interval``, or once over all available input."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _start(stream, handler, checkpoint, None).awaitTermination()
+
+
+def start_flare_feed_stream(spark: SparkSession, base: str, warehouse: str, checkpoint: str,
+                            interval: str = "1 hour") -> StreamingQuery:
+    """Start the flare load as a long-running stream that checks for new landed files every ``interval``."""
+    store = TableStore(spark, warehouse)
+    stream = landing.stream_landed(spark, base, "flare_pulls", schemas.FLARE_PULLS)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        R.merge_into_store(store, {"raw_flr": R.flare_occurrences(batch, checked=True)}, version=batch_id)
+
+    return _start(stream, load, checkpoint, interval)
 
 
 def flare_feed_stream(spark: SparkSession, base: str, warehouse: str | None = None,
@@ -127,6 +144,20 @@ def _previous_archive(spark: SparkSession, published: str, batch_id: int, old: A
     return A.read_json_lines_archive(spark, _archive_path(published, earlier[-1]))
 
 
+def start_daily_refresh(spark: SparkSession, base: str, warehouse: str, checkpoint: str,
+                        interval: str = "1 day", now=None) -> StreamingQuery:
+    """Start the refresh as a long-running stream: each ``interval``, load new pulls and republish."""
+    store = TableStore(spark, f"{warehouse}/tables")
+    published = f"{warehouse}/published"
+    old = A.read_archive_lines(spark, base)
+    old.warn_skipped()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        refresh_batch(spark, store, published, old, batch, batch_id, now)
+
+    return _start(_envelope(spark, base, None), handle, checkpoint, interval)
+
+
 def daily_refresh(spark: SparkSession, base: str, warehouse: str | None = None,
                   checkpoint: str | None = None, now=None,
                   max_files_per_trigger: int | None = None) -> DataFrame:

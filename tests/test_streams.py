@@ -79,3 +79,23 @@ def test_live_streams_do_not_depend_on_batching(spark, data_dir, tmp_path):
     o1 = rows(live_stream.live_outlook_stream(spark, base, out=str(tmp_path / "c")))
     o2 = rows(live_stream.live_outlook_stream(spark, landing, out=str(tmp_path / "d"), max_files_per_trigger=1))
     assert o1 == o2 and len(o1) == 1
+
+
+def test_started_stream_picks_up_new_files(spark, data_dir, tmp_path):
+    from heliofeed.streaming.refresh import start_flare_feed_stream
+
+    base = f"{data_dir}/sf0.001"
+    landing = str(tmp_path / "landing")
+    land(spark, base, landing, upto=1800)
+    work = str(tmp_path / "w")
+    query = start_flare_feed_stream(spark, landing, work, f"{work}/cp", interval="1 second")
+    try:
+        query.processAllAvailable()
+        land(spark, base, landing, after=1800)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from heliofeed.sinks import TableStore
+    stored = TableStore(spark, work).latest("raw_flr", raw.flare_occurrences(
+        spark.createDataFrame([], schemas.FLARE_PULLS)).schema)
+    assert rows(raw.public(stored)) == rows(raw.load_flare_feed(spark, base))
