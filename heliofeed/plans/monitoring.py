@@ -124,6 +124,32 @@ def submission_latency(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def pull_window_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed and date: events dated that day, and how many successful pulls requested it.
+
+    Daily pulls request overlapping windows, so each date is normally covered
+    by several pulls; a revision of an event is caught only while its date is
+    still inside a window, so events on thinly covered dates are the ones a
+    missed pull can leave stale. Rows cover every date from the first to the
+    last run date of the log, for every feed, plus any other date holding a
+    merged event; ``n_pulls`` is 0 and ``last_pull_id`` NULL where no ok
+    pull covered the date.
+    """
+    log = landing.read_pull_log(spark, base)
+    first, last = log.agg(F.min("as_of")).scalar(), log.agg(F.max("as_of")).scalar()
+    calendar = log.select("feed").distinct().select("feed", F.explode(F.sequence(first, last)).alias("day"))
+    covered = log.where(F.col("status") == "ok").select(
+        "feed", "pull_id", F.explode(F.sequence("start_date", "end_date")).alias("day")) \
+        .groupBy("feed", "day").agg(F.count(F.lit(1)).alias("n_pulls"), F.max("pull_id").alias("last_pull_id"))
+    events = _merged_times(spark, base).select(
+        F.col("event_type").alias("feed"), F.to_date(parse_feed_time("time_text", "event time")).alias("day")) \
+        .where(F.col("day").isNotNull()).groupBy("feed", "day").agg(F.count(F.lit(1)).alias("n_events"))
+    days = calendar.unionByName(events.select("feed", "day")).distinct()
+    return days.join(events, ["feed", "day"], "left").join(covered, ["feed", "day"], "left").select(
+        "feed", "day", F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"),
+        F.coalesce("n_pulls", F.lit(0)).cast("bigint").alias("n_pulls"), "last_pull_id")
+
+
 def withdrawn_events(spark: SparkSession, base: str) -> DataFrame:
     """Events missing from the newest ok pull that covered their date; they stay stored.
 
