@@ -8,6 +8,7 @@ session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def build_session(master: str = "local[*]", app_name: str = "heliofeed",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -45,12 +48,12 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``. A local session without it gets a
-    fresh temporary folder, which is then set as its checkpoint folder; a
-    cluster session without it is refused, because a machine-local folder
-    would not survive the loss of an executor.
+    Read from ``spark.checkpoint.dir``, else the context's checkpoint folder.
+    A local session without either gets a fresh temporary folder, which then
+    becomes its checkpoint folder; a cluster session without one is refused,
+    because a machine-local folder would not survive the loss of an executor.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -59,8 +62,11 @@ def shared_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach"
         )
     folder = tempfile.mkdtemp(prefix="heliofeed-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder)
+    try:
+        spark.conf.set(CHECKPOINT_DIR_KEY, folder)
+    except Exception:
+        log.info("session does not take %s at run time; using the context's checkpoint folder", CHECKPOINT_DIR_KEY)
     return folder
 
 
