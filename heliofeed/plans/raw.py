@@ -145,7 +145,8 @@ def feed_batches(flares: DataFrame | None = None, cmes: DataFrame | None = None,
 
 
 def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
-                     version: int | None = None, new_store: bool = False) -> dict[str, DataFrame]:
+                     version: int | None = None, new_store: bool = False,
+                     also_record: list[tuple[str, int]] | None = None) -> dict[str, DataFrame]:
     """Merge each batch into its stored raw table and write the next version.
 
     With ``version`` given (a stream's batch id) the merge reads the newest
@@ -153,7 +154,9 @@ def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
     The tables are independent, so their jobs are submitted together from
     separate threads and share the cluster; the manifest is read once before
     (not at all for a store made in this run, ``new_store``) and the new
-    versions are recorded together once all writes have succeeded.
+    versions are recorded together once all writes have succeeded. With
+    ``also_record`` given, the new versions are appended to that list for
+    the caller to record later with its own outputs.
     """
     known_all = {} if new_store else store.all_versions()
 
@@ -176,7 +179,11 @@ def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
     with ThreadPoolExecutor(max_workers=max(1, len(batches))) as pool:
         futures = {name: pool.submit(merge_one, name) for name in batches}
         done = {name: future.result() for name, future in futures.items()}
-    store.record([(name, target) for name, (target, _) in done.items()])
+    committed = [(name, target) for name, (target, _) in done.items()]
+    if also_record is None:
+        store.record(committed)
+    else:
+        also_record.extend(committed)
     return {name: table for name, (_, table) in done.items()}
 
 

@@ -109,7 +109,9 @@ def refresh_batch(spark: SparkSession, store: TableStore, published: str, old_ar
         cmes = batch.where(F.col("feed") == "CME").select("cme.*")
         storms = batch.where(F.col("feed") == "GST").select("gst.*")
         newest = batch.agg(F.max(F.coalesce("flr.pulled_at", "cme.pulled_at", "gst.pulled_at"))).first()[0]
-        written = R.merge_into_store(store, R.feed_batches(flares, cmes, storms), version=batch_id)
+        committed: list[tuple[str, int]] = []
+        written = R.merge_into_store(store, R.feed_batches(flares, cmes, storms), version=batch_id,
+                                     also_record=committed)
     finally:
         batch.unpersist()
     views = S.staging_views({k: R.public(v) for k, v in written.items()})
@@ -122,12 +124,14 @@ def refresh_batch(spark: SparkSession, store: TableStore, published: str, old_ar
         outlook, timeline = outlook.result(), timeline.result()
     with ThreadPoolExecutor(max_workers=2) as pool:
         snapshot = pool.submit(E.write_snapshot, spark, E.outlook_snapshot_row(outlook), f"{published}/aurora_forecast")
-        archive = E.merge_archive(_previous_archive(spark, published, batch_id, old_archive).rows,
+        archive = E.merge_archive(_previous_archive(spark, store, published, batch_id, old_archive).rows,
                                   E.timeline_as_text(timeline))
         ranked = global_rank(archive, E.archive_order())
         E.write_archive(ranked, _archive_path(published, batch_id))
-        TableStore(spark, published).record([("timeline", batch_id)])
+        ranked.write.mode("overwrite").parquet(_ranked_path(store, batch_id))
         snapshot.result()
+    # Raw tables, the published archive and its ranked copy become visible together.
+    store.record(committed + [("published_timeline", batch_id)])
     log.info("refresh batch %d published", batch_id)
 
 
@@ -135,10 +139,14 @@ def _archive_path(published: str, batch_id: int) -> str:
     return f"{published}/timeline/version={batch_id:012d}"
 
 
-def _previous_archive(spark: SparkSession, published: str, batch_id: int, old: A.ArchiveRead) -> A.ArchiveRead:
+def _ranked_path(store: TableStore, batch_id: int) -> str:
+    return store.version_path("published_timeline", batch_id)
+
+
+def _previous_archive(spark: SparkSession, store: TableStore, published: str, batch_id: int,
+                      old: A.ArchiveRead) -> A.ArchiveRead:
     """The archive published by the newest earlier batch, else the original archive."""
-    store = TableStore(spark, f"{published}")
-    earlier = [v for v in store.versions("timeline") if v < batch_id]
+    earlier = [v for v in store.versions("published_timeline") if v < batch_id]
     if not earlier:
         return old
     return A.read_json_lines_archive(spark, _archive_path(published, earlier[-1]))
@@ -177,5 +185,9 @@ def daily_refresh(spark: SparkSession, base: str, warehouse: str | None = None,
         refresh_batch(spark, store, published, old, batch, batch_id, now)
 
     _run(stream, handle, checkpoint or f"{root}/_checkpoint")
-    final = _previous_archive(spark, published, 1 << 60, old)
-    return global_rank(final.rows.select(*schemas.ARCHIVE_FIELDS), E.archive_order())
+    done = store.versions("published_timeline")
+    if done:
+        return spark.read.parquet(_ranked_path(store, done[-1]))
+    # No landed files yet: the published archive is the old one, de-duplicated.
+    nothing_fresh = spark.createDataFrame([], schemas.ARCHIVE)
+    return global_rank(E.merge_archive(old.rows, nothing_fresh), E.archive_order())
