@@ -126,6 +126,23 @@ def fetch_slices(spark: SparkSession, start, end, feeds=("FLR", "CME", "GST"), s
             .options(**transport_options).load())
 
 
+def trailing_window(as_of, days: int = 7) -> tuple[dt.date, dt.date]:
+    """The daily pull's request window: ``days`` before ``as_of`` through ``as_of`` (eight dates by default)."""
+    end = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    return end - dt.timedelta(days=days), end
+
+
+def fetch_trailing_window(spark: SparkSession, as_of, days: int = 7, feeds=("FLR", "CME", "GST"),
+                          **transport_options: str) -> DataFrame:
+    """The daily pull: every feed for its trailing window, one slice per feed.
+
+    The same bounds select the merged events a daily load covers
+    (``trailing_window_events``).
+    """
+    start, end = trailing_window(as_of, days)
+    return fetch_slices(spark, start, end, feeds=feeds, slice_days=days + 1, **transport_options)
+
+
 def as_landed(fetched: DataFrame, feed: str, pull_id_base: int = 0) -> DataFrame:
     """One feed's fetched records in the landed-pull layout.
 

@@ -44,3 +44,28 @@ def test_array_archive(spark, tmp_path):
     obj.write_text('{"event_id": "A"}')
     assert read_json_array_archive(spark, str(obj)).rows.count() == 0
     assert read_json_array_archive(spark, str(tmp_path / "missing.json")).rows.count() == 0
+
+
+def test_date_slices_and_trailing_window():
+    import datetime as dt
+
+    from heliofeed.sources.feed_api import date_slices, trailing_window
+
+    d = dt.date
+    assert date_slices(d(2026, 1, 1), d(2026, 1, 10), 4) == [
+        (d(2026, 1, 1), d(2026, 1, 4)), (d(2026, 1, 5), d(2026, 1, 8)), (d(2026, 1, 9), d(2026, 1, 10))]
+    assert date_slices(d(2026, 1, 2), d(2026, 1, 1), 3) == []
+    assert trailing_window("2024-01-20") == (d(2024, 1, 13), d(2024, 1, 20))
+
+
+def test_trailing_window_fetch_reads_recorded_days(spark, tmp_path):
+    from heliofeed.sources.feed_api import fetch_trailing_window
+
+    # Made-up recorded responses: one storm on 2024-01-13 (in the window) and one on 2024-01-12 (outside).
+    for day, key in [("2024-01-13", "S1"), ("2024-01-12", "S0")]:
+        folder = tmp_path / "rec" / "feed=GST" / f"day={day}"
+        folder.mkdir(parents=True)
+        (folder / "part-00000.txt").write_text(json.dumps({"gstID": key, "startTime": f"{day}T00:00Z"}) + "\n")
+    got = fetch_trailing_window(spark, "2024-01-20", feeds=("GST",), transport="recorded",
+                                folder=str(tmp_path / "rec")).collect()
+    assert [json.loads(r["record"])["gstID"] for r in got] == ["S1"]
