@@ -45,6 +45,14 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
@@ -53,16 +61,16 @@ def shared_dir(spark: SparkSession) -> str:
     becomes its checkpoint folder; a cluster session without one is refused,
     because a machine-local folder would not survive the loss of an executor.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or (sc.getCheckpointDir() if sc else None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if sc is None or not (sc.master or "").startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach"
         )
     folder = tempfile.mkdtemp(prefix="heliofeed-")
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     try:
         spark.conf.set(CHECKPOINT_DIR_KEY, folder)
     except Exception:
@@ -77,8 +85,13 @@ def run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the shared folder; returns it."""
+    """Make ``DataFrame.checkpoint`` write under the shared folder; returns it.
+
+    A Spark Connect session checkpoints where its server's
+    ``spark.checkpoint.dir`` points.
+    """
     folder = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    sc = _context(spark)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
     return folder
