@@ -49,3 +49,16 @@ def test_load_fails_on_missing_key_and_commits_nothing(spark, data_dir, tmp_path
     with pytest.raises(Exception, match="without analysis_link"):
         raw.load_cme_feed(spark, base, warehouse=warehouse)
     assert TableStore(spark, warehouse).versions("raw_cme_analyses") == []
+
+
+def test_transform_exposes_staging_views_and_fails_on_bad_time(spark, data_dir, tmp_path):
+    from heliofeed.plans import marts
+
+    base = f"{data_dir}/sf0.001"
+    counts = {r["relation"]: r["row_count"] for r in marts.transform_models(spark, base).collect()}
+    assert spark.sql("SELECT count(*) AS n FROM stg_flares").first()["n"] == counts["stg_flares"]
+    assert spark.sql("SELECT count(*) AS n FROM stg_kp").first()["n"] == counts["stg_kp"]
+    assert counts["space_weather_timeline"] == counts["stg_flares"] + counts["stg_cmes"] + counts["stg_storms"]
+    broken = land(spark, data_dir, tmp_path, break_records)
+    with pytest.raises(Exception, match="invalid feed time"):
+        marts.transform_models(spark, broken).collect()
