@@ -59,6 +59,6 @@ def test_transform_exposes_staging_views_and_fails_on_bad_time(spark, data_dir,
     assert spark.sql("SELECT count(*) AS n FROM stg_flares").first()["n"] == counts["stg_flares"]
     assert spark.sql("SELECT count(*) AS n FROM stg_kp").first()["n"] == counts["stg_kp"]
     assert counts["space_weather_timeline"] == counts["stg_flares"] + counts["stg_cmes"] + counts["stg_storms"]
-    broken = land(spark, data_dir, tmp_path, break_records)
+    broken = land(spark, data_dir, tmp_path, lambda name, df: break_records(name, df) if name == "flare_pulls" else df)
     with pytest.raises(Exception, match="invalid feed time"):
         marts.transform_models(spark, broken).collect()
