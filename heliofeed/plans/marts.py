@@ -13,11 +13,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliofeed import schemas
 from heliofeed.functions import (
     aurora_level,
     describe_cme,
     describe_flare,
     describe_storm,
+    feed_time_valid,
     flare_magnitude,
     parse_feed_time,
 )
@@ -148,12 +150,24 @@ def trailing_window_events(spark: SparkSession, base: str, as_of=None, days: int
     return events.where((d >= F.date_sub(day, days)) & (d <= day))
 
 
+# The time columns each staging relation parses.
+STAGING_TIME_COLUMNS = {
+    "stg_flares": schemas.STAGE_FLR_TIMES,
+    "stg_cmes": schemas.STAGE_CME_TIMES,
+    "stg_cme_analyses": schemas.STAGE_CME_ANALYSES_TIMES,
+    "stg_cme_runs": schemas.STAGE_CME_RUNS_TIMES,
+    "stg_cme_impacts": schemas.STAGE_CME_IMPACTS_TIMES,
+    "stg_storms": schemas.STAGE_GST_TIMES,
+    "stg_kp": schemas.STAGE_KP_TIMES,
+}
+
+
 def transform_models(spark: SparkSession, base: str, warehouse: str | None = None, now=None) -> DataFrame:
     """Load all landed pulls, expose the seven staging views, rebuild both marts.
 
-    Returns the row count of every built relation. Each count also takes the
-    latest value of every parsed time column, so a time that does not parse
-    fails the build.
+    Returns the row count of every built relation. Each staging count is
+    taken together with a check of every time text its relation parses, so
+    a time that does not parse fails the build.
     """
     store = TableStore(spark, warehouse or run_dir(spark, "transform_models"))
     new_store = warehouse is None
@@ -171,11 +185,17 @@ def transform_models(spark: SparkSession, base: str, warehouse: str | None = Non
     with ThreadPoolExecutor(max_workers=len(builds)) as pool:
         futures = {name: pool.submit(store.overwrite, name, df) for name, df in builds.items()}
         marts = {name: future.result() for name, future in futures.items()}
+    raw_tables = {k: R.public(v) for k, v in written.items()}
     counts = []
-    for name, df in {**views, **marts}.items():
-        checks = [F.max(c).alias(f"_max_{c}") for c, t in df.dtypes if t == "timestamp_ntz"]
-        counts.append(df.agg(F.count(F.lit(1)).alias("row_count"), *checks)
-                      .select(F.lit(name).alias("relation"), "row_count"))
+    for view, (table, _) in S.STAGING_VIEWS.items():
+        times = STAGING_TIME_COLUMNS[view]
+        bad = sum((F.count_if(~feed_time_valid(c)) for c in times), F.lit(0))
+        checked = F.when(bad > 0, F.raise_error(F.lit(f"invalid feed time in {table}"))) \
+            .otherwise(F.count(F.lit(1)))
+        counts.append(raw_tables[table].agg(checked.cast("bigint").alias("row_count"))
+                      .select(F.lit(view).alias("relation"), "row_count"))
+    for name, df in marts.items():
+        counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -59,6 +59,14 @@ def test_transform_exposes_staging_views_and_fails_on_bad_time(spark, data_dir,
     assert spark.sql("SELECT count(*) AS n FROM stg_flares").first()["n"] == counts["stg_flares"]
     assert spark.sql("SELECT count(*) AS n FROM stg_kp").first()["n"] == counts["stg_kp"]
     assert counts["space_weather_timeline"] == counts["stg_flares"] + counts["stg_cmes"] + counts["stg_storms"]
-    broken = land(spark, data_dir, tmp_path, lambda name, df: break_records(name, df) if name == "flare_pulls" else df)
+    def break_newest_time(name, df):
+        # Made up for the test: the newest pull sends an impossible end time, so the merged record holds it.
+        if name != "flare_pulls":
+            return df
+        newest = df.agg(F.max("pull_id")).first()[0]
+        return df.withColumn("endTime", F.when(F.col("pull_id") == newest, F.lit("2026-02-30T01:00Z"))
+                             .otherwise(F.col("endTime")))
+
+    broken = land(spark, data_dir, tmp_path, break_newest_time)
     with pytest.raises(Exception, match="invalid feed time"):
         marts.transform_models(spark, broken).collect()
