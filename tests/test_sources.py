@@ -69,3 +69,32 @@ def test_trailing_window_fetch_reads_recorded_days(spark, tmp_path):
     got = fetch_trailing_window(spark, "2024-01-20", feeds=("GST",), transport="recorded",
                                 folder=str(tmp_path / "rec")).collect()
     assert [json.loads(r["record"])["gstID"] for r in got] == ["S1"]
+
+
+def test_http_transport_builds_request_and_parses_array(monkeypatch):
+    import datetime as dt
+    import io
+
+    from heliofeed.sources import feed_api
+
+    seen = {}
+
+    class Response(io.BytesIO):
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(url, timeout):
+        seen["url"], seen["timeout"] = url, timeout
+        # A made-up API response for the test.
+        return Response(json.dumps([{"flrID": "F1"}, {"flrID": "F2"}]).encode())
+
+    monkeypatch.setattr(feed_api.urllib.request, "urlopen", fake_urlopen)
+    records = feed_api._http_records({"url": "https://api.example.test/feeds/", "api_key": "made-up-key"},
+                                     "FLR", dt.date(2024, 1, 13), dt.date(2024, 1, 20))
+    assert [r["flrID"] for r in records] == ["F1", "F2"]
+    assert seen["url"] == ("https://api.example.test/feeds/FLR?startDate=2024-01-13&endDate=2024-01-20"
+                           "&api_key=made-up-key")
+    assert seen["timeout"] == 30.0
