@@ -8,7 +8,7 @@ is divided by the number of n-grams, so long and short documents meet the same
 threshold, and the decision is the same on every run.
 
 The corpus counts cover all documents. The trusted counts come from at most
-``MOST_TRUSTED`` documents, those with the smallest hashes of their ids.
+``MOST_TRUSTED`` documents, chosen by the hashes of their ids.
 
 Defined results: a null, empty or blank text has no words and fails; without
 trusted documents every document that passes the counts is kept; repeated rows
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.llm.hashing import BLOCK, SPACES, Words, mix, sequence_hash, text_blocks
+from heliofeed.llm.sampling import hash_sample
 
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -114,8 +115,7 @@ def repeats(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def ngram_counts(docs: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """N-gram counts of the trusted documents and of all documents, as two arrays of fixed size."""
-    chosen = trusted.select(F.col("doc_id").alias("trusted_id")).distinct() \
-        .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(MOST_TRUSTED)
+    chosen = hash_sample(trusted, MOST_TRUSTED).withColumnRenamed("doc_id", "trusted_id")
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
