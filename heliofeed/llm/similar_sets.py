@@ -108,20 +108,29 @@ def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
 
 
 def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per key its smallest id (keys, hubs), and the distinct edges from the hubs to the others."""
+    """Per key its smallest id (keys, hubs), and edges that connect all ids that share a key."""
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
     heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     hub = np.repeat(ids[heads], np.diff(np.append(heads, len(keys))))
-    pairs = _distinct(ids[ids != hub], hub[ids != hub])
-    return keys[heads], ids[heads], *pairs
-
-
-def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((b, a))
-    a, b = a[order], b[order]
-    new = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[:len(a)]
-    return a[new], b[new]
+    return keys[heads], ids[heads], *_forest(ids[ids != hub], hub[ids != hub])
+
+
+def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One edge per connected id, to the smallest id of its component."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b, root = ends[:len(a)], ends[len(a):], np.arange(len(ids))
+    while True:
+        low = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, root[a], low)
+        np.minimum.at(new, root[b], low)
+        new = new[new]
+        if np.array_equal(new, root):
+            break
+        root = new
+    moved = root != np.arange(len(ids))
+    return ids[moved], ids[root[moved]]
 
 
 def _blocks(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -142,7 +151,7 @@ def _blocks(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def meet(table: pa.Table) -> pa.Table:
         a, b = packets.unpack(table, "a", np.int64), packets.unpack(table, "b", np.int64)
-        a, b = _distinct(a, b) if table.column("slot")[0].as_py() < 0 else _stars(a, b)[2:]
+        a, b = _forest(a, b) if table.column("slot")[0].as_py() < 0 else _stars(a, b)[2:]
         return pa.table({"a": a, "b": b})
 
     edges = docs.select("doc_id", "text").mapInArrow(send, packets.schema("a", "b"))
