@@ -264,7 +264,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
             b.append(ids[low:high][linked_groups(own, percent)])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    links = (texts.join(members, "doc_id").mapInArrow(place, "slot int, tile_pair long, doc_id long, shingles binary")
+    # The same join at any size: a broadcast of the members would end at some number of documents.
+    links = (texts.join(members.hint("merge"), "doc_id").mapInArrow(place, "slot int, tile_pair long, doc_id long, shingles binary")
              .groupBy("slot").applyInArrow(search, "a long, b long"))
     groups = components(links).withColumnRenamed("vertex", "first_id")
     return (sets.join(first.join(groups, "first_id", "left"), digest, "left")
