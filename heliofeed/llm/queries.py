@@ -45,7 +45,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the 100-byte strings that occur earlier in the corpus."""
-    return remove_repeats(read(spark, folder, "documents")).drop("kept")
+    return remove_repeats(read(spark, folder, "documents"), with_text=False)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

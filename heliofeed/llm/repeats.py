@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.llm import packets
-from heliofeed.llm.hashing import BLOCK, Substrings, text_bytes
+from heliofeed.llm.hashing import BLOCK, Substrings, text_blocks, text_bytes
 from heliofeed.llm.storage import saved
 
 WINDOW = 100
@@ -44,6 +44,10 @@ PREFIX = 37
 #: Prefixes that start in one window; a power of two, for the sliding minimum.
 CHOICES = WINDOW - PREFIX + 1
 
+#: Text and single windows that a task samples before it sends them on.
+SENT_BYTES = 4 * BLOCK
+SENT_WINDOWS = 1 << 18
+
 _RUNS = "doc_id long, start long, windows long, prefix long, open boolean"
 _FIELDS = {"prefix": np.uint64, "rank": np.uint64, "doc": np.int64, "start": np.int64, "windows": np.int64}
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
@@ -138,9 +142,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = sampled_runs(*text_bytes(batch.column(1)))
-            runs["doc"] = batch.column(0).to_numpy()[runs["doc"]]
-            yield _send(runs, slots)
+            ids = batch.column(0).to_numpy()
+            for first, _, data, offsets in text_blocks(batch.column(1), SENT_BYTES):
+                runs = sampled_runs(data, offsets)
+                runs["doc"] = ids[first + runs["doc"]]
+                yield _send(runs, slots)
 
     runs = saved(docs.select("doc_id", "text").mapInArrow(sample, packed)
                  .groupBy("slot").applyInArrow(_settle, _RUNS), "repeated_runs")
@@ -148,14 +154,19 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            ids, found = batch.column(0).to_numpy(), []
+            ids, found, count = batch.column(0).to_numpy(), [], 0
             for row in range(len(batch)):
-                text, own = data[offsets[row]:offsets[row + 1]], _lists(batch.column(2), row)
-                found.append(_single_windows(text, own, ids[row]))
-            yield _send({n: np.concatenate([f[n] for f in found]) for n in _FIELDS}, slots)
+                own = _lists(batch.column(2), row)
+                if own:
+                    found.append(_single_windows(data[offsets[row]:offsets[row + 1]], own, ids[row]))
+                    count += len(found[-1]["doc"])
+                if found and (count >= SENT_WINDOWS or row == len(batch) - 1):
+                    yield _send({n: np.concatenate([f[n] for f in found]) for n in _FIELDS}, slots)
+                    found, count = [], 0
 
     still_open = runs.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "prefix")).alias("runs"))
-    single = (docs.select("doc_id", "text").join(still_open, "doc_id").mapInArrow(windows, packed)
+    # A left join, like the one that cuts the texts, so that Spark shuffles the texts once for both.
+    single = (docs.select("doc_id", "text").join(still_open.hint("merge"), "doc_id", "left").mapInArrow(windows, packed)
               .groupBy("slot").applyInArrow(_repeated_windows, _RUNS))
     return runs.where(~F.col("open")).unionByName(single).select("doc_id", "start", "windows")
 
@@ -185,12 +196,12 @@ def _repeated_windows(table: pa.Table) -> pa.Table:
     return _rows(runs, np.zeros(len(runs["doc"]), bool))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """Each document without its repeated strings.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs),
-    kept_sha256 and the remaining bytes as ``kept`` (they need not be valid
-    UTF-8, as matches may start inside a character).
+    kept_sha256 and, ``with_text``, the remaining bytes as ``kept`` (they need
+    not be valid UTF-8, as matches may start inside a character).
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,11 +216,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 gone = np.cumsum(edges)[:-1] > 0
                 kept = text[~gone].tobytes()
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                out.append((len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
+                out.append((len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept if with_text else None))
             columns = list(zip(*out)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     runs = find_repeats(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    return docs.select("doc_id", "text").join(runs, "doc_id", "left").mapInArrow(cut, _RESULT)
+    cleaned = docs.select("doc_id", "text").join(runs.hint("merge"), "doc_id", "left").mapInArrow(cut, _RESULT)
+    return cleaned if with_text else cleaned.drop("kept")
