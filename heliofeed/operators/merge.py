@@ -7,8 +7,10 @@ once, replaying any of them or restarting half way all give one result.
 The later load wins outright: its NULLs overwrite and versionId is not
 compared.
 
-Both merges are hash aggregations with a partial (map-side) step, so a hot
-key is combined before the shuffle and never gathered whole into one task.
+Both merges touch only the keys of the batch: stored rows of other keys pass
+through an anti join unchanged. Spark picks the join from the measured size of
+the batch's keys. The rest is an aggregation with a partial (map-side) step,
+so a hot key is combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -36,58 +38,36 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
 
 
-# Most distinct batch keys sent to every task by the incremental merge path.
-BROADCAST_KEY_LIMIT = 1_000_000
-
-
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str],
-           broadcast_key_limit: int | None = None) -> DataFrame:
-    """Insert new keys and replace stored ones with later occurrences; keys are never deleted.
-
-    Without a limit the stored table and the batch are aggregated together.
-    With ``broadcast_key_limit``, the batch is first reduced to one row per
-    key and its keys are counted; if they are within the limit, stored rows
-    of untouched keys pass through a broadcast anti join (the stored table
-    is read and rewritten without a shuffle) and only rows of touched keys
-    are aggregated. Beyond the limit it falls back to the full aggregation.
-    Both paths give the same rows.
-    """
-    keys = list(keys)
-    if broadcast_key_limit is None:
-        return latest_per_key(stored.unionByName(batch), keys, order, stored.columns)
+def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Insert new keys and replace stored ones with later occurrences; keys are never deleted."""
+    keys, columns = list(keys), stored.columns
     ensure_checkpoint_dir(batch.sparkSession)
-    latest = latest_per_key(batch.select(*stored.columns), keys, order, stored.columns).checkpoint()
-    if latest.count() > broadcast_key_limit:
-        return latest_per_key(stored.unionByName(latest), keys, order, stored.columns)
-    touched = F.broadcast(latest.select(*keys))
+    latest = latest_per_key(batch.select(*columns), keys, order, columns).checkpoint()
+    touched = latest.select(*keys)
     untouched = stored.join(touched, keys, "left_anti")
-    revised = latest_per_key(stored.join(touched, keys, "left_semi").unionByName(latest), keys, order,
-                             stored.columns)
-    return untouched.unionByName(revised.select(*stored.columns))
+    revised = latest_per_key(stored.join(touched, keys, "left_semi").unionByName(latest), keys, order, columns)
+    return untouched.unionByName(revised.select(*columns))
+
+
+def newest_lists(children: DataFrame, parent: str, order: Sequence[str], position: str) -> DataFrame:
+    """Of each parent's child lists, the rows of the greatest one; a list landed twice counts once."""
+    children = children.dropDuplicates([parent, *order, position])
+    newest = children.groupBy(parent).agg(F.max(F.struct(*order)).alias("_newest")).select(
+        parent, *[F.col(f"_newest.{c}").alias(c) for c in order]
+    )
+    return children.join(newest, [parent, *order], "left_semi").select(*children.columns)
 
 
 def replace_children(stored: DataFrame, batch: DataFrame, parent: str, order: Sequence[str],
-                     position: str, broadcast_key_limit: int | None = None) -> DataFrame:
+                     position: str) -> DataFrame:
     """Keyless children, replaced per parent by its newest non-empty list.
 
     Each child row carries the ordering columns of the list it came from. A
     parent keeps only the rows of its greatest list; a parent absent from the
     batch, or sent with an empty list (no rows), keeps its stored rows.
-    Repeated children within a list all stay (they differ in ``position``);
-    a list landed twice counts once. With ``broadcast_key_limit`` and few
-    enough parents in the batch, stored rows of other parents pass through a
-    broadcast anti join untouched, as in ``upsert``.
+    Repeated children within a list all stay (they differ in ``position``).
     """
-    if broadcast_key_limit is not None:
-        ensure_checkpoint_dir(batch.sparkSession)
-        parents = batch.select(parent).distinct().checkpoint()
-        if parents.count() <= broadcast_key_limit:
-            touched = F.broadcast(parents)
-            untouched = stored.join(touched, parent, "left_anti")
-            revised = replace_children(stored.join(touched, parent, "left_semi"), batch, parent, order, position)
-            return untouched.unionByName(revised.select(*stored.columns))
-    both = stored.unionByName(batch).dropDuplicates([parent, *order, position])
-    newest = both.groupBy(parent).agg(F.max(F.struct(*order)).alias("_newest")).select(
-        parent, *[F.col(f"_newest.{c}").alias(c) for c in order]
-    )
-    return both.join(newest, [parent, *order], "left_semi").select(*both.columns)
+    parents = batch.select(parent).distinct()
+    untouched = stored.join(parents, parent, "left_anti")
+    touched = stored.join(parents, parent, "left_semi").unionByName(batch)
+    return untouched.unionByName(newest_lists(touched, parent, order, position).select(*stored.columns))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from heliofeed import schemas
 from heliofeed.operators import normalize as N
-from heliofeed.operators.merge import BROADCAST_KEY_LIMIT, latest_per_key, replace_children, upsert
+from heliofeed.operators.merge import latest_per_key, newest_lists, replace_children, upsert
 from heliofeed.operators.ranking import global_rank
 from heliofeed.operators.validate import require_key
 from heliofeed.session import run_dir
@@ -102,8 +102,7 @@ def merged_runs(pulls: DataFrame, columns=None) -> DataFrame:
 
 def merged_impacts(pulls: DataFrame) -> DataFrame:
     """Each run's impacts from its newest occurrence with a non-empty list."""
-    batch = impact_occurrences(pulls)
-    return replace_children(batch.limit(0), batch, "enlil_link", schemas.RUN_ORDER, "impact_pos")
+    return newest_lists(impact_occurrences(pulls), "enlil_link", schemas.RUN_ORDER, "impact_pos")
 
 
 def merged_storms(pulls: DataFrame, columns=None) -> DataFrame:
@@ -145,16 +144,15 @@ def feed_batches(flares: DataFrame | None = None, cmes: DataFrame | None = None,
 
 
 def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
-                     version: int | None = None, new_store: bool = False,
+                     new_store: bool = False, stream_batch: tuple[str, int] | None = None,
                      also_record: list[tuple[str, int]] | None = None) -> dict[str, DataFrame]:
-    """Merge each batch into its stored raw table and write the next version.
+    """Merge each batch into the newest version of its raw table and write the next one.
 
-    With ``version`` given (a stream's batch id) the merge reads the newest
-    version below it, so writing the same batch again gives the same table.
     The tables are independent, so their jobs are submitted together from
     separate threads and share the cluster; the manifest is read once before
     (not at all for a store made in this run, ``new_store``) and the new
-    versions are recorded together once all writes have succeeded. With
+    versions are recorded together once all writes have succeeded, with the
+    stream's batch that they hold (``stream_batch``), if any. With
     ``also_record`` given, the new versions are appended to that list for
     the caller to record later with its own outputs.
     """
@@ -164,16 +162,13 @@ def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
         batch = batches[name]
         key, order = RAW_TABLES[name]
         known = known_all.get(name, [])
-        target = (known[-1] + 1 if known else 0) if version is None else version
-        earlier = [v for v in known if v < target]
-        stored = store.latest(name, batch.schema, before=target, known=known)
+        target = known[-1] + 1 if known else 0
+        stored = store.latest(name, batch.schema, known=known)
         if name == "raw_cme_impacts":
-            merged = replace_children(stored, batch, key, order, "impact_pos",
-                                      broadcast_key_limit=BROADCAST_KEY_LIMIT if earlier else None)
-        elif not earlier:
-            merged = latest_per_key(batch, [key], order)
+            merged = (replace_children(stored, batch, key, order, "impact_pos") if known
+                      else newest_lists(batch, key, order, "impact_pos"))
         else:
-            merged = upsert(stored, batch, [key], order, broadcast_key_limit=BROADCAST_KEY_LIMIT)
+            merged = upsert(stored, batch, [key], order) if known else latest_per_key(batch, [key], order)
         return target, store.commit(name, merged, target, record=False)
 
     with ThreadPoolExecutor(max_workers=max(1, len(batches))) as pool:
@@ -181,7 +176,7 @@ def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
         done = {name: future.result() for name, future in futures.items()}
     committed = [(name, target) for name, (target, _) in done.items()]
     if also_record is None:
-        store.record(committed)
+        store.record(committed, stream_batch)
     else:
         also_record.extend(committed)
     return {name: table for name, (_, table) in done.items()}
@@ -398,13 +393,19 @@ def keyless_records(spark: SparkSession, base: str) -> DataFrame:
 def feed_time_validation(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Every feed time value that is not a real minute-precision UTC time.
 
-    The offending values are also written to ``quarantine`` (a new folder by
-    default), so bad records can be held back from staging.
+    The values are written to ``<quarantine>/values`` and the whole landed
+    records that hold them to ``<quarantine>/<feed>`` (a new folder by
+    default), apart from the loads.
     """
     from heliofeed.operators.validate import invalid_feed_times
-    bad = invalid_feed_times(landing.read_flare_pulls(spark, base), landing.read_cme_pulls(spark, base),
-                             landing.read_storm_pulls(spark, base))
+    feeds = {"FLR": landing.read_flare_pulls(spark, base), "CME": landing.read_cme_pulls(spark, base),
+             "GST": landing.read_storm_pulls(spark, base)}
+    bad = invalid_feed_times(*feeds.values())
     target = quarantine or run_dir(spark, "feed_time_quarantine")
-    bad.write.mode("overwrite").parquet(target)
-    return spark.read.schema(bad.schema).parquet(target)
+    bad.write.mode("overwrite").parquet(f"{target}/values")
+    values = spark.read.schema(bad.schema).parquet(f"{target}/values")
+    for feed, pulls in feeds.items():
+        records = values.where(F.col("feed") == feed).select("pull_id", "payload_pos")
+        pulls.join(records, ["pull_id", "payload_pos"], "left_semi").write.mode("overwrite").parquet(f"{target}/{feed}")
+    return values
 

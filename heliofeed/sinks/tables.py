@@ -3,13 +3,13 @@
 Plain Parquet cannot be updated in place, and overwriting a path that the
 same plan reads fails. A raw table is therefore a folder of versions,
 ``<root>/<table>/version=<n>``; a merge reads the newest committed version
-below the one it writes and writes version ``n`` whole. A version counts as
-committed once its row is in the store's manifest (``<root>/_manifest``,
-rows of table and version), which is appended only after the version's data
-write has succeeded, so a crashed write is never read. Writing version ``n`` again (a replayed batch)
-reads the same input and writes the same rows. Older versions stay as
-history. Everything goes through the DataFrame reader and writer, so any
-file system Spark can write to works.
+and writes the next one whole. A version counts as committed once its row is
+in the store's manifest (``<root>/_manifest``), which is appended only after
+the version's data write has succeeded, so a crashed write is never read.
+
+A stream also records which of its batches a version holds. A batch that is
+sent again after a restart is then recognised and changes nothing, whatever
+other loads have written to the store in between.
 
 A table that was never written reads as empty, with its schema.
 """
@@ -26,8 +26,10 @@ from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-MANIFEST = T.StructType([T.StructField("table", T.StringType()), T.StructField("version", T.LongType()),
-                         T.StructField("committed_at", T.TimestampType())])
+MANIFEST = T.StructType([
+    T.StructField("table", T.StringType()), T.StructField("version", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+    T.StructField("stream_id", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
 class TableStore:
@@ -38,17 +40,19 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # -- versions -----------------------------------------------------------
-    def _manifest(self) -> str:
-        return f"{self.root}/_manifest"
+    def manifest(self) -> DataFrame:
+        """Every committed version; empty for a new store."""
+        try:
+            return self.spark.read.schema(MANIFEST).parquet(f"{self.root}/_manifest")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], MANIFEST)
 
     def all_versions(self) -> dict[str, list[int]]:
         """Committed versions of every table, ascending; one small read."""
-        try:
-            manifest = self.spark.read.schema(MANIFEST).parquet(self._manifest())
-        except AnalysisException:
-            return {}
         found: dict[str, set[int]] = {}
-        for row in manifest.select("table", "version").collect():
+        for row in self.manifest().select("table", "version").collect():
             found.setdefault(row["table"], set()).add(row["version"])
         return {table: sorted(v) for table, v in found.items()}
 
@@ -56,30 +60,34 @@ class TableStore:
         """Committed versions of ``name``, ascending."""
         return self.all_versions().get(name, [])
 
-    def record(self, committed: list[tuple[str, int]]) -> None:
+    def has_batch(self, batch: tuple[str, int]) -> bool:
+        """Whether a stream's batch, as (stream id, batch id), is committed."""
+        stream_id, batch_id = batch
+        return not self.manifest().where((F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id)).isEmpty()
+
+    def record(self, committed: list[tuple[str, int]], batch: tuple[str, int] | None = None) -> None:
         """Mark (table, version) pairs committed; call only after their data is written.
 
         One writer at a time: the merges of a store record their versions
         together, after all their writes have finished.
         """
         now = dt.datetime.now(dt.timezone.utc)
-        rows = self.spark.createDataFrame([(t, v, now) for t, v in committed], MANIFEST)
-        rows.coalesce(1).write.mode("append").parquet(self._manifest())
+        rows = self.spark.createDataFrame([(t, v, now, *(batch or (None, None))) for t, v in committed], MANIFEST)
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
 
     def version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version={version:012d}"
 
     # -- raw tables --------------------------------------------------------
-    def latest(self, name: str, schema: T.StructType, before: int | None = None,
-               known: list[int] | None = None) -> DataFrame:
-        """Newest committed version of ``name`` (below ``before`` if given), else empty.
+    def latest(self, name: str, schema: T.StructType, known: list[int] | None = None) -> DataFrame:
+        """Newest committed version of ``name``, else empty.
 
         ``known`` passes a version list already read, saving a manifest read.
         """
-        candidates = [v for v in (self.versions(name) if known is None else known) if before is None or v < before]
-        if not candidates:
+        versions = self.versions(name) if known is None else known
+        if not versions:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.version_path(name, candidates[-1]))
+        return self.spark.read.schema(schema).parquet(self.version_path(name, versions[-1]))
 
     def next_version(self, name: str) -> int:
         found = self.versions(name)

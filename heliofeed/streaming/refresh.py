@@ -1,10 +1,11 @@
 """Continuous loading of landed pulls, and the full daily refresh as a stream.
 
 Landed pull files are read as a stream; each micro-batch is merged into the
-versioned raw tables with its batch id as the version. The merges keep the
-occurrence with the greatest (pull_id, payload_pos, positions), so a batch
-holding several pulls, batches cut anywhere, a replayed batch or a restart
-all end in the same tables. No record is dropped for lateness: there is no
+newest version of the raw tables, whoever wrote it, and recorded with the
+stream's id and batch number, so a replayed batch is recognised. The merges
+keep the occurrence with the greatest (pull_id, payload_pos, positions), so a
+batch holding several pulls, batches cut anywhere, a new checkpoint on an old
+warehouse or a restart all end in the same tables. No record is dropped for lateness: there is no
 watermark, because a revision of an old event must still win.
 """
 
@@ -27,6 +28,7 @@ from heliofeed.session import run_dir
 from heliofeed.sinks import TableStore
 from heliofeed.sources import archive as A
 from heliofeed.sources import landing
+from heliofeed.streaming import stream_id
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +47,18 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 def start_flare_feed_stream(spark: SparkSession, base: str, warehouse: str, checkpoint: str,
                             interval: str = "1 hour") -> StreamingQuery:
     """Start the flare load as a long-running stream that checks for new landed files every ``interval``."""
-    store = TableStore(spark, warehouse)
     stream = landing.stream_landed(spark, base, "flare_pulls", schemas.FLARE_PULLS)
+    return _start(stream, _flare_load(spark, TableStore(spark, warehouse), checkpoint), checkpoint, interval)
 
+
+def _flare_load(spark: SparkSession, store: TableStore, checkpoint: str):
+    """Merges a micro-batch of flare pulls, unless the store already holds it."""
     def load(batch: DataFrame, batch_id: int) -> None:
-        R.merge_into_store(store, {"raw_flr": R.flare_occurrences(batch, checked=True)}, version=batch_id)
+        mark = (stream_id(spark, checkpoint), batch_id)
+        if not store.has_batch(mark):
+            R.merge_into_store(store, {"raw_flr": R.flare_occurrences(batch, checked=True)}, stream_batch=mark)
 
-    return _start(stream, load, checkpoint, interval)
+    return load
 
 
 def flare_feed_stream(spark: SparkSession, base: str, warehouse: str | None = None,
@@ -64,11 +71,8 @@ def flare_feed_stream(spark: SparkSession, base: str, warehouse: str | None = No
     root = warehouse or run_dir(spark, "flare_feed_stream")
     store = TableStore(spark, root)
     stream = landing.stream_landed(spark, base, "flare_pulls", schemas.FLARE_PULLS, max_files_per_trigger)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        R.merge_into_store(store, {"raw_flr": R.flare_occurrences(batch, checked=True)}, version=batch_id)
-
-    _run(stream, load, checkpoint or f"{root}/_checkpoint")
+    checkpoint = checkpoint or f"{root}/_checkpoint"
+    _run(stream, _flare_load(spark, store, checkpoint), checkpoint)
     return R.public(store.latest("raw_flr", _raw_flr_schema(spark)))
 
 
@@ -97,12 +101,16 @@ def _envelope(spark: SparkSession, base: str, max_files_per_trigger: int | None)
 
 
 def refresh_batch(spark: SparkSession, store: TableStore, published: str, old_archive: A.ArchiveRead,
-                  batch: DataFrame, batch_id: int, now=None) -> None:
+                  batch: DataFrame, mark: tuple[str, int], now=None) -> None:
     """Load one micro-batch, restage, rebuild marts, and publish snapshot and archive.
 
-    Every output of batch ``n`` is a function of the raw tables at version
-    ``n``, so writing batch ``n`` again reproduces it exactly.
+    All outputs are recorded together, last, under the batch's ``mark``
+    (stream id and batch id). A recorded batch is skipped; one that failed
+    half way starts from the same committed tables again.
     """
+    if store.has_batch(mark):
+        return
+    version = store.next_version("published_timeline")
     batch = batch.persist()
     try:
         flares = batch.where(F.col("feed") == "FLR").select("flr.*")
@@ -110,8 +118,7 @@ def refresh_batch(spark: SparkSession, store: TableStore, published: str, old_ar
         storms = batch.where(F.col("feed") == "GST").select("gst.*")
         newest = batch.agg(F.max(F.coalesce("flr.pulled_at", "cme.pulled_at", "gst.pulled_at"))).first()[0]
         committed: list[tuple[str, int]] = []
-        written = R.merge_into_store(store, R.feed_batches(flares, cmes, storms), version=batch_id,
-                                     also_record=committed)
+        written = R.merge_into_store(store, R.feed_batches(flares, cmes, storms), also_record=committed)
     finally:
         batch.unpersist()
     views = S.staging_views({k: R.public(v) for k, v in written.items()})
@@ -124,32 +131,28 @@ def refresh_batch(spark: SparkSession, store: TableStore, published: str, old_ar
         outlook, timeline = outlook.result(), timeline.result()
     with ThreadPoolExecutor(max_workers=2) as pool:
         snapshot = pool.submit(E.write_snapshot, spark, E.outlook_snapshot_row(outlook), f"{published}/aurora_forecast")
-        archive = E.merge_archive(_previous_archive(spark, store, published, batch_id, old_archive).rows,
+        archive = E.merge_archive(_previous_archive(spark, published, version, old_archive).rows,
                                   E.timeline_as_text(timeline))
         ranked = global_rank(archive, E.archive_order())
-        E.write_archive(ranked, _archive_path(published, batch_id))
-        ranked.write.mode("overwrite").parquet(_ranked_path(store, batch_id))
+        E.write_archive(ranked, _archive_path(published, version))
+        ranked.write.mode("overwrite").parquet(_ranked_path(store, version))
         snapshot.result()
     # Raw tables, the published archive and its ranked copy become visible together.
-    store.record(committed + [("published_timeline", batch_id)])
-    log.info("refresh batch %d published", batch_id)
+    store.record(committed + [("published_timeline", version)], mark)
+    log.info("refresh batch %d published as version %d", mark[1], version)
 
 
-def _archive_path(published: str, batch_id: int) -> str:
-    return f"{published}/timeline/version={batch_id:012d}"
+def _archive_path(published: str, version: int) -> str:
+    return f"{published}/timeline/version={version:012d}"
 
 
-def _ranked_path(store: TableStore, batch_id: int) -> str:
-    return store.version_path("published_timeline", batch_id)
+def _ranked_path(store: TableStore, version: int) -> str:
+    return store.version_path("published_timeline", version)
 
 
-def _previous_archive(spark: SparkSession, store: TableStore, published: str, batch_id: int,
-                      old: A.ArchiveRead) -> A.ArchiveRead:
-    """The archive published by the newest earlier batch, else the original archive."""
-    earlier = [v for v in store.versions("published_timeline") if v < batch_id]
-    if not earlier:
-        return old
-    return A.read_json_lines_archive(spark, _archive_path(published, earlier[-1]))
+def _previous_archive(spark: SparkSession, published: str, version: int, old: A.ArchiveRead) -> A.ArchiveRead:
+    """The archive published before ``version``, else the original archive."""
+    return A.read_json_lines_archive(spark, _archive_path(published, version - 1)) if version else old
 
 
 def start_daily_refresh(spark: SparkSession, base: str, warehouse: str, checkpoint: str,
@@ -161,7 +164,7 @@ def start_daily_refresh(spark: SparkSession, base: str, warehouse: str, checkpoi
     old.warn_skipped()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, store, published, old, batch, batch_id, now)
+        refresh_batch(spark, store, published, old, batch, (stream_id(spark, checkpoint), batch_id), now)
 
     return _start(_envelope(spark, base, None), handle, checkpoint, interval)
 
@@ -181,10 +184,12 @@ def daily_refresh(spark: SparkSession, base: str, warehouse: str | None = None,
     old.warn_skipped()
     stream = _envelope(spark, base, max_files_per_trigger)
 
+    checkpoint = checkpoint or f"{root}/_checkpoint"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, store, published, old, batch, batch_id, now)
+        refresh_batch(spark, store, published, old, batch, (stream_id(spark, checkpoint), batch_id), now)
 
-    _run(stream, handle, checkpoint or f"{root}/_checkpoint")
+    _run(stream, handle, checkpoint)
     done = store.versions("published_timeline")
     if done:
         return spark.read.parquet(_ranked_path(store, done[-1]))
