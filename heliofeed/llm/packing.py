@@ -36,6 +36,7 @@ END_TOKEN = 0
 FANIN = 16
 #: Words whose tokens a task remembers, about 100 MB at most.
 CACHED_WORDS = 400_000
+FINAL_MARKS = b".,!?;:#$%&*"
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = "leaf long, origin long, sequence_id long, shift long, fill long, open boolean"
@@ -44,8 +45,9 @@ _PLACED = "leaf long, origin long, sequence_id long, shift long, fill long, open
 class WordTokens(dict):
     """Token ids, as little-endian 32-bit bytes, by white-space separated word.
 
-    The tokenizer drops white space and never merges across it, so the tokens
-    of a text are those of its words.
+    For tokenizers that drop white space, fold letters to lower case and never
+    merge letters with marks. The tokens of a text are then those of its words,
+    and a word's are those of its letters in lower case and its final marks.
     """
 
     def __init__(self, path: str):
@@ -54,12 +56,20 @@ class WordTokens(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[word] = tokens = np.array(ids, "<u4").tobytes()
+        # "<" can begin a special token, which is written with marks and in lower case.
+        bare = word if b"<" in word else word.rstrip(FINAL_MARKS)
+        if bare and bare.lower() != word and b"<" not in word:
+            tokens = self[bare.lower()] + (self[word[len(bare):]] if len(bare) < len(word) else b"")
+        else:
+            ids = ([t.id for t in self.model.tokenize(word.decode())] if word.isalpha()
+                   else self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
+            tokens = np.array(ids, "<u4").tobytes()
+        self[word] = tokens
         return tokens
 
     def text(self, text: bytes) -> bytes:
