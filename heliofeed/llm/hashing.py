@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 #: The characters that separate words: space and the controls tab to carriage return.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 

@@ -45,7 +45,7 @@ PREFIX = 37
 CHOICES = WINDOW - PREFIX + 1
 
 #: Text and single windows that a task samples before it sends them on.
-SENT_BYTES = 4 * BLOCK
+SENT_BYTES = 1 << 22
 SENT_WINDOWS = 1 << 18
 
 _RUNS = "doc_id long, start long, windows long, prefix long, open boolean"
