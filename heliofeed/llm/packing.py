@@ -61,9 +61,9 @@ class WordTokens(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        # "<" can begin a special token, which is written with marks and in lower case.
-        bare = word if b"<" in word else word.rstrip(FINAL_MARKS)
-        if bare and bare.lower() != word and b"<" not in word:
+        bare = word.rstrip(FINAL_MARKS)
+        # Marks are a run of their own only after a letter or digit; "<" can begin a special token.
+        if b"<" not in word and bare.lower() != word and bare.decode("utf-8", "replace")[-1:].isalnum():
             tokens = self[bare.lower()] + (self[word[len(bare):]] if len(bare) < len(word) else b"")
         else:
             ids = ([t.id for t in self.model.tokenize(word.decode())] if word.isalpha()
