@@ -24,7 +24,12 @@ from heliofeed.llm.similar_sets import near_duplicates
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+#: Rows that a Python task gets at once; texts can be long.
+BATCH_ROWS = 1_000
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
