@@ -44,9 +44,8 @@ PREFIX = 37
 #: Prefixes that start in one window; a power of two, for the sliding minimum.
 CHOICES = WINDOW - PREFIX + 1
 
-#: Text and single windows that a task samples before it sends them on.
-SENT_BYTES = 1 << 22
-SENT_WINDOWS = 1 << 18
+#: Runs that a task samples before it sends them on.
+SENT_RUNS = 1 << 17
 
 _RUNS = "doc_id long, start long, windows long, prefix long, open boolean"
 _FIELDS = {"prefix": np.uint64, "rank": np.uint64, "doc": np.int64, "start": np.int64, "windows": np.int64}
@@ -99,6 +98,19 @@ def _send(runs: dict[str, np.ndarray], slots: int) -> pa.RecordBatch:
     return packets.pack(slot, runs)
 
 
+def _in_lots(found: Iterator[dict[str, np.ndarray]], slots: int) -> Iterator[pa.RecordBatch]:
+    """Pack runs in lots of about ``SENT_RUNS``."""
+    held, count = [], 0
+    for runs in found:
+        held.append(runs)
+        count += len(runs["doc"])
+        if count >= SENT_RUNS:
+            yield _send({n: np.concatenate([f[n] for f in held]) for n in _FIELDS}, slots)
+            held, count = [], 0
+    if count:
+        yield _send({n: np.concatenate([f[n] for f in held]) for n in _FIELDS}, slots)
+
+
 def _settle(table: pa.Table) -> pa.Table:
     """Of each rank's runs, all but the first are repeats; first runs stay open while others share their prefix."""
     runs = {name: packets.unpack(table, name, kind) for name, kind in _FIELDS.items()}
@@ -141,28 +153,29 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     packed = packets.schema(*_FIELDS)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for first, _, data, offsets in text_blocks(batch.column(1), SENT_BYTES):
-                runs = sampled_runs(data, offsets)
-                runs["doc"] = ids[first + runs["doc"]]
-                yield _send(runs, slots)
+        def found():
+            for batch in batches:
+                ids = batch.column(0).to_numpy()
+                for first, _, data, offsets in text_blocks(batch.column(1)):
+                    runs = sampled_runs(data, offsets)
+                    runs["doc"] = ids[first + runs["doc"]]
+                    yield runs
+
+        return _in_lots(found(), slots)
 
     runs = saved(docs.select("doc_id", "text").mapInArrow(sample, packed)
                  .groupBy("slot").applyInArrow(_settle, _RUNS), "repeated_runs")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            ids, found, count = batch.column(0).to_numpy(), [], 0
-            for row in range(len(batch)):
-                own = _lists(batch.column(2), row)
-                if own:
-                    found.append(_single_windows(data[offsets[row]:offsets[row + 1]], own, ids[row]))
-                    count += len(found[-1]["doc"])
-                if found and (count >= SENT_WINDOWS or row == len(batch) - 1):
-                    yield _send({n: np.concatenate([f[n] for f in found]) for n in _FIELDS}, slots)
-                    found, count = [], 0
+        def found():
+            for batch in batches:
+                data, offsets = text_bytes(batch.column(1))
+                for row, doc in enumerate(batch.column(0).to_pylist()):
+                    own = _lists(batch.column(2), row)
+                    if own:
+                        yield _single_windows(data[offsets[row]:offsets[row + 1]], own, doc)
+
+        return _in_lots(found(), slots)
 
     still_open = runs.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "prefix")).alias("runs"))
     # A left join, like the one that cuts the texts, so that Spark shuffles the texts once for both.
