@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from heliofeed.plans import analytics, exports, live, marts, monitoring, raw, staging
@@ -55,9 +56,14 @@ def main(argv: list[str] | None = None) -> int:
     for item in args.param:
         name, value = item.split("=", 1)
         default = defaults.get(name)
-        # Numbers take the type of the parameter's default; everything else stays text.
-        params[name] = type(default)(value) if isinstance(default, (int, float)) else value
-    spark = build_session(args.master)
+        # Numbers take the type of the parameter's default, lists are cut at commas; everything else stays text.
+        if isinstance(default, (list, tuple)):
+            params[name] = value.split(",")
+        else:
+            params[name] = type(default)(value) if isinstance(default, (int, float)) else value
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("heliofeed").setLevel(logging.INFO)
+    spark = build_session(args.master, shuffle_partitions=8 if args.master.startswith("local") else None)
     result = job(spark, args.landing, **params)
     if args.write:
         result.write.mode("errorifexists").parquet(args.write)

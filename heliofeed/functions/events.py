@@ -12,6 +12,9 @@ EVENT_TYPES = ("FLR", "CME", "GST")
 KP_HIGH = 7.0
 KP_MODERATE = 5.0
 
+# A number as text; the cast alone would also take type suffixes and words such as NaN.
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -23,9 +26,9 @@ def flare_letter(class_type: Column | str) -> Column:
 
 
 def flare_magnitude(class_type: Column | str) -> Column:
-    """The rest of the class read as a number: ``M2.3`` gives 2.3, ``M`` gives NULL."""
+    """The rest of the class read as a decimal number: ``M2.3`` gives 2.3; ``M``, ``M2.3f`` and ``MNaN`` give NULL."""
     rest = F.substr(_col(class_type), F.lit(2))
-    return F.when(rest != "", rest.try_cast("double"))
+    return F.when(rest.rlike(DECIMAL), rest.try_cast("double"))
 
 
 def describe_flare(class_type: Column | str) -> Column:

@@ -16,6 +16,19 @@ def instruments_text(c: Column | str = "instruments") -> Column:
     return F.coalesce(c, F.lit("null"))
 
 
+def whole_json(text: Column) -> Column:
+    """The text as a VARIANT if all of it is one JSON value, else NULL.
+
+    Spark's parser stops after the first value. So the text is parsed as the
+    first element of an array that ends with a mark: with anything after the
+    value, the mark is missing or in another place.
+    """
+    mark = "end of text"
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')))
+    ends = (F.try_variant_get(array, "$[1]", "string") == mark) & F.try_variant_get(array, "$[2]", "variant").isNull()
+    return F.when(ends, F.try_variant_get(array, "$[0]", "variant"))
+
+
 def linked_activity_ids(c: Column | str = "linkedEvents") -> Column:
     """Array of the non-empty string ``activityID`` values of a JSON array of objects.
 
@@ -23,7 +36,7 @@ def linked_activity_ids(c: Column | str = "linkedEvents") -> Column:
     string ``activityID``, contribute nothing.
     """
     c = F.col(c) if isinstance(c, str) else c
-    parsed = F.try_parse_json(c)
+    parsed = whole_json(c)
     is_array = F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY"), F.lit(False))
     elements = F.try_variant_get(parsed, "$", "array<variant>")
     ids = F.transform(

@@ -88,7 +88,8 @@ def write_archive(ranked: DataFrame, path: str) -> dict:
     metrics = [F.count(F.lit(1)).alias("archive_total")]
     if "_src" in ranked.columns:
         metrics.append(F.count_if(F.col("_src") == 1).alias("fresh_rows"))
-    (ranked.observe(counts, *metrics).orderBy("rank").select(*schemas.ARCHIVE_FIELDS)
+    # Observed after the sort: a range sort reads its own input twice, once to choose the ranges.
+    (ranked.orderBy("rank").observe(counts, *metrics).select(*schemas.ARCHIVE_FIELDS)
      .write.mode("overwrite").option("ignoreNullFields", "false").json(path))
     return counts.get
 
@@ -219,9 +220,13 @@ def calendar_counts(spark: SparkSession, base: str, month: str | None = None,
 def day_detail(spark: SparkSession, base: str, day: str | None = None, types=EVENT_TYPES) -> DataFrame:
     """The published events of one day and chosen types, newest first, with ``rank``.
 
-    ``day`` defaults to the latest event day in the archive.
+    ``day`` defaults to the latest event day in the archive. The merged archive
+    is built once and checkpointed, as the default needs it before the filter.
     """
+    ensure_checkpoint_dir(spark)
     archive = published_archive(spark, base).withColumn("_day", _event_day())
+    if day is None:
+        archive = archive.checkpoint()
     wanted = F.lit(day).cast("date") if day is not None else archive.agg(F.max("_day")).scalar()
     chosen = archive.where((F.col("_day") == wanted) & F.col("event_type").isin(list(types))).drop("_day")
     return global_rank(chosen, archive_order())

@@ -129,5 +129,5 @@ def kp_daily_max(spark: SparkSession, base: str) -> DataFrame:
         F.col("value").isNotNull()).select(
         F.to_date("observed_time").alias("day"), F.lit(None).cast("double").alias("storm_kp"),
         F.col("value").alias("live_kp"))
-    return storm.unionByName(live).groupBy("day").agg(
+    return storm.unionByName(live).where(F.col("day").isNotNull()).groupBy("day").agg(
         F.max("storm_kp").alias("storm_kp_max"), F.max("live_kp").alias("live_kp_max"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from heliofeed.functions import (
 from heliofeed.operators.ranking import global_rank
 from heliofeed.plans import raw as R
 from heliofeed.plans import staging as S
-from heliofeed.session import run_dir
+from heliofeed.session import ensure_checkpoint_dir, run_dir
 from heliofeed.sinks import TableStore
 from heliofeed.sources import landing
 
@@ -166,9 +167,11 @@ def transform_models(spark: SparkSession, base: str, warehouse: str | None = Non
     """Load all landed pulls, expose the seven staging views, rebuild both marts.
 
     Returns the row count of every built relation. Each staging count is
-    taken together with a check of every time text its relation parses, so
-    a time that does not parse fails the build.
+    taken together with a check of every time text its relation parses. The
+    counts come before the marts, so a time that does not parse fails the
+    build and leaves the earlier marts in place.
     """
+    ensure_checkpoint_dir(spark)
     store = TableStore(spark, warehouse or run_dir(spark, "transform_models"))
     new_store = warehouse is None
     flr = landing.read_flare_pulls(spark, base)
@@ -181,10 +184,6 @@ def transform_models(spark: SparkSession, base: str, warehouse: str | None = Non
         "aurora_forecast": aurora_outlook_from(views["stg_kp"], stamp),
         "space_weather_timeline": event_timeline_from(views["stg_flares"], views["stg_cmes"], views["stg_storms"]),
     }
-    # The two marts are independent; their jobs run side by side.
-    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
-        futures = {name: pool.submit(store.overwrite, name, df) for name, df in builds.items()}
-        marts = {name: future.result() for name, future in futures.items()}
     raw_tables = {k: R.public(v) for k, v in written.items()}
     counts = []
     for view, (table, _) in S.STAGING_VIEWS.items():
@@ -194,9 +193,11 @@ def transform_models(spark: SparkSession, base: str, warehouse: str | None = Non
             .otherwise(F.count(F.lit(1)))
         counts.append(raw_tables[table].agg(checked.cast("bigint").alias("row_count"))
                       .select(F.lit(view).alias("relation"), "row_count"))
-    for name, df in marts.items():
-        counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    staged = reduce(DataFrame.unionByName, counts).checkpoint()
+    # The two marts are independent; their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = {name: pool.submit(store.overwrite, name, df) for name, df in builds.items()}
+        marts = {name: future.result() for name, future in futures.items()}
+    built = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count")
+             for name, df in marts.items()]
+    return reduce(DataFrame.unionByName, built, staged)

@@ -173,21 +173,15 @@ def withdrawn_events(spark: SparkSession, base: str) -> DataFrame:
         .select("event_id", "event_type", "latest_pull_id", "last_pull_id")
 
 
-def approx_daily_distinct_events(spark: SparkSession, base: str, small: int = 128) -> DataFrame:
+def approx_daily_distinct_events(spark: SparkSession, base: str) -> DataFrame:
     """Per feed and UTC pull date, the number of distinct event keys delivered.
 
-    A HyperLogLog sketch (1% relative error) estimates every group in one
-    pass; groups whose estimate is below ``small`` are recounted exactly,
-    reading only the rows of those groups, so small counts are exact.
+    The counts are exact: repeats of a key are removed before and after the
+    shuffle, and then the keys are counted, so no group is gathered.
     """
     keys = None
     for tag, (key, _, reader, _) in FEEDS.items():
         rows = reader(spark, base).select(F.lit(tag).alias("feed"), F.to_date("pulled_at").alias("day"),
                                           F.col(key).alias("event_key"))
         keys = rows if keys is None else keys.unionByName(rows)
-    est = keys.groupBy("feed", "day").agg(F.approx_count_distinct("event_key", 0.01).alias("est"))
-    small_groups = est.where(F.col("est") < small).select("feed", "day")
-    exact = keys.join(small_groups, ["feed", "day"], "left_semi").groupBy("feed", "day").agg(
-        F.count_distinct("event_key").alias("exact"))
-    return est.join(exact, ["feed", "day"], "left").select(
-        "feed", "day", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_events"))
+    return keys.distinct().groupBy("feed", "day").agg(F.count("event_key").cast("double").alias("approx_events"))

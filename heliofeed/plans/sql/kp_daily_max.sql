@@ -6,4 +6,4 @@ l AS (SELECT CAST(observed_time AS DATE) AS day, value FROM live_readings WHERE
       QUALIFY row_number() OVER (PARTITION BY observed_time, source ORDER BY received_at DESC, reading_id DESC) = 1),
 u AS (SELECT day, kp AS s, NULL::DOUBLE AS v FROM m WHERE kp IS NOT NULL
       UNION ALL SELECT day, NULL, value FROM l WHERE value IS NOT NULL)
-SELECT day, max(s) AS storm_kp_max, max(v) AS live_kp_max FROM u GROUP BY day
+SELECT day, max(s) AS storm_kp_max, max(v) AS live_kp_max FROM u WHERE day IS NOT NULL GROUP BY day

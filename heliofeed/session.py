@@ -20,19 +20,23 @@ log = logging.getLogger(__name__)
 
 
 def build_session(master: str = "local[*]", app_name: str = "heliofeed",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session for local runs and tests: UTC, AQE on, web UI off."""
+                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
+    """A session for local runs and tests: UTC, AQE on, web UI off.
+
+    ``shuffle_partitions=None`` leaves the cluster's own setting.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -41,8 +45,13 @@ def build_session(master: str = "local[*]", app_name: str = "heliofeed",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Feed times are UTC wall-clock text; parse and format them in UTC."""
+    """Settings that all feed jobs rely on.
+
+    Feed times are UTC wall-clock text, parsed and formatted in UTC. Of a
+    repeated name in a JSON object the last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _context(spark: SparkSession):

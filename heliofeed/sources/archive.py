@@ -3,8 +3,8 @@
 The archive is text with one JSON object per line. A line counts only when
 its whole text parses as a JSON object; truncated text, the bare ``null``,
 arrays and other values are skipped and counted. Fields bind by exact,
-case-sensitive name; a missing field or JSON null gives NULL and unknown
-fields are ignored. Text values are kept exactly as written.
+case-sensitive name, the last of a repeated name; a missing field or JSON null
+gives NULL and unknown fields are ignored. Text values are kept exactly as written.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeed import schemas
+from heliofeed.functions.json_fields import whole_json
 from heliofeed.sources.landing import table_path
 from heliofeed.session import use_utc
 
@@ -32,7 +33,7 @@ def archive_rows(lines: DataFrame) -> DataFrame:
 
     Output: line_no, event_id, event_type, event_time, description, severity_score.
     """
-    parsed = lines.select("line_no", F.try_parse_json("line").alias("v"))
+    parsed = lines.select("line_no", whole_json(F.col("line")).alias("v"))
     return parsed.where(_is_object(F.col("v"))).select(
         "line_no",
         F.try_variant_get("v", "$.event_id", "string").alias("event_id"),
@@ -45,7 +46,7 @@ def archive_rows(lines: DataFrame) -> DataFrame:
 
 def skipped_line_count(lines: DataFrame) -> DataFrame:
     """One row with the number of lines that are not JSON objects."""
-    return lines.agg(F.count_if(~_is_object(F.try_parse_json("line"))).alias("skipped"))
+    return lines.agg(F.count_if(~_is_object(whole_json(F.col("line")))).alias("skipped"))
 
 
 @dataclass
@@ -105,7 +106,7 @@ def read_json_array_archive(spark: SparkSession, path: str) -> ArchiveRead:
     except AnalysisException:
         log.warning("archive: %s not found, starting from an empty archive", path)
         return ArchiveRead(_empty_lines(spark), archive_rows(_empty_lines(spark)))
-    parsed = text.select(F.try_parse_json("value").alias("v"))
+    parsed = text.select(whole_json(F.col("value")).alias("v"))
     is_array = F.coalesce(F.schema_of_variant("v").startswith("ARRAY"), F.lit(False))
     elements = parsed.where(is_array).select(
         F.posexplode(F.try_variant_get("v", "$", "array<variant>")).alias("line_no", "e"))

@@ -61,7 +61,9 @@ def _http_records(options: dict, feed: str, start: dt.date, end: dt.date) -> lis
     timeout = float(options.get("timeout_seconds", "30"))
     with urllib.request.urlopen(url, timeout=timeout) as response:
         payload = json.load(response)
-    return payload if isinstance(payload, list) else []
+    if not isinstance(payload, list):
+        raise ValueError(f"{feed} {start}..{end}: the answer is not a list of records")
+    return payload
 
 
 def _recorded_records(options: dict, feed: str, start: dt.date, end: dt.date) -> Iterator:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heliofeed import schemas
 from heliofeed.functions import aurora_level
-from heliofeed.operators.merge import latest_per_key
+from heliofeed.operators.merge import latest_per_key, upsert
 from heliofeed.session import run_dir
+from heliofeed.sinks import TableStore
 from heliofeed.sources import landing
+from heliofeed.streaming import stream_id
 
 
 def _outlook(readings: DataFrame) -> DataFrame:
@@ -82,54 +83,56 @@ def _summarise(reports: DataFrame) -> DataFrame:
 
 def start_live_kp_window_stream(spark: SparkSession, base: str, out: str, checkpoint: str,
                                 interval: str | None = "60 seconds", lateness_hours: float = 6,
-                                slack_hours: float = 3, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the window stream; each trigger writes the windows that closed into ``<out>/closed``.
+                                max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the window stream; each trigger writes the windows it changed into ``<out>/changed``.
 
     A reading counts only if it arrived no later than its window's end plus
     ``lateness_hours``; re-reports of one (observed_time, source) keep the
-    newest counted one. A watermark on that deadline lets Spark emit each
-    window once no counted reading can still arrive (readings arrive in
-    ``received_at`` order, observed before they are received; ``slack_hours``
-    widens the margin) and drop its state. With ``interval=None`` it
-    processes all available input once and stops.
+    newest counted one. The kept reports are a stored table, merged by key, so
+    the summaries do not depend on the order in which readings are read. With
+    ``interval=None`` it processes all available input once and stops.
     """
-    delay_minutes = int((WINDOW_HOURS + lateness_hours + slack_hours) * 60)
     readings = landing.stream_landed(spark, base, "live_readings", schemas.LIVE_READINGS, max_files_per_trigger)
-    counted = _counted_kp(readings, lateness_hours).withWatermark("deadline", f"{delay_minutes} minutes")
-    reports = counted.groupBy("deadline", "window_start", "window_end", "observed_time", "source").agg(
-        F.max_by("value", F.struct("received_at", "reading_id")).alias("value"))
-    closed = f"{out}/closed"
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        _summarise(batch).write.mode("overwrite").parquet(f"{closed}/batch={batch_id:012d}")
-
-    writer = reports.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint)
+    store = TableStore(spark, out)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        mark = (stream_id(spark, checkpoint), batch_id)
+        if store.has_batch(mark):
+            return
+        fresh = latest_per_key(_counted_kp(batch, lateness_hours).drop("deadline", "metric"), REPORT_KEY, REPORT_ORDER)
+        fresh = fresh.select(*_reports(spark).columns)
+        version = store.next_version(REPORTS)
+        kept = store.commit(REPORTS, upsert(store.latest(REPORTS, _reports(spark).schema), fresh, REPORT_KEY, REPORT_ORDER),
+                            version, record=False)
+        changed = kept.join(fresh.select("window_start").distinct(), "window_start", "left_semi")
+        _summarise(changed).write.mode("overwrite").parquet(f"{out}/changed/version={version:012d}")
+        store.record([(REPORTS, version)], mark)
+
+    writer = readings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
 
 
-WINDOWS = "window_start timestamp_ntz, window_end timestamp_ntz, n_readings bigint, kp_max double, kp_mean double"
+REPORTS = "kp_reports"
+REPORT_KEY = ["observed_time", "source"]
+REPORT_ORDER = ["received_at", "reading_id"]
+
+
+def _reports(spark: SparkSession) -> DataFrame:
+    """The empty table of kept reports."""
+    return spark.createDataFrame([], "observed_time timestamp_ntz, source string, received_at timestamp, reading_id bigint, "
+                                     "value double, window_start timestamp_ntz, window_end timestamp_ntz")
 
 
 def live_kp_window_stream(spark: SparkSession, base: str, out: str | None = None,
                           checkpoint: str | None = None, lateness_hours: float = 6,
-                          slack_hours: float = 3, max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Live Kp summarised per 3-hour UTC window, counting readings up to ``lateness_hours`` late.
 
-    Runs the window stream over all available files, then summarises the
-    windows still open at the end of the input from the same rows, so the
-    result is the final value of every window.
+    Runs the window stream over all available files and returns the summary of
+    every window from the stored reports.
     """
     root = out or run_dir(spark, "live_kp_window_stream")
     start_live_kp_window_stream(spark, base, root, checkpoint or f"{root}/_checkpoint", None,
-                                lateness_hours, slack_hours, max_files_per_trigger).awaitTermination()
-    try:
-        emitted = spark.read.schema(WINDOWS).parquet(f"{root}/closed").select(
-            "window_start", "window_end", "n_readings", "kp_max", "kp_mean")
-    except AnalysisException:
-        emitted = spark.createDataFrame([], WINDOWS)
-    remaining = _counted_kp(landing.read_live_readings(spark, base), lateness_hours) \
-        .join(emitted.select("window_start"), "window_start", "left_anti")
-    flushed = _summarise(latest_per_key(remaining, ["window_start", "window_end", "observed_time", "source"],
-                                        ["received_at", "reading_id"], ["value"]))
-    return emitted.unionByName(flushed)
+                                lateness_hours, max_files_per_trigger).awaitTermination()
+    return _summarise(TableStore(spark, root).latest(REPORTS, _reports(spark).schema))

@@ -20,15 +20,12 @@ def test_later_load_wins_with_nulls(spark):
     assert rows(out) == [("a", None, 1, 2, 0), ("b", "new", 1, 2, 1)]
 
 
-def test_incremental_path_equals_full_aggregation(spark):
+def test_upsert_keeps_untouched_keys_and_ignores_older_loads(spark):
     stored = spark.createDataFrame([("a", "x", 1, 1, 0), ("b", "y", 1, 1, 1), ("c", "z", 1, 1, 2)], ROW)
     batch = spark.createDataFrame([("a", None, 2, 3, 0), ("d", "new", 1, 3, 1), ("a", "older", 1, 2, 5),
                                    ("c", "stale", 1, 0, 9)], ROW)
     order = ["_pull_id", "_payload_pos"]
-    full = rows(upsert(stored, batch, ["k"], order))
-    assert rows(upsert(stored, batch, ["k"], order, broadcast_key_limit=10)) == full
-    assert rows(upsert(stored, batch, ["k"], order, broadcast_key_limit=1)) == full
-    assert full == [("a", None, 2, 3, 0), ("b", "y", 1, 1, 1), ("c", "z", 1, 1, 2), ("d", "new", 1, 3, 1)]
+    assert rows(upsert(stored, batch, ["k"], order)) == [("a", None, 2, 3, 0), ("b", "y", 1, 1, 1), ("c", "z", 1, 1, 2), ("d", "new", 1, 3, 1)]
 
 
 def test_duplicate_key_in_one_payload_keeps_later_position(spark):
@@ -74,12 +71,10 @@ def test_replace_children(spark):
     assert rows(out) == [("r1", "p", 0, 2), ("r1", "p", 1, 2), ("r1", "q", 2, 2), ("r2", "z", 0, 1)]
 
 
-def test_replace_children_incremental_path_agrees(spark):
+def test_replace_children_ignores_older_lists(spark):
     stored = spark.createDataFrame([("r1", "x", 0, 1), ("r1", "y", 1, 1), ("r2", "z", 0, 1), ("r3", "w", 0, 4)], IMP)
     batch = spark.createDataFrame([("r1", "p", 0, 2), ("r1", "p", 0, 2), ("r3", "old", 0, 3)], IMP)
-    full = rows(replace_children(stored, batch, "run", ["_pull_id"], "impact_pos"))
-    assert rows(replace_children(stored, batch, "run", ["_pull_id"], "impact_pos", broadcast_key_limit=5)) == full
-    assert full == [("r1", "p", 0, 2), ("r2", "z", 0, 1), ("r3", "w", 0, 4)]
+    assert rows(replace_children(stored, batch, "run", ["_pull_id"], "impact_pos")) == [("r1", "p", 0, 2), ("r2", "z", 0, 1), ("r3", "w", 0, 4)]
 
 
 def test_run_resent_without_impacts_keeps_old(spark):

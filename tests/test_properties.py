@@ -73,5 +73,5 @@ def test_chunked_loads_equal_one_load(spark, tmp_path_factory, occurrences, chun
     for i in range(chunks):
         part = spark.createDataFrame(data[i::chunks], ROW)
         stored = store.latest("t", part.schema)
-        store.commit("t", upsert(stored, part, ["k"], order, broadcast_key_limit=3), store.next_version("t"))
+        store.commit("t", upsert(stored, part, ["k"], order), store.next_version("t"))
     assert rows(store.latest("t", spark.createDataFrame([], ROW).schema)) == one

@@ -105,3 +105,23 @@ def test_shortened_kp_list_keeps_old_tail(spark, tmp_path):
     ])
     got = rows(raw.raw_kp_upsert(spark, base).select("kp_id", "kpIndex"))
     assert got == [("S-kp-0", 2.33), ("S-kp-1", 3.33), ("S-kp-2", 4.0)]
+
+
+def test_only_whole_json_objects_count_as_archive_lines(spark):
+    from heliofeed import schemas
+    from heliofeed.session import use_utc
+    from heliofeed.sources.archive import archive_rows
+
+    use_utc(spark)
+    # Deliberately damaged lines, made up for the test.
+    lines = ['{"event_id":"a"}', '{"event_id":"b"} trailing', '{"event_id":"c"}, 1', '{"event_id":"d","event_id":"e"}', "null", "[{}]"]
+    df = spark.createDataFrame(list(enumerate(lines)), schemas.ARCHIVE_LINES)
+    assert [(r.line_no, r.event_id) for r in archive_rows(df).orderBy("line_no").collect()] == [(0, "a"), (3, "e")]
+
+
+def test_flare_magnitude_takes_decimal_numbers_only(spark):
+    from heliofeed.functions import flare_magnitude
+
+    classes = ["M2.3", "X12", "M", "M2.3f", "M2.3D", "MNaN", "MInfinity", None]
+    df = spark.createDataFrame([(c,) for c in classes], "c string").select(flare_magnitude("c").alias("m"))
+    assert [r.m for r in df.collect()] == [2.3, 12.0, None, None, None, None, None, None]

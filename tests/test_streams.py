@@ -1,7 +1,9 @@
 """Streams equal their batch jobs, whatever the batching, restarts or replays."""
 
+import datetime as dt
 import os
 
+import builders
 from pyspark.sql import functions as F
 
 from heliofeed import schemas
@@ -99,3 +101,33 @@ def test_started_stream_picks_up_new_files(spark, data_dir, tmp_path):
     stored = TableStore(spark, work).latest("raw_flr", raw.flare_occurrences(
         spark.createDataFrame([], schemas.FLARE_PULLS)).schema)
     assert rows(raw.public(stored)) == rows(raw.load_flare_feed(spark, base))
+
+
+def test_new_checkpoint_and_batch_load_keep_stored_records(spark, tmp_path):
+    def note(df):
+        return sorted((r.flrID, r.note) for r in df.collect())
+
+    work = str(tmp_path / "w")
+    first = builders.land(spark, str(tmp_path / "a"), flares=[builders.flare(1, 0, "A", note="old"), builders.flare(1, 1, "B")])
+    second = builders.land(spark, str(tmp_path / "b"), flares=[builders.flare(2, 0, "A", note="new"), builders.flare(2, 1, "C")])
+    raw.load_flare_feed(spark, first, warehouse=work)
+    streamed = refresh.flare_feed_stream(spark, second, warehouse=work, checkpoint=str(tmp_path / "c1"))
+    assert note(streamed) == [("A", "new"), ("B", None), ("C", None)]
+    again = refresh.flare_feed_stream(spark, first, warehouse=work, checkpoint=str(tmp_path / "c2"))
+    assert note(again) == [("A", "new"), ("B", None), ("C", None)]
+
+
+def test_kp_windows_do_not_depend_on_file_order(spark, tmp_path):
+    def reading(number, hour, value, received):
+        return {"reading_id": number, "metric": "kp", "observed_time": dt.datetime(2026, 1, 1, hour), "value": value,
+                "source": "estimated", "received_at": dt.datetime(2026, 1, received, 0, 5, tzinfo=dt.timezone.utc)}
+
+    early, late = reading(1, 22, 8.0, 2), reading(2, 23, 1.0, 2)
+    far = {**reading(3, 1, 3.0, 9), "observed_time": dt.datetime(2026, 1, 9)}
+    landing = builders.land(spark, str(tmp_path / "l"), live=[late])
+    for row in (far, early):
+        rows_df = spark.createDataFrame([tuple(row[f.name] for f in schemas.LIVE_READINGS.fields)], schemas.LIVE_READINGS)
+        live_stream.live_kp_window_stream(spark, landing, out=str(tmp_path / "o"))
+        rows_df.write.mode("append").parquet(f"{landing}/live_readings.parquet")
+    got = live_stream.live_kp_window_stream(spark, landing, out=str(tmp_path / "o")).collect()
+    assert sorted((r.window_start.day, r.n_readings, r.kp_max) for r in got) == [(1, 2, 8.0), (9, 1, 3.0)]
