@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.llm import packets
-from heliofeed.llm.hashing import BLOCK, Substrings, text_blocks, text_bytes
+from heliofeed.llm.hashing import BLOCK, Substrings, mix, text_blocks, text_bytes
 from heliofeed.llm.storage import saved
 
 WINDOW = 100
@@ -93,7 +93,8 @@ def _by_rank(runs: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.nda
 def _send(runs: dict[str, np.ndarray], slots: int) -> pa.RecordBatch:
     """Pack runs by prefix. Repeats found within the batch are settled: they go, spread out, to slots below 0."""
     runs, first = _by_rank(runs)
-    slot = packets.slot_of(runs["prefix"], slots)
+    # Sampled prefixes have small hashes; mixed again, they fill all slots evenly.
+    slot = packets.slot_of(mix(runs["prefix"]), slots)
     slot[~first] = -1 - runs["doc"][~first] % slots
     return packets.pack(slot, runs)
 
