@@ -24,29 +24,27 @@ from heliofeed.session import use_utc
 log = logging.getLogger(__name__)
 
 
-def _is_object(parsed: Column) -> Column:
+def is_object(parsed: Column) -> Column:
     return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
+def event_fields(item: str) -> list[Column]:
+    """The archive's fields of a parsed JSON object."""
+    return [F.try_variant_get(item, f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in schemas.ARCHIVE.fields]
+
+
 def archive_rows(lines: DataFrame) -> DataFrame:
     """Parse ``(line_no, line)`` rows into typed archive rows; non-objects are dropped.
 
     Output: line_no, event_id, event_type, event_time, description, severity_score.
     """
     parsed = lines.select("line_no", whole_json(F.col("line")).alias("v"))
-    return parsed.where(_is_object(F.col("v"))).select(
-        "line_no",
-        F.try_variant_get("v", "$.event_id", "string").alias("event_id"),
-        F.try_variant_get("v", "$.event_type", "string").alias("event_type"),
-        F.try_variant_get("v", "$.event_time", "string").alias("event_time"),
-        F.try_variant_get("v", "$.description", "string").alias("description"),
-        F.try_variant_get("v", "$.severity_score", "double").alias("severity_score"),
-    )
+    return parsed.where(is_object(F.col("v"))).select("line_no", *event_fields("v"))
 
 
 def skipped_line_count(lines: DataFrame) -> DataFrame:
     """One row with the number of lines that are not JSON objects."""
-    return lines.agg(F.count_if(~_is_object(whole_json(F.col("line")))).alias("skipped"))
+    return lines.agg(F.count_if(~is_object(whole_json(F.col("line")))).alias("skipped"))
 
 
 @dataclass
