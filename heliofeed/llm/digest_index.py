@@ -12,8 +12,9 @@ batch added is never replaced.
 
 Defined results: a null text counts as empty, and empty texts equal each
 other; adding a batch again changes nothing and returns the same rows;
-repeated rows of one id all point to the same kept document; an empty batch
-gives an empty result; further columns are ignored.
+repeated rows of one id all point to the same kept document; a row without an
+id stays only if no equal text has one; an empty batch gives an empty result;
+further columns are ignored.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ class DigestIndex:
         text_sha256.
         """
         texts = saved(text_digests(docs), "text_digests")
-        best = F.max_by("doc_id", F.struct("n_chars", -F.col("doc_id")))
+        best = F.max_by("doc_id", F.struct(F.col("doc_id").isNotNull(), "n_chars", -F.col("doc_id")))
         groups = texts.groupBy("digest").agg(best.alias("keep_id"), F.max("n_chars").alias("n_chars"),
                                              F.count("*").alias("group_size"))
         groups = saved(groups, "text_groups")
@@ -66,5 +67,5 @@ class DigestIndex:
         new.repartition("digest").write.insertInto(self.table)
         stays = groups.select("digest", "group_size").join(self.entries().select("digest", "keep_id"), "digest")
         return texts.join(stays, "digest").select(
-            "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+            "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"))

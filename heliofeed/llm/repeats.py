@@ -21,8 +21,10 @@ reached the threshold. Three choices make it fit a cluster:
   window.
 
 Defined results: a null or empty text has nothing to remove; texts shorter
-than the window are kept whole; ties cannot occur, as document id and offset
-order all occurrences; further columns of the input are ignored.
+than the window are kept whole; repeated rows of a document do not count as
+earlier occurrences of each other and all get its result; a document without an
+id has no place in the order, so it is kept whole and makes nothing a repeat;
+further columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -85,9 +87,11 @@ def _by_rank(runs: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.nda
     """The runs ordered by prefix, rank and place, and which are the first of their rank."""
     order = np.lexsort((runs["start"], runs["doc"], runs["rank"], runs["prefix"]))
     runs = {name: values[order] for name, values in runs.items()}
-    first = np.ones(len(order), bool)
-    first[1:] = (runs["prefix"][1:] != runs["prefix"][:-1]) | (runs["rank"][1:] != runs["rank"][:-1])
-    return runs, first
+    new = np.ones(len(order), bool)
+    new[1:] = (runs["prefix"][1:] != runs["prefix"][:-1]) | (runs["rank"][1:] != runs["rank"][:-1])
+    heads = np.flatnonzero(new)
+    head = np.repeat(heads, np.diff(np.append(heads, len(order))))
+    return runs, (runs["doc"] == runs["doc"][head]) & (runs["start"] == runs["start"][head])
 
 
 def _send(runs: dict[str, np.ndarray], slots: int) -> pa.RecordBatch:
@@ -156,6 +160,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
             for batch in batches:
+                batch = batch.filter(batch.column(0).is_valid()) if batch.column(0).null_count else batch
                 ids = batch.column(0).to_numpy()
                 for first, _, data, offsets in text_blocks(batch.column(1)):
                     runs = sampled_runs(data, offsets)

@@ -20,8 +20,9 @@ tasks.
 
 Defined results: null, empty and blank texts have an empty set and no links; a
 text with fewer words than a shingle has one shingle, the whole text; repeated
-rows of one document id are linked like any copies; further columns are
-ignored.
+rows of one document id are linked like any copies; a document without an id
+links nothing and is in the group of documents with its very shingles, if there
+is one, else in none (null); further columns are ignored.
 """
 
 from __future__ import annotations
@@ -232,9 +233,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sets = saved(texts.mapInArrow(profile, "doc_id long, n_shingles long, digest_1 long, digest_2 long"), "shingle_sets")
     digest = ["n_shingles", "digest_1", "digest_2"]
-    first = saved(sets.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id")), "distinct_sets")
+    first = saved(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*digest).agg(F.min("doc_id").alias("first_id")), "distinct_sets")
 
-    members = _blocks(texts, words, percent).join(first.select(F.col("first_id").alias("vertex")), "vertex")
+    members = _blocks(texts.where("doc_id is not null"), words, percent).join(first.select(F.col("first_id").alias("vertex")), "vertex")
     members = saved(members, "block_members")
     tiles = members.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"), F.count("*").alias("n")).where("n > 1")
     members = members.join(tiles, "component").select(
