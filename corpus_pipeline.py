@@ -3,7 +3,8 @@
 Poor text goes, then copies, then near copies; the rest is mixed to the target
 weights of its sources and packed into training sequences. Each stage reads
 what the one before it wrote. A stage that removes documents decides by
-doc_id, so repeated rows of one document stay or go together; documents keep
+doc_id, so rows that share an id stay or go together, and rows without an id
+stay; of rows with the same id and text, exact dedup leaves one. Documents keep
 all their columns. An empty table passes through every stage.
 """
 
@@ -27,6 +28,15 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected, docs["doc_id"] == rejected["rejected_id"], "left_anti")
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each id and text; only rows whose id repeats are shuffled."""
+    repeated = docs.groupBy(F.col("doc_id").alias("repeated_id")).agg(F.count("*").alias("n")).where("n > 1")
+    repeated = saved(repeated.select("repeated_id"), "repeated_ids")
+    same = docs["doc_id"].eqNullSafe(repeated["repeated_id"])
+    return docs.join(repeated, same, "left_anti").union(
+        docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def reject_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules; text labelled as good is the trusted target."""
     trusted = read(spark, folder, "labels").where("quality = 1")
@@ -35,7 +45,7 @@ def reject_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each set of equal texts."""
-    return _without(docs, DigestIndex(spark).add(docs).where("not kept"))
+    return _once(_without(docs, DigestIndex(spark).add(docs).where("not kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,9 +55,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    taken = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
+    taken = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
     rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("document"))
-    return (rows.join(taken, rows["id"] == taken["taken_id"])
+    return (rows.join(taken, rows["id"].eqNullSafe(taken["taken_id"]))
             .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*"))
 
 
