@@ -14,9 +14,9 @@ levels divide the sources among the groups, so no task grows with the number
 of sources times leaves. Randomness comes from hashes of the document ids, so
 a rerun gives the same mix on any cluster.
 
-Defined results: a null or empty text has size 0 and is taken 0 times; a null
-source is a source of its own, ordered last; an empty table gives an empty
-mix; further columns are ignored. Document ids are unique: repeated rows of an
+Defined results: a null or empty text has size 0 and is taken 0 times, also
+where a source has no other texts; a null source is a source of its own,
+ordered last; an empty table gives an empty mix; further columns are ignored. Document ids are unique: repeated rows of an
 id are decided one by one.
 """
 
@@ -139,7 +139,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, most: float =
         given = weights.select(F.col("source").alias("given"), "weight")
         sources = sources.join(given, F.col("source").eqNullSafe(F.col("given"))).drop("given")
     targets = saved(fill_targets(sources, most), "source_targets")
-    named = targets.select(F.col("source").alias("named"), (F.col("target") / F.col("source_size")).alias("factor"))
+    times = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    named = targets.select(F.col("source").alias("named"), times.alias("factor"))
 
     leaves = max(1, -(-sizes.count() // LEAF_DOCUMENTS))
     factor = F.when(F.col("size") > 0, F.col("factor")).otherwise(0.0)
