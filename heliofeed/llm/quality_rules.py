@@ -7,8 +7,8 @@ bytes, and for each word whether it repeats the word before it. The log ratio
 is divided by the number of n-grams, so long and short documents meet the same
 threshold, and the decision is the same on every run.
 
-The corpus counts cover all documents. The trusted counts come from at most
-``MOST_TRUSTED`` documents, chosen by the hashes of their ids.
+The corpus counts cover all documents, the trusted counts all trusted ones.
+Both are made in one pass.
 
 Defined results: a null, empty or blank text has no words and fails; without
 trusted documents every document that passes the counts is kept; repeated rows
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.llm.hashing import BLOCK, SPACES, Words, mix, sequence_hash, text_blocks
-from heliofeed.llm.sampling import hash_sample
 
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -36,8 +35,6 @@ GRAM_BYTES = 4
 BUCKETS = 1 << 16
 NEW_WORD, SAME_WORD, NO_GRAM = BUCKETS, BUCKETS + 1, BUCKETS + 2
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
-#: Trusted documents that are counted, at most.
-MOST_TRUSTED = 20_000
 #: Documents whose mean log ratio is lower are rejected.
 LEAST_RATIO = -0.15
 
@@ -115,8 +112,9 @@ def repeats(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def ngram_counts(docs: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """N-gram counts of the trusted documents and of all documents, as two arrays of fixed size."""
-    chosen = hash_sample(trusted, MOST_TRUSTED).withColumnRenamed("doc_id", "trusted_id")
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left")
+    # The texts are shuffled, but neither sorted nor spilled: each task holds a hash table of its trusted ids only.
+    trusted = trusted.select(F.col("doc_id").alias("trusted_id")).distinct().hint("shuffle_hash")
+    marked = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, NO_GRAM + 1), np.int64)
