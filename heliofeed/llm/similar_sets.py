@@ -246,8 +246,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
             sets = [s for _, _, data, offsets in text_blocks(batch.column(1)) for s in shingle_sets(data, offsets, words)]
             rows = []
             for doc, block, tiles, tile, own in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 4)), sets):
+                block = mix(np.array([block], np.int64))
                 for other in range(tiles):
-                    pair = mix(np.array([block * 1_000_003 + min(tile, other) * 65_537 + max(tile, other)], np.int64))
+                    pair = mix(mix(block + np.uint64(min(tile, other))) + np.uint64(max(tile, other)))
                     rows.append((int(packets.slot_of(pair, slots)[0]), int(pair.view(np.int64)[0]), doc, own.tobytes()))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
