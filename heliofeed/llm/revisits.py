@@ -16,7 +16,8 @@ one instant the greatest record_id counts; a revisit without an earlier
 response, without a common validator or with a differing one stays without a
 body, and ``resolution`` says why; null URLs and null times never match; null
 headers count as none; header names are compared in lower case, the first of
-equal names counts.
+equal names counts; each repeated row of a revisit gives one row, and repeated
+rows of a response count once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heliofeed.llm.storage import saved
+
 BUCKET_SECONDS = 86_400
 VALIDATORS = ("etag", "last-modified", "digest")
 #: Headers that describe the stored body; a not-modified answer does not change them.
@@ -46,6 +49,15 @@ def _headers(headers: Column) -> Column:
     return F.map_from_entries(F.filter(entries, lambda e, i: F.array_position(names, e["key"]) == i + 1))
 
 
+def _once(stored: DataFrame) -> DataFrame:
+    """``stored`` with one row for each response_id; only rows whose id repeats are shuffled."""
+    repeated = stored.groupBy(F.col("response_id").alias("repeated_id")).agg(F.count("*").alias("n")).where("n > 1")
+    repeated = saved(repeated.select("repeated_id"), "repeated_responses")
+    same = stored["response_id"] == repeated["repeated_id"]
+    return stored.join(repeated, same, "left_anti").union(
+        stored.join(repeated, same, "left_semi").dropDuplicates(["response_id"]))
+
+
 def resolve_revisits(captures: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Every revisit of ``captures`` with the response it confirms.
 
@@ -64,11 +76,12 @@ def resolve_revisits(captures: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     before = Window.partitionBy("page", "bucket").orderBy(F.col("captured_at"), F.col("is_revisit").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     found = (events.withColumn("own", F.max("response").over(before)).where("is_revisit").join(carried, ["page", "bucket"])
-             .select("record_id", F.coalesce("own.record_id", "carried.record_id").alias("response_id")))
+             .groupBy("record_id").agg(F.max(F.coalesce("own", "carried")).alias("latest"))
+             .select("record_id", F.col("latest.record_id").alias("response_id")))
 
     stored = rows.where("not is_revisit").select(
         F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), F.col("body").alias("stored_body"))
-    joined = (rows.where("is_revisit").drop("body").join(found, "record_id", "left").join(stored, "response_id", "left"))
+    joined = (rows.where("is_revisit").drop("body").join(found, "record_id", "left").join(_once(stored), "response_id", "left"))
     pairs = [(F.col("headers")[v], F.col("stored")[v]) for v in VALIDATORS]
     common = F.greatest(*(F.coalesce(a.isNotNull() & b.isNotNull(), F.lit(False)) for a, b in pairs))
     differs = F.greatest(*(F.coalesce(a != b, F.lit(False)) for a, b in pairs))
