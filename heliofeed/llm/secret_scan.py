@@ -3,7 +3,8 @@
 All rules are compiled into one automaton that reads each text once, byte by
 byte. No rule matches across a line end, so a text with a match is then read
 again line by line, and each rule's own expression gives the exact spans in
-the lines that match.
+the lines that match. A secret of several lines, such as a private key, starts
+with a match and goes on to its closing line.
 
 Defined results: a null or empty text has no spans; spans of different kinds
 may overlap; repeated rows are scanned one by one; further columns are
@@ -25,12 +26,16 @@ from heliofeed.llm.automaton import Scanner, compile_patterns
 
 
 class Rule(NamedTuple):
-    """A kind of secret. Matches whose ``group`` is shorter than ``least`` characters are dropped."""
+    """A kind of secret. Matches whose ``group`` is shorter than ``least`` characters are dropped.
+
+    Where ``rest`` matches right after a match, over any number of lines, it belongs to the secret.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 0
+    rest: str | None = None
 
 
 #: Matches are leftmost and do not overlap within a kind.
@@ -41,7 +46,8 @@ BASE_RULES = (
 )
 #: Token formats that are distinct enough to need no context.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----",
+         rest=r"(?s:(?:(?!-----BEGIN ).)*?-----END [A-Z ]*PRIVATE KEY-----)"),
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
@@ -54,13 +60,20 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + FORMAT_
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matches = Scanner(table)
         exact = [(r, re.compile(r.pattern, re.ASCII)) for r in rules]
+        rests = {r: re.compile(r.rest, re.ASCII) for r in rules if r.rest}
+
+        def end(rule: Rule, text: str, at: int) -> int:
+            rest = rests[rule].match(text, at) if rule in rests else None
+            return rest.end() if rest else at
+
         for batch in batches:
             found = []
             for text in pc.fill_null(batch.column(1), "").cast(pa.binary()):
                 data, at, spans = text.as_py(), 0, []
-                for line in data.decode().split("\n") if matches(data) else ():
-                    if matches(line.encode()):
-                        spans += [(at + m.start(), place, at + m.end(), rule.kind)
+                whole = data.decode() if matches(data) else ""
+                for line in whole.split("\n"):
+                    if line and matches(line.encode()):
+                        spans += [(at + m.start(), place, end(rule, whole, at + m.end()), rule.kind)
                                   for place, (rule, pattern) in enumerate(exact) for m in pattern.finditer(line)
                                   if len(m[rule.group]) >= rule.least]
                     at += len(line) + 1
