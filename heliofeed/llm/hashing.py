@@ -85,10 +85,14 @@ def text_blocks(texts: pa.Array, size: int = BLOCK) -> Iterator[tuple[int, int,
 
 
 class Words:
-    """The words of a run of texts: byte ranges, and the word range of each text."""
+    """The words of a run of texts: byte ranges, and the word range of each text.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        inside = ~_IS_SPACE[data]
+    ``separator`` tells for each byte value whether it separates words; white
+    space does by default.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _IS_SPACE):
+        inside = ~separator[data]
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]

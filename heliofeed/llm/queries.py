@@ -11,18 +11,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliofeed.llm.curve_packing import pack_along_curve
 from heliofeed.llm.digest_index import DigestIndex
 from heliofeed.llm.licences import find_licences
 from heliofeed.llm.mixing import mix_sources
 from heliofeed.llm.packing import pack_documents
+from heliofeed.llm.phrases import find_phrases
 from heliofeed.llm.quality_model import score_quality, train_quality_model
 from heliofeed.llm.quality_rules import judge_quality
 from heliofeed.llm.repeats import remove_repeats
 from heliofeed.llm.secret_scan import BASE_RULES, find_secrets
 from heliofeed.llm.similar_sets import near_duplicates
+from heliofeed.llm.token_alignment import align_tokens
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 #: Rows that a Python task gets at once; texts can be long.
 BATCH_ROWS = 1_000
@@ -33,9 +37,9 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(file: str = TOKENIZER_FILE) -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +104,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = train_quality_model(docs.where(~held_out), labels.where("quality = 1"), 0.5 if prior is None else prior)
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def neighbour_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as tokens in full sequences of 4096, next to documents with similar words."""
+    return pack_along_curve(read(spark, folder, "documents"), tokenizer_path())
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer correspond in each document."""
+    return align_tokens(read(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER_FILE), tokenizer_path(PIECE_MODEL_FILE))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return find_phrases(read(spark, folder, "documents"))
