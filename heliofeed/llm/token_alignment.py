@@ -35,7 +35,7 @@ import pickle
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -56,13 +56,19 @@ PAIRS_AT_ONCE = 8_000_000
 #: Links that are worked out at once.
 LINKS_AT_ONCE = 1 << 22
 
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+_AFTER_SPACE = re.compile(r"^ |\s ")
+_SPACE = re.compile(r"(?<=\S) ")
 _COUNTS = "part int, node long, pairs binary, counts binary"
 _INDEX = "part int, n_pairs long, function binary, pairs binary, counts binary, best binary"
 _DOCUMENT = [("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
              ("groups_sha256", pa.string()), ("n_best", pa.int64()), ("count_sum", pa.int64())]
 
 
+def _pieces(text: str) -> list[str]:
+    """``text`` without the spaces before which it is cut."""
+    return _SPACE.split(text) if _AFTER_SPACE.search(text) else text.split(" ")
+
+
 class ByteTokens:
     """A byte-level BPE tokenizer from its JSON file, special tokens left out."""
 
@@ -81,8 +87,9 @@ class ByteTokens:
         self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
 
-    def __call__(self, pieces: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(piece) for piece in pieces]
+    def __call__(self, pieces: list[str]) -> np.ndarray:
+        """The ids of all pieces, each after a space."""
+        return np.array(self.encoding.encode_ordinary("".join([" " + piece for piece in pieces])), np.int64)
 
 
 class PieceTokens:
@@ -98,10 +105,24 @@ class PieceTokens:
         self.lengths = np.array([len(token) for token in self.bytes])
         self.space = self.model.piece_to_id(SPACE_MARK)
 
-    def __call__(self, pieces: list[str]) -> list[list[int]]:
-        """The ids of each piece; the space that begins it is the one that the model adds."""
-        ids = self.model.encode([piece[1:] for piece in pieces], num_threads=1)
-        return [found or [self.space] for found in ids]
+    def __call__(self, pieces: list[str]) -> np.ndarray:
+        """The ids of all pieces, each after a space; the model adds the first one."""
+        ids = self.model.encode(pieces, num_threads=1)
+        return np.fromiter(itertools.chain.from_iterable(own or [self.space] for own in ids), np.int64)
+
+    def text(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
+@cache
+def _written(size: int) -> list[str]:
+    """Each id with each of the marks that can follow it."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(size)]
 
 
 class Alignment:
@@ -109,46 +130,68 @@ class Alignment:
 
     def __init__(self, texts: list[str | None], a: ByteTokens, b: PieceTokens):
         numbers: dict[str, int] = defaultdict(itertools.count().__next__)
-        pieces_of = [[numbers[piece] for piece in _BEFORE_SPACE.split(" " + text)] if text else [] for text in texts]
+        pieces_of = [list(map(numbers.__getitem__, _pieces(text))) if text else [] for text in texts]
         pieces = list(numbers)
-        ids_a, ids_b = a(pieces), b(pieces)
-        whole = np.array([b"".join(map(b.bytes.__getitem__, ids)) == piece.encode() for piece, ids in zip(pieces, ids_b)], bool)
+        # Pieces that end with white space would run into the next one's space: each goes on its own.
+        open_ended = [i for i, piece in enumerate(pieces) if not piece or piece[-1].isspace()]
+        odd = set(open_ended)
+        runs = [[i for i in range(len(pieces)) if i not in odd] if odd else range(len(pieces)), *([i] for i in open_ended)]
+        ids, number = ([], []), []
+        for run in runs:
+            own = [pieces[i] for i in run]
+            for part, whole in self._valid(own, a, b) if own else ():
+                ids[0].append(part[0])
+                ids[1].append(part[1])
+                number += [run[i] for i in whole]
+        self.n_pieces = len(pieces)
+        known = np.zeros(len(pieces), bool)
+        known[number] = True
+        pieces_of = [own if known[own].all() else [] for own in pieces_of]
         #: Pieces of the texts end to end, and the text of each.
-        pieces_of = [own if whole[own].all() else [] for own in pieces_of]
         self.texts = len(texts)
         self.pieces = np.fromiter(itertools.chain.from_iterable(pieces_of), np.int64)
         self.text = np.repeat(np.arange(len(texts)), [len(own) for own in pieces_of])
-        ids_a = [ids if ok else [] for ids, ok in zip(ids_a, whole)]
-        ids_b = [ids if ok else [] for ids, ok in zip(ids_b, whole)]
-        self.n_a, self.n_b = np.array([len(x) for x in ids_a], np.int64), np.array([len(x) for x in ids_b], np.int64)
-        self._group(np.fromiter(itertools.chain.from_iterable(ids_a), np.int64),
-                    np.fromiter(itertools.chain.from_iterable(ids_b), np.int64), a.lengths, b.lengths)
-
-    def _group(self, a: np.ndarray, b: np.ndarray, length_a: np.ndarray, length_b: np.ndarray) -> None:
-        """Cut the tokens of all pieces into groups, and link each group's tokens."""
+        ids_a, ids_b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in ids)
+        sizes = np.array([1 + len(pieces[i].encode()) for i in number], np.int64)
+        self._group(np.array(number, np.int64), np.cumsum(sizes), ids_a, ids_b, a.lengths, b.lengths)
+
+    @staticmethod
+    def _valid(pieces: list[str], a: ByteTokens, b: PieceTokens):
+        """The ids of pieces that the second tokenizer gives back byte for byte, and which these are."""
+        ids = b(pieces)
+        if b.text(ids) == (" " + " ".join(pieces)).encode():
+            yield (a(pieces), ids), range(len(pieces))
+            return
+        whole = [i for i, piece in enumerate(pieces) if b.text(b([piece])) == (" " + piece).encode()]
+        if whole:
+            kept = [pieces[i] for i in whole]
+            yield (a(kept), b(kept)), whole
+
+    def _group(self, number: np.ndarray, stops: np.ndarray, a: np.ndarray, b: np.ndarray, length_a: np.ndarray, length_b: np.ndarray) -> None:
+        """Cut the tokens of all pieces into groups, and link each group's tokens.
+
+        ``number`` and ``stops`` are the pieces in their order here, and the byte at which each ends.
+        """
         end_a, end_b = np.cumsum(length_a[a]), np.cumsum(length_b[b])
-        ends = np.intersect1d(end_a, end_b, assume_unique=True)
-        group_a, group_b = np.searchsorted(ends, end_a), np.searchsorted(ends, end_b)
-        piece = np.repeat(np.arange(len(self.n_a)), self.n_a)
-        in_a, in_b = np.bincount(group_a, minlength=len(ends)), np.bincount(group_b, minlength=len(ends))
-        first_a, first_b = np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b
-        owner = piece[first_a]
-        self.n_groups = np.bincount(owner, minlength=len(self.n_a))
-        self.n_links = np.zeros(len(self.n_a), np.int64)
-        np.add.at(self.n_links, owner, in_a * in_b)
-        texts_a, texts_b = a.astype(str).tolist(), b.astype(str).tolist()
-        groups = [",".join(texts_a[i:i + n]) + "|" + ",".join(texts_b[j:j + m])
-                  for i, n, j, m in zip(first_a.tolist(), in_a.tolist(), first_b.tolist(), in_b.tolist())]
-        cuts = [0, *np.cumsum(self.n_groups).tolist()]
-        self.groups = [";".join(groups[i:j]) for i, j in zip(cuts[:-1], cuts[1:])]
+        cut = np.zeros((2, 1 + (stops[-1] if len(stops) else 0)), bool)
+        cut[0, end_a], cut[1, end_b] = True, True
+        cut = cut[0] & cut[1]
+        before = np.cumsum(cut) - cut
+        self.group_a, self.group_b, self.a, self.b = before[end_a], before[end_b], a, b
+        owner = number[np.searchsorted(stops, np.flatnonzero(cut))]
+        self.in_a, self.in_b = np.bincount(self.group_a, minlength=len(owner)), np.bincount(self.group_b, minlength=len(owner))
+        self.first_a, self.first_b = np.cumsum(self.in_a) - self.in_a, np.cumsum(self.in_b) - self.in_b
+        self.owner, self.ids = owner, max(len(length_a), len(length_b))
+        self.n_a, self.n_b, self.n_groups, self.n_links = (
+            self._by_piece(owner, values) for values in (self.in_a, self.in_b, np.ones_like(owner), self.in_a * self.in_b))
 
         # The distinct pairs of each piece, with the number of links. One number holds piece and tokens.
-        count, codes, links = in_b[group_a], [a[:0]], [a[:0]]
+        piece, count, codes, links = owner[self.group_a], self.in_b[self.group_a], [a[:0]], [a[:0]]
         at, steps, size_a, size_b = 0, np.cumsum(count), len(length_a), len(length_b)
         while at < len(a):
             last = max(at + 1, int(np.searchsorted(steps, steps[at] - count[at] + LINKS_AT_ONCE, "right")))
             own = count[at:last]
-            other = np.repeat(first_b[group_a[at:last]] - (np.cumsum(own) - own), own) + np.arange(own.sum())
+            other = np.repeat(self.first_b[self.group_a[at:last]] - (np.cumsum(own) - own), own) + np.arange(own.sum())
             code, times = np.unique(np.repeat(piece[at:last] * size_a + a[at:last], own) * size_b + b[other], return_counts=True)
             codes.append(code)
             links.append(times)
@@ -157,23 +200,26 @@ class Alignment:
         token_a, token_b = code // size_b % size_a, code % size_b
         self.pair_piece, self.pair = code // size_b // size_a, (token_a << 32 | token_b).astype(np.uint64)
 
+    def _by_piece(self, piece: np.ndarray, values: np.ndarray) -> np.ndarray:
+        out = np.zeros(self.n_pieces, np.int64)
+        np.add.at(out, piece, values)
+        return out
+
     def pair_counts(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of the batch, and how many texts link each."""
         pairs, number = np.unique(self.pair, return_inverse=True)
         order = np.argsort(self.pair_piece, kind="stable")
-        number, many = number[order], np.bincount(self.pair_piece, minlength=len(self.n_a))
-        first, seen = np.cumsum(many) - many, np.unique(self.text * len(self.n_a) + self.pieces)
-        text, piece = np.divmod(seen, max(1, len(self.n_a)))
+        number, many = number[order], np.bincount(self.pair_piece, minlength=self.n_pieces)
+        first, seen = np.cumsum(many) - many, _distinct(self.text * self.n_pieces + self.pieces)
+        text, piece = np.divmod(seen, max(1, self.n_pieces))
         own = many[piece]
         at = np.repeat(first[piece] - (np.cumsum(own) - own), own) + np.arange(own.sum())
-        linked = np.unique(number[at] * self.texts + np.repeat(text, own))
+        linked = _distinct(number[at] * self.texts + np.repeat(text, own))
         return pairs, np.bincount(linked // max(1, self.texts), minlength=len(pairs))
 
     def per_piece(self, values: np.ndarray) -> np.ndarray:
         """Sums by piece of ``values`` of its links, given by pair."""
-        out = np.zeros(len(self.n_a), np.int64)
-        np.add.at(out, self.pair_piece, values * self.pair_links)
-        return out
+        return self._by_piece(self.pair_piece, values * self.pair_links)
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Sums by text of ``values`` given by piece."""
@@ -182,10 +228,22 @@ class Alignment:
         return out
 
     def digests(self) -> list[str]:
-        """SHA-256 of the groups of each text; empty without tokens."""
-        cuts = np.searchsorted(self.text, np.arange(self.texts + 1)).tolist()
-        pieces = self.pieces.tolist()
-        return [hashlib.sha256(";".join(map(self.groups.__getitem__, pieces[i:j])).encode()).hexdigest() if j > i else ""
+        """SHA-256 of the groups of each text, as ``a1,a2|b1;a3|b2``; empty without tokens."""
+        size = self.ids
+        written = np.zeros(len(self.a) + len(self.b), np.int64)
+        at_a, at_b = np.arange(len(self.a)), np.arange(len(self.b))
+        last_a = at_a + 1 == (self.first_a + self.in_a)[self.group_a]
+        last_b = at_b + 1 == (self.first_b + self.in_b)[self.group_b]
+        written[at_a + self.first_b[self.group_a]] = self.a + size * last_a
+        written[at_b + (self.first_a + self.in_a)[self.group_b]] = self.b + 2 * size * last_b
+        names = list(map(_written(size).__getitem__, written.tolist()))
+        groups, tokens = [""] * self.n_pieces, self.in_a + self.in_b
+        heads = np.flatnonzero(np.append(True, self.owner[1:] != self.owner[:-1])[:len(self.owner)])
+        starts = np.append((np.cumsum(tokens) - tokens)[heads], len(names)).tolist()
+        for piece, i, j in zip(self.owner[heads].tolist(), starts[:-1], starts[1:]):
+            groups[piece] = "".join(names[i:j])
+        cuts, pieces = np.searchsorted(self.text, np.arange(self.texts + 1)).tolist(), self.pieces.tolist()
+        return [hashlib.sha256("".join(map(groups.__getitem__, pieces[i:j]))[:-1].encode()).hexdigest() if j > i else ""
                 for i, j in zip(cuts[:-1], cuts[1:])]
 
 
