@@ -48,11 +48,11 @@ def points(texts: pa.Array) -> np.ndarray:
     out = [np.zeros((0, DIMENSIONS), np.int64)]
     for first, last, data, offsets in text_blocks(texts):
         words = Words(data, offsets)
-        text = np.repeat(np.arange(last - first), np.diff(words.of))
-        order = np.lexsort((hashes := words.hashes(lower=True), text))
-        text, hashes = text[order], hashes[order]
-        new = np.append(True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1]))[:len(text)]
-        text, hashes = text[new], mix(hashes[new])
+        # Text and word hash in one number: sorting it brings the repeats of a word together.
+        text = np.repeat(np.arange(last - first, dtype=np.uint64), np.diff(words.of))
+        both = np.sort(text << np.uint64(40) | words.hashes(lower=True) >> np.uint64(24))
+        both = both[np.append(True, both[1:] != both[:-1])[:len(both)]]
+        text, hashes = (both >> np.uint64(40)).astype(np.int64), mix(both & np.uint64((1 << 40) - 1))
         size = np.bincount(text, minlength=last - first)
         sums = [2 * np.bincount(text, hashes >> np.uint64(d) & np.uint64(1), last - first) - size for d in range(DIMENSIONS)]
         place = np.stack(sums, axis=1) / np.sqrt(np.maximum(size, 1))[:, None]
