@@ -1,16 +1,13 @@
-"""Keyed merges that give the same table whatever order loads arrive in.
+"""The latest record of each key, whatever order loads arrive in.
 
-Every stored row keeps the ordering columns of the occurrence it came from
-(pull id, payload position, list positions). A merge keeps, per key, the
-occurrence with the greatest ordering, so loading pulls one by one, all at
-once, replaying any of them or restarting half way all give one result.
-The later load wins outright: its NULLs overwrite and versionId is not
-compared.
+Every row keeps the ordering columns of the occurrence it came from (pull id,
+payload position, list positions). Per key the occurrence with the greatest
+ordering wins outright: its NULLs overwrite and versionId is not compared. So
+loading pulls one by one, all at once, replaying any of them or restarting half
+way all give one result.
 
-Both merges touch only the keys of the batch: stored rows of other keys pass
-through an anti join unchanged. Spark picks the join from the measured size of
-the batch's keys. The rest is an aggregation with a partial (map-side) step,
-so a hot key is combined before the shuffle.
+The merge is an aggregation with a partial (map-side) step, so a hot key is
+combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofeed.session import ensure_checkpoint_dir
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    values: Sequence[str] | None = None) -> DataFrame:
@@ -36,38 +31,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.groupBy(*keys).agg(winner.alias("_latest")).select(
         *keys, *[F.col(f"_latest.{c}").alias(c) for c in values]
     )
-
-
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Insert new keys and replace stored ones with later occurrences; keys are never deleted."""
-    keys, columns = list(keys), stored.columns
-    ensure_checkpoint_dir(batch.sparkSession)
-    latest = latest_per_key(batch.select(*columns), keys, order, columns).checkpoint()
-    touched = latest.select(*keys)
-    untouched = stored.join(touched, keys, "left_anti")
-    revised = latest_per_key(stored.join(touched, keys, "left_semi").unionByName(latest), keys, order, columns)
-    return untouched.unionByName(revised.select(*columns))
-
-
-def newest_lists(children: DataFrame, parent: str, order: Sequence[str], position: str) -> DataFrame:
-    """Of each parent's child lists, the rows of the greatest one; a list landed twice counts once."""
-    children = children.dropDuplicates([parent, *order, position])
-    newest = children.groupBy(parent).agg(F.max(F.struct(*order)).alias("_newest")).select(
-        parent, *[F.col(f"_newest.{c}").alias(c) for c in order]
-    )
-    return children.join(newest, [parent, *order], "left_semi").select(*children.columns)
-
-
-def replace_children(stored: DataFrame, batch: DataFrame, parent: str, order: Sequence[str],
-                     position: str) -> DataFrame:
-    """Keyless children, replaced per parent by its newest non-empty list.
-
-    Each child row carries the ordering columns of the list it came from. A
-    parent keeps only the rows of its greatest list; a parent absent from the
-    batch, or sent with an empty list (no rows), keeps its stored rows.
-    Repeated children within a list all stay (they differ in ``position``).
-    """
-    parents = batch.select(parent).distinct()
-    untouched = stored.join(parents, parent, "left_anti")
-    touched = stored.join(parents, parent, "left_semi").unionByName(batch)
-    return untouched.unionByName(newest_lists(touched, parent, order, position).select(*stored.columns))

@@ -22,9 +22,9 @@ from heliofeed.sources.responses import land_responses
 log = logging.getLogger(__name__)
 
 
-def _load(spark: SparkSession, base: str, store: TableStore, new: bool) -> dict[str, DataFrame]:
+def _load(spark: SparkSession, base: str, store: TableStore) -> dict[str, DataFrame]:
     flares, cmes, storms = (land_responses(spark, base, feed) for feed in ("FLR", "CME", "GST"))
-    return R.merge_into_store(store, R.feed_batches(flares, cmes, storms), new_store=new)
+    return R.merge_into_store(store, R.feed_batches(flares, cmes, storms))
 
 
 def load_feed_responses(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def load_feed_responses(spark: SparkSession, base: str, warehouse: str | None =
     order.
     """
     store = TableStore(spark, warehouse or run_dir(spark, "load_feed_responses"))
-    tables = _load(spark, base, store, warehouse is None)
+    tables = _load(spark, base, store)
     return reduce(DataFrame.unionByName, (
         table.groupBy(F.col("_pull_id").alias("response_id")).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "response_id", "row_count") for name, table in tables.items()))
@@ -50,7 +50,7 @@ def backfill_refresh(spark: SparkSession, base: str, warehouse: str | None = Non
     and the archive; published versions are only read.
     """
     store = TableStore(spark, warehouse or run_dir(spark, "backfill_refresh"))
-    tables = _load(spark, base, store, warehouse is None)
+    tables = _load(spark, base, store)
     staged = {view: build(R.public(tables[table])) for view, (table, build) in S.STAGING_VIEWS.items()}
     now = spark.read.parquet(table_path(base, "feed_responses")).agg(F.max("requested_at")).scalar()
     outlook = store.overwrite("aurora_forecast", aurora_outlook_from(staged["stg_kp"], now))

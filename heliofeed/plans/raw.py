@@ -3,12 +3,12 @@
 The ``merged_*`` builders turn landed rows into raw-table rows with their
 ordering columns (``_pull_id``, ``_payload_pos`` and list positions). They
 are the single definition of "the merged record" that every report below
-uses, and the loads write them through the order-insensitive merges of
-``heliofeed.operators.merge``.
+uses, and the loads merge them into keyed tables (``heliofeed.sinks``).
 """
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from heliofeed import schemas
 from heliofeed.operators import normalize as N
-from heliofeed.operators.merge import latest_per_key, newest_lists, replace_children, upsert
+from heliofeed.operators.merge import latest_per_key
 from heliofeed.operators.ranking import global_rank
 from heliofeed.operators.validate import require_key
 from heliofeed.session import run_dir
-from heliofeed.sinks import TableStore
+from heliofeed.sinks import KeyedTable, TableStore
 from heliofeed.sources import landing
 
+log = logging.getLogger(__name__)
+
+
 def _order() -> list:
     return [F.col("pull_id").alias("_pull_id"), F.col("payload_pos").alias("_payload_pos")]
 
@@ -58,11 +61,17 @@ def run_occurrences(pulls: DataFrame, checked: bool = False) -> DataFrame:
 
 
 def impact_occurrences(pulls: DataFrame) -> DataFrame:
-    """Impact rows tagged with the ordering of the list they came in."""
-    return N.cme_impact_rows(pulls).select(
-        *schemas.RAW_CME_IMPACTS, F.col("impact_pos"), *_order(),
-        F.col("analysis_pos").alias("_analysis_pos"), F.col("run_pos").alias("_run_pos"),
-    )
+    """The impact list of each model run that arrives with one, whole; empty lists say nothing new."""
+    runs = N.cme_run_elements(pulls).where(F.size("r.impactList") > 0)
+    return runs.select(F.col("r.link").alias("enlil_link"), F.col("r.impactList").alias("impacts"), *_order(),
+                       F.col("analysis_pos").alias("_analysis_pos"), F.col("run_pos").alias("_run_pos"))
+
+
+def impact_rows(runs: DataFrame) -> DataFrame:
+    """One row per impact of each run, with its place in the list; repeated impacts all stay."""
+    order = [c for c in runs.columns if c.startswith("_")]
+    impacts = runs.select("enlil_link", *order, F.posexplode("impacts").alias("impact_pos", "i"))
+    return impacts.select("enlil_link", *[F.col(f"i.{f}").alias(f) for f in schemas.IMPACT_FIELDS], "impact_pos", *order)
 
 
 def storm_occurrences(pulls: DataFrame, checked: bool = False) -> DataFrame:
@@ -102,7 +111,7 @@ def merged_runs(pulls: DataFrame, columns=None) -> DataFrame:
 
 def merged_impacts(pulls: DataFrame) -> DataFrame:
     """Each run's impacts from its newest occurrence with a non-empty list."""
-    return newest_lists(impact_occurrences(pulls), "enlil_link", schemas.RUN_ORDER, "impact_pos")
+    return impact_rows(latest_per_key(impact_occurrences(pulls), ["enlil_link"], schemas.RUN_ORDER))
 
 
 def merged_storms(pulls: DataFrame, columns=None) -> DataFrame:
@@ -143,43 +152,38 @@ def feed_batches(flares: DataFrame | None = None, cmes: DataFrame | None = None,
     return out
 
 
-def merge_into_store(store: TableStore, batches: dict[str, DataFrame],
-                     new_store: bool = False, stream_batch: tuple[str, int] | None = None,
-                     also_record: list[tuple[str, int]] | None = None) -> dict[str, DataFrame]:
-    """Merge each batch into the newest version of its raw table and write the next one.
+def raw_table(store: TableStore, name: str) -> KeyedTable:
+    """A stored raw table. The impact table has one row per model run, with its impacts as a list."""
+    nothing = [store.spark.createDataFrame([], schema) for schema in (schemas.FLARE_PULLS, schemas.CME_PULLS, schemas.STORM_PULLS)]
+    key, order = RAW_TABLES[name]
+    return store.keyed(name, feed_batches(*nothing)[name].schema, key, order)
+
+
+def stored_rows(store: TableStore, name: str) -> DataFrame:
+    """The rows of a stored raw table, one per impact for the impacts."""
+    table = raw_table(store, name)
+    rows = table.rows().drop(table.partition)
+    return impact_rows(rows) if name == "raw_cme_impacts" else rows
+
+
+def merge_into_store(store: TableStore, batches: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Merge each batch into its raw table; returns the rows of the tables.
 
     The tables are independent, so their jobs are submitted together from
-    separate threads and share the cluster; the manifest is read once before
-    (not at all for a store made in this run, ``new_store``) and the new
-    versions are recorded together once all writes have succeeded, with the
-    stream's batch that they hold (``stream_batch``), if any. With
-    ``also_record`` given, the new versions are appended to that list for
-    the caller to record later with its own outputs.
+    separate threads and share the cluster. No table changes before the new
+    partitions of all are written, so a record without its key stops the load
+    as a whole.
     """
-    known_all = {} if new_store else store.all_versions()
-
-    def merge_one(name: str) -> tuple[int, DataFrame]:
-        batch = batches[name]
-        key, order = RAW_TABLES[name]
-        known = known_all.get(name, [])
-        target = known[-1] + 1 if known else 0
-        stored = store.latest(name, batch.schema, known=known)
-        if name == "raw_cme_impacts":
-            merged = (replace_children(stored, batch, key, order, "impact_pos") if known
-                      else newest_lists(batch, key, order, "impact_pos"))
-        else:
-            merged = upsert(stored, batch, [key], order) if known else latest_per_key(batch, [key], order)
-        return target, store.commit(name, merged, target, record=False)
+    def stage(name: str) -> tuple[KeyedTable, list[str]]:
+        table, (key, order) = raw_table(store, name), RAW_TABLES[name]
+        return table, table.stage(latest_per_key(batches[name], [key], order))
 
     with ThreadPoolExecutor(max_workers=max(1, len(batches))) as pool:
-        futures = {name: pool.submit(merge_one, name) for name in batches}
-        done = {name: future.result() for name, future in futures.items()}
-    committed = [(name, target) for name, (target, _) in done.items()]
-    if also_record is None:
-        store.record(committed, stream_batch)
-    else:
-        also_record.extend(committed)
-    return {name: table for name, (_, table) in done.items()}
+        staged = dict(zip(batches, pool.map(stage, batches)))
+        list(pool.map(KeyedTable.replace, [table for table, parts in staged.values() if parts]))
+    for name, (_, parts) in staged.items():
+        log.info("table %s: %d partitions rewritten", name, len(parts))
+    return {name: stored_rows(store, name) for name in batches}
 
 
 def public(raw: DataFrame) -> DataFrame:
@@ -197,9 +201,9 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _store(spark: SparkSession, job: str, warehouse: str | None) -> tuple[TableStore, bool]:
-    """The given warehouse, or a new one for this run (then known to be empty)."""
-    return TableStore(spark, warehouse or run_dir(spark, job)), warehouse is None
+def _store(spark: SparkSession, job: str, warehouse: str | None) -> TableStore:
+    """The given warehouse, or a new one for this run."""
+    return TableStore(spark, warehouse or run_dir(spark, job))
 
 
 # -- registered jobs: loads ---------------------------------------------------------
@@ -210,8 +214,9 @@ def load_flare_feed(spark: SparkSession, base: str, warehouse: str | None = None
     a record without flrID fails the load before anything is committed.
     Returns the stored raw flare table.
     """
-    store, new = _store(spark, "load_flare_feed", warehouse)
-    written = merge_into_store(store, feed_batches(flares=landing.read_flare_pulls(spark, base)), new_store=new)
+    store = _store(spark, "load_flare_feed", warehouse)
+    written = merge_into_store(store, feed_batches(flares=landing.read_flare_pulls(spark, base)))
+    log.info("table raw_flr: %d rows", written["raw_flr"].count())
     return public(written["raw_flr"])
 
 
@@ -220,23 +225,23 @@ def load_cme_feed(spark: SparkSession, base: str, warehouse: str | None = None)
 
     Returns the total row count of each written table.
     """
-    store, new = _store(spark, "load_cme_feed", warehouse)
-    written = merge_into_store(store, feed_batches(cmes=landing.read_cme_pulls(spark, base)), new_store=new)
+    store = _store(spark, "load_cme_feed", warehouse)
+    written = merge_into_store(store, feed_batches(cmes=landing.read_cme_pulls(spark, base)))
     return table_counts(written)
 
 
 def load_storm_feed(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Load landed storm pulls into the storm and Kp-reading raw tables; returns counts."""
-    store, new = _store(spark, "load_storm_feed", warehouse)
-    written = merge_into_store(store, feed_batches(storms=landing.read_storm_pulls(spark, base)), new_store=new)
+    store = _store(spark, "load_storm_feed", warehouse)
+    written = merge_into_store(store, feed_batches(storms=landing.read_storm_pulls(spark, base)))
     return table_counts(written)
 
 
 def _load_one(spark: SparkSession, base: str, warehouse: str | None, job: str,
               name: str, reader, feed_arg: str) -> DataFrame:
-    store, new = _store(spark, job, warehouse)
+    store = _store(spark, job, warehouse)
     batches = feed_batches(**{feed_arg: reader(spark, base)})
-    written = merge_into_store(store, {name: batches[name]}, new_store=new)
+    written = merge_into_store(store, {name: batches[name]})
     return written[name]
 
 

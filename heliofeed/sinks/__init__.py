@@ -1,5 +1,5 @@
-"""Writers: versioned raw tables, overwritten marts and the JSON exports."""
+"""Writers: keyed raw tables, rebuilt marts and the JSON exports."""
 
-from heliofeed.sinks.tables import TableStore
+from heliofeed.sinks.tables import KeyedTable, TableStore
 
-__all__ = ["TableStore"]
+__all__ = ["KeyedTable", "TableStore"]

@@ -17,17 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeed import schemas
-from heliofeed.functions.json_fields import whole_json
+from heliofeed.functions.json_fields import is_object, whole_json
 from heliofeed.sources.landing import table_path
 from heliofeed.session import use_utc
 
 log = logging.getLogger(__name__)
 
 
-def is_object(parsed: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-
-
 def event_fields(item: str) -> list[Column]:
     """The archive's fields of a parsed JSON object."""
     return [F.try_variant_get(item, f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in schemas.ARCHIVE.fields]
@@ -66,13 +62,20 @@ def _empty_lines(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.ARCHIVE_LINES)
 
 
+def _only_missing(error: AnalysisException, path: str) -> None:
+    """Go on for a missing archive alone; any other failure would lose the history that it holds."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+    log.warning("archive: %s not found, starting from an empty archive", path)
+
+
 def read_archive_lines(spark: SparkSession, base: str) -> ArchiveRead:
     """The archive as landed in ``<base>/archive_lines.parquet``; missing reads as empty."""
     use_utc(spark)
     try:
         lines = spark.read.schema(schemas.ARCHIVE_LINES).parquet(table_path(base, "archive_lines"))
-    except AnalysisException:
-        log.warning("archive: %s not found, starting from an empty archive", base)
+    except AnalysisException as error:
+        _only_missing(error, table_path(base, "archive_lines"))
         lines = _empty_lines(spark)
     return ArchiveRead(lines, archive_rows(lines))
 
@@ -85,8 +88,8 @@ def read_json_lines_archive(spark: SparkSession, path: str) -> ArchiveRead:
     use_utc(spark)
     try:
         text = spark.read.text(path)
-    except AnalysisException:
-        log.warning("archive: %s not found, starting from an empty archive", path)
+    except AnalysisException as error:
+        _only_missing(error, path)
         return ArchiveRead(_empty_lines(spark), archive_rows(_empty_lines(spark)))
     lines = text.select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
     return ArchiveRead(lines, archive_rows(lines))
@@ -101,8 +104,8 @@ def read_json_array_archive(spark: SparkSession, path: str) -> ArchiveRead:
     use_utc(spark)
     try:
         text = spark.read.text(path, wholetext=True)
-    except AnalysisException:
-        log.warning("archive: %s not found, starting from an empty archive", path)
+    except AnalysisException as error:
+        _only_missing(error, path)
         return ArchiveRead(_empty_lines(spark), archive_rows(_empty_lines(spark)))
     parsed = text.select(whole_json(F.col("value")).alias("v"))
     is_array = F.coalesce(F.schema_of_variant("v").startswith("ARRAY"), F.lit(False))

@@ -1,10 +1 @@
 """Continuous versions of the loads and of the live feed."""
-
-from __future__ import annotations
-
-from pyspark.sql import SparkSession
-
-
-def stream_id(spark: SparkSession, checkpoint: str) -> str:
-    """The id Spark gave the stream whose progress is in ``checkpoint``; every new checkpoint has another."""
-    return spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from heliofeed import schemas
 from heliofeed.functions import aurora_level
-from heliofeed.operators.merge import latest_per_key, upsert
-from heliofeed.session import run_dir
-from heliofeed.sinks import TableStore
+from heliofeed.operators.merge import latest_per_key
+from heliofeed.session import ensure_checkpoint_dir, run_dir
+from heliofeed.sinks import KeyedTable
 from heliofeed.sources import landing
-from heliofeed.streaming import stream_id
 
 
 def _outlook(readings: DataFrame) -> DataFrame:
@@ -88,40 +88,37 @@ def start_live_kp_window_stream(spark: SparkSession, base: str, out: str, checkp
 
     A reading counts only if it arrived no later than its window's end plus
     ``lateness_hours``; re-reports of one (observed_time, source) keep the
-    newest counted one. The kept reports are a stored table, merged by key, so
-    the summaries do not depend on the order in which readings are read. With
+    newest counted one. The kept reports are a table by month, of which a trigger
+    rewrites the months that it changes, so the summaries do not depend on the
+    order in which readings are read. With
     ``interval=None`` it processes all available input once and stops.
     """
     readings = landing.stream_landed(spark, base, "live_readings", schemas.LIVE_READINGS, max_files_per_trigger)
-    store = TableStore(spark, out)
+    reports = _reports(spark, out)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        mark = (stream_id(spark, checkpoint), batch_id)
-        if store.has_batch(mark):
-            return
-        fresh = latest_per_key(_counted_kp(batch, lateness_hours).drop("deadline", "metric"), REPORT_KEY, REPORT_ORDER)
-        fresh = fresh.select(*_reports(spark).columns)
-        version = store.next_version(REPORTS)
-        kept = store.commit(REPORTS, upsert(store.latest(REPORTS, _reports(spark).schema), fresh, REPORT_KEY, REPORT_ORDER),
-                            version, record=False)
-        changed = kept.join(fresh.select("window_start").distinct(), "window_start", "left_semi")
-        _summarise(changed).write.mode("overwrite").parquet(f"{out}/changed/version={version:012d}")
-        store.record([(REPORTS, version)], mark)
+        counted = _counted_kp(batch, lateness_hours)
+        fresh = latest_per_key(counted.select(*reports.columns), REPORT_KEY, REPORT_ORDER).checkpoint()
+        reports.merge(fresh)
+        months = reports.rows(reports.parts_of(fresh.withColumn(reports.partition, reports.value)))
+        changed = months.join(fresh.select("window_start").distinct(), "window_start", "left_semi")
+        _summarise(changed).write.mode("overwrite").parquet(f"{out}/changed/batch={batch_id}")
 
     writer = readings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
 
 
-REPORTS = "kp_reports"
 REPORT_KEY = ["observed_time", "source"]
 REPORT_ORDER = ["received_at", "reading_id"]
 
 
-def _reports(spark: SparkSession) -> DataFrame:
-    """The empty table of kept reports."""
-    return spark.createDataFrame([], "observed_time timestamp_ntz, source string, received_at timestamp, reading_id bigint, "
-                                     "value double, window_start timestamp_ntz, window_end timestamp_ntz")
+def _reports(spark: SparkSession, out: str) -> KeyedTable:
+    """The kept reports, by month of observation."""
+    ensure_checkpoint_dir(spark)
+    schema = T.StructType.fromDDL("observed_time timestamp_ntz, source string, received_at timestamp, reading_id bigint, "
+                                  "value double, window_start timestamp_ntz, window_end timestamp_ntz")
+    return KeyedTable(spark, f"{out}/kp_reports", schema, REPORT_KEY, F.date_format("observed_time", "yyyy-MM"), REPORT_ORDER, partition="month")
 
 
 def live_kp_window_stream(spark: SparkSession, base: str, out: str | None = None,
@@ -135,4 +132,4 @@ def live_kp_window_stream(spark: SparkSession, base: str, out: str | None = None
     root = out or run_dir(spark, "live_kp_window_stream")
     start_live_kp_window_stream(spark, base, root, checkpoint or f"{root}/_checkpoint", None,
                                 lateness_hours, max_files_per_trigger).awaitTermination()
-    return _summarise(TableStore(spark, root).latest(REPORTS, _reports(spark).schema))
+    return _summarise(_reports(spark, root).rows())

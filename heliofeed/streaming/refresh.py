@@ -1,12 +1,14 @@
 """Continuous loading of landed pulls, and the full daily refresh as a stream.
 
 Landed pull files are read as a stream; each micro-batch is merged into the
-newest version of the raw tables, whoever wrote it, and recorded with the
-stream's id and batch number, so a replayed batch is recognised. The merges
-keep the occurrence with the greatest (pull_id, payload_pos, positions), so a
-batch holding several pulls, batches cut anywhere, a new checkpoint on an old
-warehouse or a restart all end in the same tables. No record is dropped for lateness: there is no
-watermark, because a revision of an old event must still win.
+raw tables. The merges keep the occurrence with the greatest (pull_id,
+payload_pos, positions), so a batch holding several pulls, batches cut anywhere,
+a replayed batch, a new checkpoint on an old warehouse or a restart all end in
+the same tables. No record is dropped for lateness: there is no watermark,
+because a revision of an old event must still win.
+
+The refresh passes on only the events of the batch. The timeline mart and the
+archive compare them with what they hold and rewrite the months that change.
 """
 
 from __future__ import annotations
@@ -24,11 +26,11 @@ from heliofeed.plans import exports as E
 from heliofeed.plans import marts as M
 from heliofeed.plans import raw as R
 from heliofeed.plans import staging as S
+from heliofeed.plans.months import archive_months
 from heliofeed.session import run_dir
-from heliofeed.sinks import TableStore
+from heliofeed.sinks import KeyedTable, TableStore
 from heliofeed.sources import archive as A
 from heliofeed.sources import landing
-from heliofeed.streaming import stream_id
 
 log = logging.getLogger(__name__)
 
@@ -48,15 +50,12 @@ def start_flare_feed_stream(spark: SparkSession, base: str, warehouse: str, chec
                             interval: str = "1 hour") -> StreamingQuery:
     """Start the flare load as a long-running stream that checks for new landed files every ``interval``."""
     stream = landing.stream_landed(spark, base, "flare_pulls", schemas.FLARE_PULLS)
-    return _start(stream, _flare_load(spark, TableStore(spark, warehouse), checkpoint), checkpoint, interval)
+    return _start(stream, _flare_load(TableStore(spark, warehouse)), checkpoint, interval)
 
 
-def _flare_load(spark: SparkSession, store: TableStore, checkpoint: str):
-    """Merges a micro-batch of flare pulls, unless the store already holds it."""
+def _flare_load(store: TableStore):
     def load(batch: DataFrame, batch_id: int) -> None:
-        mark = (stream_id(spark, checkpoint), batch_id)
-        if not store.has_batch(mark):
-            R.merge_into_store(store, {"raw_flr": R.flare_occurrences(batch, checked=True)}, stream_batch=mark)
+        R.merge_into_store(store, {"raw_flr": R.flare_occurrences(batch, checked=True)})
 
     return load
 
@@ -72,13 +71,8 @@ def flare_feed_stream(spark: SparkSession, base: str, warehouse: str | None = No
     store = TableStore(spark, root)
     stream = landing.stream_landed(spark, base, "flare_pulls", schemas.FLARE_PULLS, max_files_per_trigger)
     checkpoint = checkpoint or f"{root}/_checkpoint"
-    _run(stream, _flare_load(spark, store, checkpoint), checkpoint)
-    return R.public(store.latest("raw_flr", _raw_flr_schema(spark)))
-
-
-def _raw_flr_schema(spark: SparkSession):
-    probe = spark.createDataFrame([], schemas.FLARE_PULLS)
-    return R.flare_occurrences(probe).schema
+    _run(stream, _flare_load(store), checkpoint)
+    return R.public(R.stored_rows(store, "raw_flr"))
 
 
 def _envelope(spark: SparkSession, base: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -100,73 +94,80 @@ def _envelope(spark: SparkSession, base: str, max_files_per_trigger: int | None)
     return out
 
 
-def refresh_batch(spark: SparkSession, store: TableStore, published: str, old_archive: A.ArchiveRead,
-                  batch: DataFrame, mark: tuple[str, int], now=None) -> None:
-    """Load one micro-batch, restage, rebuild marts, and publish snapshot and archive.
+#: Events of the timeline by raw table: its key, and the staging relation that the timeline reads.
+TIMELINE_FEEDS = {"raw_flr": "stg_flares", "raw_cme": "stg_cmes", "raw_gst": "stg_storms"}
+
 
-    All outputs are recorded together, last, under the batch's ``mark``
-    (stream id and batch id). A recorded batch is skipped; one that failed
-    half way starts from the same committed tables again.
+def refresh_batch(store: TableStore, published: str, batch: DataFrame, now=None) -> None:
+    """Load one micro-batch, then bring marts, snapshot and archive up to date with its events.
+
+    The events are read back from the raw tables, so a batch that failed half
+    way is completed when it comes again, and one that is already in changes
+    nothing.
     """
-    if store.has_batch(mark):
-        return
-    version = store.next_version("published_timeline")
+    spark = store.spark
     batch = batch.persist()
     try:
         flares = batch.where(F.col("feed") == "FLR").select("flr.*")
         cmes = batch.where(F.col("feed") == "CME").select("cme.*")
         storms = batch.where(F.col("feed") == "GST").select("gst.*")
         newest = batch.agg(F.max(F.coalesce("flr.pulled_at", "cme.pulled_at", "gst.pulled_at"))).first()[0]
-        committed: list[tuple[str, int]] = []
-        written = R.merge_into_store(store, R.feed_batches(flares, cmes, storms), also_record=committed)
+        batches = R.feed_batches(flares, cmes, storms)
+        written = R.merge_into_store(store, batches)
+        events = [S.STAGING_VIEWS[view][1](R.public(R.raw_table(store, table).matching(batches[table])))
+                  for table, view in TIMELINE_FEEDS.items()]
+        timeline = M.event_timeline_from(*events).checkpoint()
     finally:
         batch.unpersist()
-    views = S.staging_views({k: R.public(v) for k, v in written.items()})
     # The outlook is stamped with the newest pull in the batch, so a replay is identical.
     stamp = M.instant(now) if now is not None else F.lit(newest).cast("timestamp")
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        outlook = pool.submit(store.overwrite, "aurora_forecast", M.aurora_outlook_from(views["stg_kp"], stamp))
-        timeline = pool.submit(store.overwrite, "space_weather_timeline",
-                               M.event_timeline_from(views["stg_flares"], views["stg_cmes"], views["stg_storms"]))
-        outlook, timeline = outlook.result(), timeline.result()
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        snapshot = pool.submit(E.write_snapshot, spark, E.outlook_snapshot_row(outlook), f"{published}/aurora_forecast")
-        archive = E.merge_archive(_previous_archive(spark, published, version, old_archive).rows,
-                                  E.timeline_as_text(timeline))
-        ranked = global_rank(archive, E.archive_order())
-        E.write_archive(ranked, _archive_path(published, version))
-        ranked.write.mode("overwrite").parquet(_ranked_path(store, version))
-        snapshot.result()
-    # Raw tables, the published archive and its ranked copy become visible together.
-    store.record(committed + [("published_timeline", version)], mark)
-    log.info("refresh batch %d published as version %d", mark[1], version)
 
+    def publish_outlook() -> None:
+        outlook = store.overwrite("aurora_forecast", M.aurora_outlook_from(S.stage_kp_from(R.public(written["raw_gst_kp_index"])), stamp))
+        E.write_snapshot(spark, E.outlook_snapshot_row(outlook), f"{published}/aurora_forecast")
 
-def _archive_path(published: str, version: int) -> str:
-    return f"{published}/timeline/version={version:012d}"
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        outlook = pool.submit(publish_outlook)
+        mart = pool.submit(timeline_mart(store).merge, timeline)
+        months = pool.submit(archive_months(spark, _archive_path(published)).merge, E.timeline_as_text(timeline))
+        outlook.result()
+        log.info("refresh: %d parts of the timeline and %d months of the archive rewritten", len(mart.result()), len(months.result()))
 
 
-def _ranked_path(store: TableStore, version: int) -> str:
-    return store.version_path("published_timeline", version)
+def timeline_mart(store: TableStore) -> KeyedTable:
+    return store.keyed("space_weather_timeline", schemas.TIMELINE, "event_id")
 
 
-def _previous_archive(spark: SparkSession, published: str, version: int, old: A.ArchiveRead) -> A.ArchiveRead:
-    """The archive published before ``version``, else the original archive."""
-    return A.read_json_lines_archive(spark, _archive_path(published, version - 1)) if version else old
+def _archive_path(published: str) -> str:
+    return f"{published}/timeline"
 
 
-def start_daily_refresh(spark: SparkSession, base: str, warehouse: str, checkpoint: str,
-                        interval: str = "1 day", now=None) -> StreamingQuery:
-    """Start the refresh as a long-running stream: each ``interval``, load new pulls and republish."""
-    store = TableStore(spark, f"{warehouse}/tables")
-    published = f"{warehouse}/published"
-    old = A.read_archive_lines(spark, base)
+def _continue_archive(store: TableStore, published: str, base: str) -> None:
+    """Start the published archive from the landed one, before anything else is stored.
+
+    A store with events but without its archive has lost history; that is an error.
+    """
+    months = archive_months(store.spark, _archive_path(published))
+    if months.exists():
+        return
+    if any(R.raw_table(store, name).exists() for name in TIMELINE_FEEDS):
+        raise RuntimeError(f"the published archive is missing: {months.path}")
+    old = A.read_archive_lines(store.spark, base)
     old.warn_skipped()
+    months.merge(E.current_archive_rows(old.rows))
+    months.create()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, store, published, old, batch, (stream_id(spark, checkpoint), batch_id), now)
 
-    return _start(_envelope(spark, base, None), handle, checkpoint, interval)
+def start_daily_refresh(spark: SparkSession, base: str, warehouse: str, checkpoint: str,
+                        interval: str | None = "1 day", now=None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the refresh as a long-running stream: each ``interval``, load new pulls and republish.
+
+    With ``interval=None`` it processes all available input once and stops.
+    """
+    store, published = TableStore(spark, f"{warehouse}/tables"), f"{warehouse}/published"
+    _continue_archive(store, published, base)
+    return _start(_envelope(spark, base, max_files_per_trigger), lambda batch, _: refresh_batch(store, published, batch, now),
+                  checkpoint, interval)
 
 
 def daily_refresh(spark: SparkSession, base: str, warehouse: str | None = None,
@@ -174,25 +175,10 @@ def daily_refresh(spark: SparkSession, base: str, warehouse: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Load, stage, build marts and publish the archive for each new batch of landed pulls.
 
-    Restartable from ``checkpoint``; a replayed batch rewrites the same
-    outputs. Returns the archive published after the last batch, ranked.
+    Restartable from ``checkpoint``; a replayed batch changes nothing. Returns
+    the archive published after the last batch, ranked newest first.
     """
     root = warehouse or run_dir(spark, "daily_refresh")
-    store = TableStore(spark, f"{root}/tables")
-    published = f"{root}/published"
-    old = A.read_archive_lines(spark, base)
-    old.warn_skipped()
-    stream = _envelope(spark, base, max_files_per_trigger)
-
-    checkpoint = checkpoint or f"{root}/_checkpoint"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, store, published, old, batch, (stream_id(spark, checkpoint), batch_id), now)
-
-    _run(stream, handle, checkpoint)
-    done = store.versions("published_timeline")
-    if done:
-        return spark.read.parquet(_ranked_path(store, done[-1]))
-    # No landed files yet: the published archive is the old one, de-duplicated.
-    nothing_fresh = spark.createDataFrame([], schemas.ARCHIVE)
-    return global_rank(E.merge_archive(old.rows, nothing_fresh), E.archive_order())
+    start_daily_refresh(spark, base, root, checkpoint or f"{root}/_checkpoint", None, now, max_files_per_trigger).awaitTermination()
+    archive = archive_months(spark, _archive_path(f"{root}/published")).rows()
+    return global_rank(archive.select(*schemas.ARCHIVE_FIELDS), E.archive_order())

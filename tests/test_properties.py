@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from heliofeed import schemas
-from heliofeed.operators.merge import latest_per_key, upsert
+from heliofeed.operators.merge import latest_per_key
 from heliofeed.plans import exports, marts, raw
 from heliofeed.sinks import TableStore
 
@@ -69,9 +69,7 @@ def test_chunked_loads_equal_one_load(spark, tmp_path_factory, occurrences, chun
     data = list(unique.values())
     order = ["_pull_id", "_payload_pos"]
     one = rows(latest_per_key(spark.createDataFrame(data, ROW), ["k"], order))
-    store = TableStore(spark, str(tmp_path_factory.mktemp("w")))
+    table = TableStore(spark, str(tmp_path_factory.mktemp("w"))).keyed("t", spark.createDataFrame([], ROW).schema, "k", order)
     for i in range(chunks):
-        part = spark.createDataFrame(data[i::chunks], ROW)
-        stored = store.latest("t", part.schema)
-        store.commit("t", upsert(stored, part, ["k"], order), store.next_version("t"))
-    assert rows(store.latest("t", spark.createDataFrame([], ROW).schema)) == one
+        table.merge(latest_per_key(spark.createDataFrame(data[i::chunks], ROW), ["k"], order))
+    assert rows(table.rows().drop(table.partition)) == one

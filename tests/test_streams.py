@@ -98,8 +98,7 @@ def test_started_stream_picks_up_new_files(spark, data_dir, tmp_path):
     finally:
         query.stop()
     from heliofeed.sinks import TableStore
-    stored = TableStore(spark, work).latest("raw_flr", raw.flare_occurrences(
-        spark.createDataFrame([], schemas.FLARE_PULLS)).schema)
+    stored = raw.stored_rows(TableStore(spark, work), "raw_flr")
     assert rows(raw.public(stored)) == rows(raw.load_flare_feed(spark, base))
 
 

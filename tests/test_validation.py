@@ -48,7 +48,8 @@ def test_load_fails_on_missing_key_and_commits_nothing(spark, data_dir, tmp_path
     warehouse = str(tmp_path / "w")
     with pytest.raises(Exception, match="without analysis_link"):
         raw.load_cme_feed(spark, base, warehouse=warehouse)
-    assert TableStore(spark, warehouse).versions("raw_cme_analyses") == []
+    store = TableStore(spark, warehouse)
+    assert not any(raw.raw_table(store, name).exists() for name in raw.RAW_TABLES)
 
 
 def test_transform_exposes_staging_views_and_fails_on_bad_time(spark, data_dir, tmp_path):
