@@ -14,12 +14,12 @@ import inspect
 import logging
 import sys
 
-from heliofeed.plans import alerts, analytics, backfill, exports, live, marts, monitoring, publications, raw, staging
+from heliofeed.plans import alerts, analytics, backfill, exports, history, live, marts, monitoring, months, publications, raw, staging
 from heliofeed.session import build_session
 from heliofeed.streaming import live as live_stream
 from heliofeed.streaming import refresh
 
-MODULES = [raw, staging, marts, exports, live, monitoring, analytics, alerts, publications, backfill, refresh, live_stream]
+MODULES = [raw, staging, marts, exports, live, monitoring, analytics, alerts, publications, backfill, history, months, refresh, live_stream]
 
 
 def jobs() -> dict:

@@ -145,15 +145,16 @@ def fetch_trailing_window(spark: SparkSession, as_of, days: int = 7, feeds=("FLR
     return fetch_slices(spark, start, end, feeds=feeds, slice_days=days + 1, **transport_options)
 
 
-def as_landed(fetched: DataFrame, feed: str, pull_id_base: int = 0) -> DataFrame:
-    """One feed's fetched records in the landed-pull layout.
+def as_landed(fetched: DataFrame, feed: str, pull_id: int) -> DataFrame:
+    """One feed's fetched records as one landed pull.
 
-    Each slice is one pull: ``pull_id`` is ``pull_id_base`` plus the slice's
-    day number, and ``pulled_at`` the time of parsing.
+    ``pull_id`` comes from the same rising sequence as those of the daily pulls,
+    so pulls before the fetch lose against it and later ones win. Records keep
+    the order of their slices and of each response.
     """
     fields = [f for f in FEED_SCHEMAS[feed].fields if f.name not in schemas.LANDING_COLUMNS]
-    parsed = F.from_json("record", T.StructType(fields))
+    place = F.shiftleft(F.unix_date("slice_start").cast("bigint"), 32) + F.col("payload_pos")
     rows = fetched.where(F.col("feed") == feed).select(
-        (F.lit(pull_id_base) + F.unix_date("slice_start")).cast("bigint").alias("pull_id"),
-        F.current_timestamp().alias("pulled_at"), "payload_pos", parsed.alias("r"))
+        F.lit(pull_id).cast("bigint").alias("pull_id"), F.current_timestamp().alias("pulled_at"), place.alias("payload_pos"),
+        F.from_json("record", T.StructType(fields)).alias("r"))
     return rows.select("pull_id", "pulled_at", "payload_pos", "r.*")

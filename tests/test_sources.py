@@ -71,6 +71,25 @@ def test_trailing_window_fetch_reads_recorded_days(spark, tmp_path):
     assert [json.loads(r["record"])["gstID"] for r in got] == ["S1"]
 
 
+def test_fetched_records_lose_against_later_pulls(spark, tmp_path):
+    from builders import flare, land
+
+    from heliofeed.plans import raw
+    from heliofeed.sources.feed_api import as_landed, fetch_slices
+
+    # Made-up recorded responses: one flare comes on both days, with another note.
+    for day, note in [("2024-01-13", "first slice"), ("2024-01-14", "second slice")]:
+        folder = tmp_path / "rec" / "feed=FLR" / f"day={day}"
+        folder.mkdir(parents=True)
+        records = [{"flrID": key, "note": note} for key in ("A", "B", "C")]
+        (folder / "part-00000.txt").write_text("".join(json.dumps(r) + "\n" for r in records))
+    fetched = fetch_slices(spark, "2024-01-13", "2024-01-14", feeds=("FLR",), transport="recorded", folder=str(tmp_path / "rec"))
+    base = land(spark, str(tmp_path / "l"), flares=[flare(7, 0, "A", note="earlier pull"), flare(9, 0, "B", note="later pull")])
+    pulls = spark.read.parquet(f"{base}/flare_pulls.parquet")
+    merged = raw.merged_flares(pulls.unionByName(as_landed(fetched, "FLR", 8)))
+    assert {r.flrID: r.note for r in merged.collect()} == {"A": "second slice", "B": "later pull", "C": "second slice"}
+
+
 def test_http_transport_builds_request_and_parses_array(monkeypatch):
     import datetime as dt
     import io
