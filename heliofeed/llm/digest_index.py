@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +46,24 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
         self.spark, self.path = spark, path or run_dir(spark, "digest_index")
         self.table = f"digest_index_{hashlib.md5(self.path.encode()).hexdigest()}"
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self._buckets(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({_COLUMNS}) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{self.path}'")
 
+    def _buckets(self, wanted: int) -> int:
+        """The number of buckets that the index was made with; it is kept beside its files.
+
+        A catalog that does not know the table must not read them with another one.
+        """
+        path = f"{self.path}/_buckets"
+        try:
+            return self.spark.read.schema("buckets int").parquet(path).first()[0]
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        self.spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.parquet(path)
+        return wanted
+
     def entries(self) -> DataFrame:
         return self.spark.table(self.table)
 

@@ -7,6 +7,8 @@ Jaccard similarity of ``percent`` / 100 or more. The search is exact.
 2. **Blocks.** Shingles are hashed into groups, more groups than two linked
    sets can differ in elements. So two linked sets agree on the whole content
    of some group, and documents that agree on a group fall into one block.
+   The few fullest groups connect most of them; all groups are then compared
+   between the blocks found, so what is connected already adds nothing.
 3. **Count vectors.** Within a block a set is a point: its number of shingles
    per group. A packed R-tree holds the points. The overlap of two sets is at
    most the sum of the smaller coordinate in each dimension; the same bound
@@ -43,6 +45,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Upper ends of the classes of set sizes that are grouped alike.
 SIZE_CLASSES = np.unique((2 ** (np.arange(90) / 2)).astype(np.int64))
+#: Groups of a set, in each of its size classes, by which blocks are begun.
+FULLEST = 8
 #: Documents of one block that are searched in one task.
 TILE = 4096
 #: Points below one R-tree node.
@@ -66,8 +70,8 @@ def _most_different(total: np.ndarray | int, percent: int):
     return total * (100 - percent) // (100 + percent)
 
 
-def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the contents of each set's fullest groups, and the set each belongs to.
+def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the contents of each set's fullest groups, the set each belongs to, and its place by fullness.
 
     Sets are grouped alike within a size class; a set near the top of its class
     also joins the next one. If a set can differ from a partner in d elements,
@@ -78,7 +82,7 @@ def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
     sizes = np.array([len(s) for s in sets], np.int64)
     partner = sizes * 100 // percent
     own = np.searchsorted(SIZE_CLASSES, sizes)
-    keys, owners, step = [], [], 0
+    keys, owners, places, step = [np.zeros(0, np.uint64)], [sizes[:0]], [sizes[:0]], 0
     chosen = np.flatnonzero(_most_different(sizes + partner, percent) > 0)
     while len(chosen):
         level = own[chosen] + step
@@ -99,13 +103,15 @@ def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
         sent = place <= differ[at]
         keys.append(key[sent])
         owners.append(chosen[at[sent]])
+        places.append(place[sent])
         for i in np.flatnonzero(count <= differ):
             empty = np.setdiff1d(np.arange(groups[i]), group[at == i]) + (level[i] << 40) + 1
             keys.append(mix(mix(empty.astype(np.uint64))))
             owners.append(np.full(len(empty), chosen[i]))
+            places.append(count[i] + np.arange(len(empty)))
         chosen = chosen[partner[chosen] > top]
         step += 1
-    return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(places)
 
 
 def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -134,19 +140,16 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[moved], ids[root[moved]]
 
 
-def _blocks(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Documents that agree on a group with another one: (vertex, component)."""
-    slots = packets.slot_count(docs.sparkSession)
+def _meetings(sets: DataFrame) -> DataFrame:
+    """Edges that connect all ids that share a key, of rows (id, keys)."""
+    slots = packets.slot_count(sets.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys, owners = batch.column(0).to_numpy(), [], []
-            for first, last, data, offsets in text_blocks(batch.column(1)):
-                key, owner = block_keys(shingle_sets(data, offsets, words), percent)
-                keys.append(key)
-                owners.append(ids[first + owner])
-            if keys:
-                key, hub, a, b = _stars(np.concatenate(keys), np.concatenate(owners))
+            own = [np.frombuffer(x, np.uint64) for x in batch.column(1).to_pylist()]
+            ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in own])
+            if len(ids):
+                key, hub, a, b = _stars(np.concatenate(own), ids)
                 slot = np.concatenate([packets.slot_of(key, slots), -1 - packets.slot_of(mix(a), slots)])
                 yield packets.pack(slot, {"a": np.concatenate([key.view(np.int64), a]), "b": np.concatenate([hub, b])})
 
@@ -155,8 +158,17 @@ def _blocks(docs: DataFrame, words: int, percent: int) -> DataFrame:
         a, b = _forest(a, b) if table.column("slot")[0].as_py() < 0 else _stars(a, b)[2:]
         return pa.table({"a": a, "b": b})
 
-    edges = docs.select("doc_id", "text").mapInArrow(send, packets.schema("a", "b"))
-    return components(edges.groupBy("slot").applyInArrow(meet, "a long, b long"))
+    return sets.mapInArrow(send, packets.schema("a", "b")).groupBy("slot").applyInArrow(meet, "a long, b long")
+
+
+def _blocks(first: DataFrame) -> DataFrame:
+    """Distinct sets that agree on a group with another one: (vertex, component)."""
+    begun = components(_meetings(first.select("first_id", "fullest"))).withColumnRenamed("component", "begun")
+    placed = saved(first.join(begun, first["first_id"] == begun["vertex"], "left")
+                   .select("first_id", F.coalesce("begun", "first_id").alias("block"), F.col("begun").isNotNull().alias("met"), "keys"), "begun_blocks")
+    whole = components(_meetings(placed.select("block", "keys"))).withColumnRenamed("vertex", "block")
+    return (placed.select("first_id", "block", "met").join(whole, "block", "left").where("met OR component IS NOT NULL")
+            .select(F.col("first_id").alias("vertex"), F.coalesce("component", "block").alias("component")))
 
 
 class PointTree:
@@ -224,18 +236,27 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for _, _, data, offsets in text_blocks(batch.column(1)) for s in shingle_sets(data, offsets, words)]
+            keys, owner, place = block_keys(sets, percent)
+            order = np.lexsort((place, owner))
+            keys, owner, place = keys[order], owner[order], place[order]
+            cuts = np.searchsorted(owner, np.arange(len(sets) + 1)).tolist()
+            heads = np.searchsorted(owner[place < FULLEST], np.arange(len(sets) + 1)).tolist()
+            fullest = keys[place < FULLEST]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
-                 pa.array([int(mix(~s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64())],
-                ["doc_id", "n_shingles", "digest_1", "digest_2"])
+                 pa.array([int(mix(~s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
+                 pa.array([fullest[i:j].tobytes() for i, j in zip(heads[:-1], heads[1:])], pa.binary()),
+                 pa.array([keys[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())],
+                ["doc_id", "n_shingles", "digest_1", "digest_2", "fullest", "keys"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = saved(texts.mapInArrow(profile, "doc_id long, n_shingles long, digest_1 long, digest_2 long"), "shingle_sets")
+    sets = saved(texts.mapInArrow(profile, "doc_id long, n_shingles long, digest_1 long, digest_2 long, fullest binary, keys binary"), "shingle_sets")
     digest = ["n_shingles", "digest_1", "digest_2"]
-    first = saved(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*digest).agg(F.min("doc_id").alias("first_id")), "distinct_sets")
+    first = saved(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*digest).agg(
+        F.min("doc_id").alias("first_id"), F.any_value("fullest").alias("fullest"), F.any_value("keys").alias("keys")), "distinct_sets")
 
-    members = _blocks(texts.where("doc_id is not null"), words, percent).join(first.select(F.col("first_id").alias("vertex")), "vertex")
+    members = _blocks(first)
     members = saved(members, "block_members")
     tiles = members.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"), F.count("*").alias("n")).where("n > 1")
     members = members.join(tiles, "component").select(
@@ -270,5 +291,5 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     links = (texts.join(members.hint("merge"), "doc_id").mapInArrow(place, "slot int, tile_pair long, doc_id long, shingles binary")
              .groupBy("slot").applyInArrow(search, "a long, b long"))
     groups = components(links).withColumnRenamed("vertex", "first_id")
-    return (sets.join(first.join(groups, "first_id", "left"), digest, "left")
+    return (sets.drop("fullest", "keys").join(first.drop("fullest", "keys").join(groups, "first_id", "left"), digest, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")))
