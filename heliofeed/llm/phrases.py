@@ -3,6 +3,9 @@
 All runs of up to four words are counted exactly, by a HAT-trie that is spread
 over the cluster:
 
+0. **Rare words** cannot be part of a result. A first pass counts all words in
+   cells of a table of fixed size; words of cells with few occurrences are left
+   out of the trie. A rare word in a full cell goes along without harm.
 1. **In a task**, each word with its next three is one entry in a trie of word
    ids. Entries are kept in hash containers below its upper levels. A container
    serves several first words until it grows too large; then it bursts into one
@@ -53,9 +56,12 @@ SPACES = b" \t"
 _STOP, _SEPARATOR = np.zeros(256, bool), np.zeros(256, bool)
 _STOP[list(STOPS)] = _SEPARATOR[list(STOPS + SPACES)] = True
 
+#: Cells in which words are counted first, as a power of two.
+CELLS = 22
+
 #: Entries of a task's trie, about 100 bytes each, and words it numbers.
-ENTRIES = 1_500_000
-WORDS = 1 << 18
+ENTRIES = 500_000
+WORDS = 1 << 17
 #: Entries of one container.
 BURST = 1 << 15
 _ID = 20
@@ -63,7 +69,7 @@ _MASK = np.uint64((1 << _ID) - 1)
 #: First words that share a container, as a power of two; their last bits lead the entry.
 _SHARED = 4
 
-_RUNS = "slot int, w1 binary, w2 binary, w3 binary, w4 binary, counts binary, words string"
+_RUNS = "slot int, hashes binary, entries binary, counts binary, words string"
 _COUNTS = "words array<long>, n long, lang string, word string"
 
 
@@ -134,37 +140,41 @@ def _heads(columns: list[np.ndarray]) -> np.ndarray:
 class _Task:
     """Words and phrases of the texts that one task reads."""
 
-    def __init__(self, slots: int):
-        self.slots = slots
+    def __init__(self, slots: int, common: np.ndarray):
+        self.slots, self.common = slots, common
         self._forget()
 
     def _forget(self) -> None:
         self.trie, self.numbers = PhraseTrie(), defaultdict(count(1).__next__)
         self.hashes, self.counts, self.texts, self.langs = [0], np.zeros(1, np.int64), [""], [""]
+        self.rare: Counter = Counter()
 
     def read(self, data: np.ndarray, offsets: np.ndarray, langs: list[str]) -> None:
-        words = Words(data, offsets, _SEPARATOR)
-        if not len(words.starts):
+        words, text, hashes = _words(data, offsets, langs)
+        if not len(hashes):
             return
-        text = np.repeat(np.arange(len(langs)), np.diff(words.of))
-        lang_hashes = np.array([hash_text(lang) for lang in langs], np.uint64)
-        hashes = np.maximum(mix(words.hashes(lower=True) ^ lang_hashes[text]), np.uint64(1))
+        common = self.common[_cell(hashes)]
+        for lang, n in zip(langs, np.bincount(text[~common], minlength=len(langs)).tolist()):
+            self.rare[lang] += n
+        # A run of words ends at each stop and at each rare word.
+        piece = np.cumsum(_STOP[data])[words.starts] + text * (len(data) + 1)
+        run = np.cumsum(np.append(True, (piece[1:] != piece[:-1]) | ~common[1:] | ~common[:-1]))[common]
+        starts, ends, text, hashes = words.starts[common], words.ends[common], text[common], hashes[common]
         distinct, sample, number, many = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
         ids = np.array([self.numbers[h] for h in distinct.tolist()], np.int64)
         for at in np.argsort(ids)[np.searchsorted(np.sort(ids), len(self.hashes)):].tolist():
             word = sample[at]
             self.hashes.append(int(distinct[at]))
-            self.texts.append(data[words.starts[word]:words.ends[word]].tobytes().lower().decode())
+            self.texts.append(data[starts[word]:ends[word]].tobytes().lower().decode())
             self.langs.append(langs[text[word]])
         self.counts = np.append(self.counts, np.zeros(len(self.hashes) - len(self.counts), np.int64))
         self.counts[ids] += many
 
         ids = ids[number].astype(np.uint64)
-        piece = np.cumsum(_STOP[data])[words.starts] + text * (len(data) + 1)
         rest = np.zeros(len(ids), np.uint64)
         for step in range(1, LONGEST):
             if step < len(ids):
-                rest[:-step] |= np.where(piece[step:] == piece[:-step], ids[step:], np.uint64(0)) << np.uint64((LONGEST - 1 - step) * _ID)
+                rest[:-step] |= np.where(run[step:] == run[:-step], ids[step:], np.uint64(0)) << np.uint64((LONGEST - 1 - step) * _ID)
         self.trie.add(ids[rest > 0], rest[rest > 0])
 
     def full(self) -> bool:
@@ -180,22 +190,87 @@ class _Task:
             heads = _heads([ids[0], ids[1]])
             pairs = np.concatenate([ids[:2, heads], np.zeros((2, len(heads)), np.uint64)])
             longer = ids[2] > 0
-            keys = hashes[np.concatenate([pairs, ids[:, longer]], axis=1).astype(np.int64)]
+            ids = np.concatenate([pairs, ids[:, longer]], axis=1).astype(np.int64)
             counts = np.concatenate([np.add.reduceat(counts, heads), counts[longer]])
-            yield self._packed(packets.slot_of(_prefix(keys), self.slots), keys, counts)
+            yield _packed(packets.slot_of(_prefix(hashes[ids[:3]]), self.slots), ids, counts, hashes)
         if everything:
-            own, slot = hashes[1:], packets.slot_of(mix(hashes[1:]), self.slots)
+            slot, rows = packets.slot_of(mix(hashes[1:]), self.slots), []
             for s in np.unique(slot).tolist():
-                chosen = np.flatnonzero(slot == s)
-                words = json.dumps([[self.langs[i + 1] for i in chosen], [self.texts[i + 1] for i in chosen]])
-                keys = np.stack([own[chosen], *[np.zeros(len(chosen), np.uint64)] * 3])
-                yield self._packed(np.full(len(chosen), -1 - s, np.int32), keys, self.counts[1:][chosen], words)
+                chosen = np.flatnonzero(slot == s) + 1
+                words = json.dumps([[self.langs[i] for i in chosen], [self.texts[i] for i in chosen]])
+                rows.append((-1 - s, hashes[chosen].tobytes(), b"", self.counts[chosen].tobytes(), words))
+            for lang, n in self.rare.items():
+                total = np.array([_salted(np.zeros(1, np.uint64), hash_text(lang))[0]], np.uint64)
+                rows.append((-1 - int(packets.slot_of(mix(total), self.slots)[0]), total.tobytes(), b"", np.array([n]).tobytes(), json.dumps([[lang], [None]])))
+            yield _batch(rows)
             self._forget()
 
-    @staticmethod
-    def _packed(slot: np.ndarray, keys: np.ndarray, counts: np.ndarray, words: str | None = None) -> pa.RecordBatch:
-        batch = packets.pack(slot, {**{f"w{i + 1}": k for i, k in enumerate(keys)}, "counts": counts.astype(np.int64)})
-        return batch.append_column("words", pa.array([words] * batch.num_rows, pa.string()))
+
+def _salted(hashes: np.ndarray, lang: np.ndarray | int) -> np.ndarray:
+    """Word hashes that differ by language; never 0, which stands for no word."""
+    return np.maximum(mix(hashes ^ np.asarray(lang, np.uint64)), np.uint64(1))
+
+
+def _cell(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - CELLS)).astype(np.int64)
+
+
+def _words(data: np.ndarray, offsets: np.ndarray, langs: list[str]) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of some texts, and the text and hash of each."""
+    words = Words(data, offsets, _SEPARATOR)
+    text = np.repeat(np.arange(len(langs)), np.diff(words.of))
+    return words, text, _salted(words.hashes(lower=True), np.array([hash_text(lang) for lang in langs], np.uint64)[text])
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
+    langs = pc.fill_null(batch.column(1), "und").to_pylist()
+    for first, last, data, offsets in text_blocks(batch.column(0)):
+        yield data, offsets, langs[first:last]
+
+
+def common_cells(texts: DataFrame, least: int) -> np.ndarray:
+    """Which cells hold ``least`` words or more; all words that occur so often are in one of them."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << CELLS, np.int64)
+        for batch in batches:
+            for block in _blocks(batch):
+                cells, n = np.unique(_cell(_words(*block)[2]), return_counts=True)
+                counts[cells] += n
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["cell", "n"])
+
+    full = texts.mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    common = np.zeros(1 << CELLS, bool)
+    common[full.select("cell").toArrow().column(0).to_numpy()] = True
+    return common
+
+
+def _packed(slot: np.ndarray, ids: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """Phrases as one row per slot: the hashes of its words once, and each phrase by their places."""
+    order, rows = np.argsort(slot, kind="stable"), []
+    slot, ids, counts = slot[order], ids[:, order], counts[order].astype(np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(slot)) + 1).tolist(), len(slot)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        words, places = np.unique(ids[:, a:b], return_inverse=True)
+        places = places.astype(np.uint16 if len(words) <= 1 << 16 else np.uint32)
+        rows.append((int(slot[a]), hashes[words].tobytes(), places.tobytes(), counts[a:b].tobytes(), None))
+    return _batch(rows)
+
+
+def _unpacked(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The word hashes of all phrases by position, and their counts."""
+    counts, keys = packets.unpack(table, "counts", np.int64), []
+    for words, places, own in zip(*(table.column(c).to_pylist() for c in ("hashes", "entries", "counts"))):
+        size = len(own) // 8
+        kind = np.uint16 if len(places) == 2 * LONGEST * size else np.uint32
+        keys.append(np.frombuffer(words, np.uint64)[np.frombuffer(places, kind).reshape(LONGEST, size)])
+    return list(np.concatenate(keys, axis=1)), counts
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * 5
+    types = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.string())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["slot", "hashes", "entries", "counts", "words"])
 
 
 @lru_cache(1024)
@@ -211,8 +286,7 @@ def _prefix(keys: np.ndarray) -> np.ndarray:
 
 def _merge(least: int):
     def phrases(table: pa.Table) -> pa.Table:
-        keys = [packets.unpack(table, f"w{i + 1}", np.uint64) for i in range(LONGEST)]
-        counts = packets.unpack(table, "counts", np.int64)
+        keys, counts = _unpacked(table)
         order = np.lexsort(keys[::-1])
         keys, counts = [k[order] for k in keys], counts[order]
         found, totals = [], []
@@ -225,7 +299,7 @@ def _merge(least: int):
         return _counts(found, totals, [None] * len(found), [None] * len(found))
 
     def words(table: pa.Table) -> pa.Table:
-        hashes, counts = packets.unpack(table, "w1", np.uint64), packets.unpack(table, "counts", np.int64)
+        hashes, counts = packets.unpack(table, "hashes", np.uint64), packets.unpack(table, "counts", np.int64)
         parts = [json.loads(x) for x in table.column("words").to_pylist()]
         langs, texts = (np.array([x for part in parts for x in part[i]], object) for i in (0, 1))
         distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
@@ -253,19 +327,18 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
     Rows without words hold how often all rarer words of a language occur together.
     """
-    slots = packets.slot_count(docs.sparkSession)
+    slots, texts = packets.slot_count(docs.sparkSession), docs.select("text", F.col("lang").cast("string"))
+    common = np.packbits(common_cells(texts, least))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = _Task(slots)
+        task = _Task(slots, np.unpackbits(common).astype(bool))
         for batch in batches:
-            langs = pc.fill_null(batch.column(1), "und").to_pylist()
-            for first, last, data, offsets in text_blocks(batch.column(0)):
-                task.read(data, offsets, langs[first:last])
+            for block in _blocks(batch):
+                task.read(*block)
                 if task.full():
                     yield from task.runs()
         yield from task.runs(everything=True)
 
-    texts = docs.select("text", F.col("lang").cast("string"))
     return saved(texts.mapInArrow(read, _RUNS).groupBy("slot").applyInArrow(_merge(least), _COUNTS), "phrase_counts")
 
 

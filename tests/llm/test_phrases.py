@@ -5,7 +5,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from heliofeed.llm import phrases
 
@@ -49,18 +50,39 @@ def plain(rows, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("entries, burst, known", [(1_500_000, 1 << 15, 1 << 18), (500, 20, 1 << 18), (500, 20, 30)])
-def test_equals_plain_counts(spark, monkeypatch, entries, burst, known):
-    """Also when containers burst, subtrees are spilled and word numbers run out."""
-    monkeypatch.setattr(phrases, "ENTRIES", entries)
-    monkeypatch.setattr(phrases, "BURST", burst)
-    monkeypatch.setattr(phrases, "WORDS", known)
+def test_equals_plain_counts(spark):
     rows = invented()
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     for top in (25, 2000):
         assert sorted(map(tuple, phrases.find_phrases(docs, 6, top).collect())) == plain(rows, 6, top)
 
 
+def counted(rows, common):
+    """Counts of one task, merged slot by slot."""
+    task, batches = phrases._Task(3, common), []
+    texts = pa.record_batch({"text": pa.array([r[1] for r in rows]), "lang": pa.array([r[2] for r in rows])})
+    for start in range(0, len(rows), 10):
+        for block in phrases._blocks(texts.slice(start, 10)):
+            task.read(*block)
+            if task.full():
+                batches += task.runs()
+    table = pa.Table.from_batches([*batches, *task.runs(everything=True)])
+    slots = set(table.column("slot").to_pylist())
+    merged = [phrases._merge(6)(table.filter(pc.equal(table.column("slot"), slot))).to_pylist() for slot in slots]
+    return len(batches), sorted((tuple(r["words"]), r["n"]) for part in merged for r in part if r["words"] and r["word"] != "")
+
+
+def test_bursts_and_spills_change_no_count(monkeypatch):
+    rows, common = invented()[:300], np.ones(1 << phrases.CELLS, bool)
+    runs, expected = counted(rows, common)
+    assert runs == 0 and len(expected) > 100
+    for limits in ({"ENTRIES": 500, "BURST": 20}, {"ENTRIES": 500, "BURST": 20, "WORDS": 30}):
+        for name, value in limits.items():
+            monkeypatch.setattr(phrases, name, value)
+        runs, got = counted(rows, common)
+        assert runs > 3 and got == expected
+
+
 def test_spilled_entries_are_sorted_and_counted():
     ids = np.array([1, 1, 2], np.uint64)
     trie = phrases.PhraseTrie()
