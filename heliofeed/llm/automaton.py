@@ -1,4 +1,4 @@
-"""One deterministic automaton that finds a match of any of several patterns.
+"""Deterministic automata that find the matches of several patterns together.
 
 Patterns are compiled to a common nondeterministic automaton, made
 deterministic by subset construction and reduced to the fewest states. A scan
@@ -11,17 +11,23 @@ ASCII letters in either case, ``|``, ``?``, ``*``, ``+``, ``{n}`` and ``{n,}``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import getitem
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+from operator import getitem, itemgetter
+from typing import NamedTuple
 
 import numpy as np
 
 
 class _Patterns:
-    """Builds automaton fragments; ``moves`` and ``jumps`` are the steps with and without a byte."""
+    """Builds automaton fragments; ``moves`` and ``jumps`` are the steps with and without a byte.
 
-    def __init__(self):
+    ``loose`` fragments count repeats only at the start of a pattern: further
+    on, one repeat stands for any number.
+    """
+
+    def __init__(self, loose: bool):
+        self.loose = loose
         self.moves: list[tuple[frozenset[int], int] | None] = []
         self.jumps: list[list[int]] = []
 
@@ -34,6 +40,16 @@ class _Patterns:
         self.text, self.at, self.fold = pattern, 0, False
         return self._choice()
 
+    def turn_round(self) -> None:
+        """Make every path lead from its end to its start; each state is reached by one byte step at most."""
+        moves, jumps = self.moves, self.jumps
+        self.moves, self.jumps = [None] * len(moves), [[] for _ in jumps]
+        for state, move in enumerate(moves):
+            if move:
+                self.moves[move[1]] = (move[0], state)
+            for following in jumps[state]:
+                self.jumps[following].append(state)
+
     def _peek(self) -> str:
         return self.text[self.at:self.at + 1]
 
@@ -53,6 +69,8 @@ class _Patterns:
             begin = self.at
             first, last = self._item()
             least, more = self._times()
+            if self.loose and begin > 0 and least > 1:
+                least, more = 1, True
             after = self.at
             for _ in range(least - 1):
                 self.jumps[end].append(first)
@@ -123,15 +141,27 @@ class _Patterns:
         return chars
 
 
-def compile_patterns(patterns: Sequence[str]) -> np.ndarray:
-    """The transitions of the minimal automaton: next state by state and byte.
+class Automaton(NamedTuple):
+    """``table`` gives the next state by state and byte; ``found`` the patterns that each state completes. State 0 starts."""
+
+    table: np.ndarray
+    found: list[tuple[int, ...]]
+
 
-    State 0 is the start; the last state means that some pattern has matched,
-    and is never left.
+def compile_patterns(patterns: Sequence[str], backward: bool = False) -> Automaton:
+    """The minimal automaton of all ``patterns``.
+
+    Forward, it reads from where a match begins and names the patterns that
+    match up to each byte. Backward, it reads a whole text from its end and
+    names the patterns that may begin at each byte: all that do, and some
+    whose later repeats are too few, which keeps the automaton small.
     """
-    parts = _Patterns()
+    parts = _Patterns(loose=backward)
     ends = [parts.add(p) for p in patterns]
-    final = {last for _, last in ends}
+    if backward:
+        parts.turn_round()
+        ends = [(last, first) for first, last in ends]
+    final = {last: place for place, (_, last) in enumerate(ends)}
     sets = sorted({move[0] for move in parts.moves if move}, key=sorted)
     signature = [tuple(b in s for s in sets) for b in range(256)]
     kinds = {s: i for i, s in enumerate(dict.fromkeys(signature))}
@@ -146,47 +176,80 @@ def compile_patterns(patterns: Sequence[str]) -> np.ndarray:
         return frozenset(s for s in seen if parts.moves[s] or s in final)
 
     start = closed({first for first, _ in ends})
+    again = start if backward else frozenset()
     number, todo, rows = {start: 0}, [start], []
     while len(rows) < len(todo):
         current, row = todo[len(rows)], []
         for kind in range(len(kinds)):
             reached = {parts.moves[s][1] for s in current if parts.moves[s] and sample[kind] in parts.moves[s][0]}
-            following = closed(reached) | start
-            if final & following:
-                row.append(-1)
-                continue
+            following = closed(reached) | again
             if following not in number:
                 number[following] = len(todo)
                 todo.append(following)
             row.append(number[following])
         rows.append(row)
-    return _minimal(np.array(rows))[:, [kinds[s] for s in signature]]
+    table, found = _minimal(np.array(rows), [tuple(sorted(final[s] for s in states if s in final)) for states in todo])
+    return Automaton(table[:, [kinds[s] for s in signature]], found)
 
 
-def _minimal(table: np.ndarray) -> np.ndarray:
-    """Merge states that no continuation tells apart; -1 becomes the last state."""
-    matched = len(table)
-    table = np.vstack([np.where(table < 0, matched, table), np.full(table.shape[1], matched)])
-    group = (np.arange(len(table)) == matched).astype(np.int64)
+def _minimal(table: np.ndarray, found: list[tuple[int, ...]]) -> tuple[np.ndarray, list[tuple[int, ...]]]:
+    """Merge states that no continuation tells apart."""
+    names = {f: i for i, f in enumerate(dict.fromkeys(found))}
+    group, count = np.array([names[f] for f in found]), len(names)
     while True:
-        _, new = np.unique(np.column_stack([group, group[table]]), axis=0, return_inverse=True)
-        if new.max() == group.max():
+        different, group = np.unique(np.column_stack([group, group[table]]), axis=0, return_inverse=True)
+        group = group.ravel()
+        if len(different) == count:
             break
-        group = new.ravel()
-    order = [group[0], *(g for g in range(group.max() + 1) if g not in (group[0], group[matched])), group[matched]]
-    place = np.argsort(order)
-    first = [int(np.flatnonzero(group == g)[0]) for g in order]
-    return place[group[table[first]]]
+        count = len(different)
+    _, first = np.unique(group, return_index=True)
+    first.sort()
+    place = np.empty(count, np.int64)
+    place[group[first]] = np.arange(count)
+    return place[group[table[first]]], [found[i] for i in first]
+
 
+def _linked(table: np.ndarray, last: Sequence) -> list[list]:
+    """States as lists that hold the next state for each byte and, behind them, an entry of ``last``."""
+    rows: list[list] = [[] for _ in table]
+    for row, following, entry in zip(rows, table.tolist(), last):
+        row.extend([rows[i] for i in following] + [entry])
+    return rows
 
-class Scanner:
-    """Tells whether bytes contain a match of any pattern, in one pass."""
 
-    def __init__(self, table: np.ndarray):
-        rows: list[list] = [[] for _ in table]
-        for row, following in zip(rows, table.tolist()):
-            row.extend([rows[i] for i in following])
-        self.start, self.matched = rows[0], rows[-1]
+class Finder:
+    """Finds the leftmost longest matches of each pattern, without overlaps within a pattern.
+
+    One pass over a text, from its end, marks where matches may begin; from
+    there the matches themselves are read once more to find their ends.
+    """
 
-    def __call__(self, data: bytes) -> bool:
-        return reduce(getitem, data, self.start) is self.matched
+    def __init__(self, begins: Automaton, matches: Automaton):
+        self.sets = list(dict.fromkeys([(), *begins.found]))
+        self.begins = _linked(begins.table, [self.sets.index(f) for f in begins.found])[0]
+        states = _linked(matches.table, matches.found)
+        self.matches = states[0]
+        # Nothing matches any more in the state that leads only to itself.
+        self.dead = next((s for i, s in enumerate(states) if not s[256] and (matches.table[i] == i).all()), None)
+
+    def __call__(self, data: bytes) -> Iterator[tuple[int, int, int]]:
+        """Pattern, start and end of each match, by start."""
+        marks = bytes(map(itemgetter(256), accumulate(reversed(data), getitem, initial=self.begins)))[::-1]
+        free: dict[int, int] = {}
+        for start in np.flatnonzero(np.frombuffer(marks, np.uint8)).tolist():
+            wanted = [p for p in self.sets[marks[start]] if free.get(p, 0) <= start]
+            ends = self._ends(data, start) if wanted else {}
+            for pattern in wanted:
+                if pattern in ends:
+                    free[pattern] = ends[pattern]
+                    yield pattern, start, ends[pattern]
+
+    def _ends(self, data: bytes, start: int) -> dict[int, int]:
+        state, ends = self.matches, {}
+        for place in range(start, len(data)):
+            state = state[data[place]]
+            if state is self.dead:
+                break
+            for pattern in state[256]:
+                ends[pattern] = place + 1
+        return ends

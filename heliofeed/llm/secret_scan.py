@@ -1,9 +1,9 @@
 """Secrets in documents: credentials, keys and tokens with their places.
 
 All rules are compiled into one automaton that reads each text once, byte by
-byte. No rule matches across a line end, so a text with a match is then read
-again line by line, and each rule's own expression gives the exact spans in
-the lines that match. A secret of several lines, such as a private key, starts
+byte, and marks where a secret of which kind may begin; a second one reads from
+there to its end. Only the length of a value inside a match is left to the
+rule's own expression. A secret of several lines, such as a private key, starts
 with a match and goes on to its closing line.
 
 Defined results: a null or empty text has no spans; spans of different kinds
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofeed.llm.automaton import Scanner, compile_patterns
+from heliofeed.llm.automaton import Finder, compile_patterns
 
 
 class Rule(NamedTuple):
@@ -53,31 +53,40 @@ FORMAT_RULES = (
 )
 
 
+def _code_points(data: bytes, places: set[int]) -> dict[int, int]:
+    """The number of characters before each of the given bytes."""
+    points, at, count = {}, 0, 0
+    for place in sorted(places):
+        count += len(data[at:place].decode())
+        points[place], at = count, place
+    return points
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + FORMAT_RULES) -> DataFrame:
     """doc_id and spans, an array of (kind, start, end) in code points, by start, then in the order of the rules."""
-    table = compile_patterns([r.pattern for r in rules])
+    patterns = [r.pattern for r in rules]
+    begins, matches = compile_patterns(patterns, backward=True), compile_patterns(patterns)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matches = Scanner(table)
-        exact = [(r, re.compile(r.pattern, re.ASCII)) for r in rules]
-        rests = {r: re.compile(r.rest, re.ASCII) for r in rules if r.rest}
+        find = Finder(begins, matches)
+        exact = [re.compile(r.pattern.encode()) if r.least else None for r in rules]
+        rests = [re.compile(r.rest.encode()) if r.rest else None for r in rules]
 
-        def end(rule: Rule, text: str, at: int) -> int:
-            rest = rests[rule].match(text, at) if rule in rests else None
-            return rest.end() if rest else at
+        def spans(data: bytes) -> Iterator[tuple[int, int, int]]:
+            for place, start, end in find(data):
+                if exact[place] and len(exact[place].match(data, start)[rules[place].group]) < rules[place].least:
+                    continue
+                rest = rests[place].match(data, end) if rests[place] else None
+                yield start, place, rest.end() if rest else end
 
         for batch in batches:
             found = []
             for text in pc.fill_null(batch.column(1), "").cast(pa.binary()):
-                data, at, spans = text.as_py(), 0, []
-                whole = data.decode() if matches(data) else ""
-                for line in whole.split("\n"):
-                    if line and matches(line.encode()):
-                        spans += [(at + m.start(), place, end(rule, whole, at + m.end()), rule.kind)
-                                  for place, (rule, pattern) in enumerate(exact) for m in pattern.finditer(line)
-                                  if len(m[rule.group]) >= rule.least]
-                    at += len(line) + 1
-                found.append([{"kind": kind, "start": start, "end": end} for start, _, end, kind in sorted(spans)])
+                data = text.as_py()
+                secrets = sorted(spans(data))
+                points = _code_points(data, {at for start, _, end in secrets for at in (start, end)})
+                found.append([{"kind": rules[place].kind, "start": points[start], "end": points[end]}
+                              for start, place, end in secrets])
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "spans"])
 
