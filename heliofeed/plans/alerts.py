@@ -43,37 +43,57 @@ def alert_messages(spark: SparkSession, base: str) -> DataFrame:
     return messages.withColumn("delay_minutes", F.timestamp_diff("MINUTE", "first_event_time", "issued_at"))
 
 
-def storm_warning_times(spark: SparkSession, base: str, tolerance_hours: int = 24) -> DataFrame:
+def covering_blocks(first: Column, end: Column, longest: int) -> Column:
+    """The fewest blocks that together cover the minutes from ``first`` up to ``end``, without overlaps.
+
+    A block (level, block) holds 2**level minutes from a multiple of its
+    length. An interval of at most ``longest`` minutes has two per level at
+    most; an empty one has none.
+    """
+    found = []
+    for level in range(longest.bit_length()):
+        low, high = -F.shiftright(-first, level), F.shiftright(end, level)
+        for odd, block in ((low, low), (high, high - 1)):
+            found.append(F.when((low < high) & (odd.bitwiseAND(F.lit(1)) == 1),
+                                F.struct(F.lit(level).alias("level"), block.alias("block"))))
+    return F.filter(F.array(*found), lambda b: b.isNotNull())
+
+
+def storm_warning_times(spark: SparkSession, base: str, tolerance_hours: float = 24) -> DataFrame:
     """Every storm with the model runs that predicted it beforehand, and how early the first one did.
 
-    Runs and storms meet in time buckets as wide as the tolerance. Both are
-    first reduced to one row per distinct minute, so a crowded bucket stays
-    small.
+    A run warns of all storms that start within the tolerance of its predicted
+    arrival and after its completion: an interval of minutes. Runs are summed
+    up per block of minutes that their intervals consist of, and a storm's
+    minute lies in one block of each level. So each storm start reads a dozen
+    sums, however many runs there are, and no pairs of runs and storms are
+    formed.
     """
     storms = R.merged_storms(landing.read_storm_pulls(spark, base), ["startTime"]).select(
         F.col("gstID").alias("gst_id"), parse_feed_time("startTime").alias("start_time"))
     runs = R.merged_runs(landing.read_cme_pulls(spark, base), ["modelCompletionTime", "estimatedShockArrivalTime"]).select(
         "enlil_link", parse_feed_time("modelCompletionTime").alias("completed"),
         parse_feed_time("estimatedShockArrivalTime").alias("arrival"))
-    tolerance = 3600 * tolerance_hours
-    width = max(tolerance, 3600)
-
-    def seconds(time: str) -> Column:
-        return F.col(time).cast("timestamp").cast("long")
-
-    forecasts = runs.where("completed IS NOT NULL AND arrival IS NOT NULL").groupBy("completed", "arrival").agg(
-        F.count(F.lit(1)).alias("n_runs"), F.min("enlil_link").alias("enlil_link"))
-    first, last = (F.floor((seconds("arrival") + side * tolerance) / width) for side in (-1, 1))
-    forecasts = forecasts.withColumn("bucket", F.explode(F.sequence(first, last)))
-    starts = storms.select(F.col("start_time").alias("start")).distinct().withColumn("bucket", F.floor(seconds("start") / width))
-    warned = starts.join(forecasts, "bucket").where(
-        (F.abs(seconds("arrival") - seconds("start")) <= tolerance) & (F.col("completed") < F.col("start")))
-    warned = warned.groupBy("start").agg(F.sum("n_runs").alias("n_warnings"),
-                                         F.min(F.struct("completed", "enlil_link")).alias("earliest"))
+    tolerance = int(60 * tolerance_hours)
+    longest = 2 * tolerance + 1
+
+    def minutes(time: str) -> Column:
+        return F.floor(F.unix_seconds(F.col(time).cast("timestamp")) / 60)
+
+    warned_of = covering_blocks(F.greatest(minutes("arrival") - tolerance, minutes("completed") + 1),
+                                minutes("arrival") + tolerance + 1, longest)
+    warnings = runs.where("completed IS NOT NULL AND arrival IS NOT NULL").select(
+        "completed", "enlil_link", F.inline(warned_of)).groupBy("level", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("completed", "enlil_link")).alias("earliest"))
+    starts = storms.select(F.col("start_time").alias("start")).where("start IS NOT NULL").distinct()
+    blocks = F.array(*(F.struct(F.lit(level).alias("level"), F.shiftright(minutes("start"), level).alias("block"))
+                       for level in range(longest.bit_length())))
+    warned = starts.select("start", F.inline(blocks)).join(warnings, ["level", "block"]).groupBy("start").agg(
+        F.sum("n").alias("n_warnings"), F.min("earliest").alias("earliest"))
     return storms.join(warned, F.col("start_time") == F.col("start"), "left").select(
         "gst_id", "start_time", F.coalesce("n_warnings", F.lit(0)).cast("long").alias("n_warnings"),
         F.col("earliest.completed").alias("first_warning"), F.col("earliest.enlil_link").alias("enlil_link"),
-        ((seconds("start_time") - seconds("earliest.completed")) / 3600).alias("lead_hours"))
+        (F.timestamp_diff("SECOND", "earliest.completed", "start_time") / 3600).alias("lead_hours"))
 
 
 def event_change_history(spark: SparkSession, base: str) -> DataFrame:

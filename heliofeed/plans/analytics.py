@@ -134,43 +134,30 @@ def earth_arrival_forecasts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _nearest(events: DataFrame, targets: DataFrame, tol_us: int, before: bool, salts: int = 4) -> DataFrame:
-    """For each event, the nearest target on one side within ``tol_us`` microseconds.
-
-    Time is cut into buckets ``tol_us`` wide; a target is copied into its own
-    bucket and the neighbouring one on the searched side, so every candidate
-    shares a bucket with the event. Events are also spread over ``salts``
-    partitions per bucket by a hash of their id, and targets are copied into
-    every salt, so a crowded bucket is split across tasks. Within a partition
-    one ordered pass carries the nearest target forward (``last`` ignoring
-    nulls) or backward (``first`` ignoring nulls); no event-target pairs are
-    formed.
+def nearest_targets(times: DataFrame, targets: DataFrame, tolerance: int) -> DataFrame:
+    """For each distinct ``t_us`` of ``times``, the nearest target at most ``tolerance`` microseconds away.
+
+    Ties go to the earlier target, then to the smaller ``tid``; times without
+    a target in reach are left out. Time is cut into buckets as wide as the
+    tolerance, and a target is copied into the buckets next to its own. Both
+    sides are first reduced to one row per bucket and time, so however many
+    events share a period, a bucket holds at most the distinct minutes of
+    three tolerances. Ordered passes then carry the nearest target along; no
+    pairs of times and targets are formed.
     """
-    shift = 1 if before else -1
-    bucket = F.floor(F.col("t_us") / F.lit(tol_us))
-    ev = events.select("eid", "t_us", bucket.alias("bucket"), F.pmod(F.xxhash64("eid"), F.lit(salts)).alias("salt"),
-                       F.lit(None).cast("bigint").alias("target_us"), F.lit(None).cast("string").alias("target_id"),
-                       F.lit(1 if before else 0).alias("kind"))
-    tg = targets.select(F.lit(None).cast("string").alias("eid"), "t_us",
-                        F.explode(F.array(bucket, bucket + shift)).alias("bucket"),
-                        F.col("t_us").alias("target_us"), F.col("tid").alias("target_id"),
-                        F.lit(0 if before else 1).alias("kind"))
-    tg = tg.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
-    tg = tg.select(*ev.columns)
-    both = ev.unionByName(tg)
-    pick = F.struct("target_us", "target_id")
-    if before:
-        # Targets sort before events at equal time; among equal times the smallest id comes last.
-        w = Window.partitionBy("bucket", "salt").orderBy("t_us", "kind", F.col("target_id").desc()) \
-            .rowsBetween(Window.unboundedPreceding, 0)
-        found = F.last(F.when(F.col("kind") == 0, pick), ignorenulls=True).over(w)
-    else:
-        w = Window.partitionBy("bucket", "salt").orderBy("t_us", "kind", F.col("target_id").asc()) \
-            .rowsBetween(0, Window.unboundedFollowing)
-        found = F.first(F.when(F.col("kind") == 1, pick), ignorenulls=True).over(w)
-    side = "prev" if before else "next"
-    return both.select("eid", "t_us", found.alias(side)).where(F.col("eid").isNotNull()).select(
-        "eid", F.when(F.abs(F.col(f"{side}.target_us") - F.col("t_us")) <= F.lit(tol_us), F.col(side)).alias(side))
+    width = max(tolerance, 1)
+    bucket = F.floor(F.col("t_us") / F.lit(width))
+    rows = times.select(bucket.alias("bucket"), "t_us", F.lit(None).cast("string").alias("tid"), F.lit(True).alias("wanted")).unionByName(
+        targets.select(F.explode(F.sequence(bucket - 1, bucket + 1)).alias("bucket"), "t_us", "tid", F.lit(False).alias("wanted")))
+    points = rows.groupBy("bucket", "t_us").agg(F.min("tid").alias("tid"), F.bool_or("wanted").alias("wanted"))
+    target = F.when(F.col("tid").isNotNull(), F.struct(F.col("t_us").alias("target_us"), F.col("tid").alias("target_id")))
+    of_bucket = Window.partitionBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sides = points.select("t_us", "wanted", F.last(target, ignorenulls=True).over(of_bucket.orderBy("t_us")).alias("before"),
+                          F.last(target, ignorenulls=True).over(of_bucket.orderBy(F.desc("t_us"))).alias("after")).where("wanted")
+    wait = F.col("after.target_us") - F.col("t_us")
+    nearest = F.when(F.col("before").isNull() | (wait < F.col("t_us") - F.col("before.target_us")), F.col("after")).otherwise(F.col("before"))
+    return sides.select("t_us", nearest.alias("nearest")).where(
+        F.abs(F.col("nearest.target_us") - F.col("t_us")) <= tolerance).select("t_us", "nearest.*")
 
 
 def matched_runs(cme_pulls: DataFrame, storm_pulls: DataFrame, tolerance_hours: float = 24) -> DataFrame:
@@ -186,23 +173,11 @@ def matched_runs(cme_pulls: DataFrame, storm_pulls: DataFrame, tolerance_hours:
         "enlil_link", "cme_id", "kp_90", parse_feed_time("estimatedShockArrivalTime").alias("predicted_arrival"))
     storms = R.merged_storms(storm_pulls, ["startTime"]).select(
         F.col("gstID").alias("tid"), parse_feed_time("startTime").alias("start")).where(F.col("start").isNotNull())
-    events = runs.select(F.col("enlil_link").alias("eid"), _micros(F.col("predicted_arrival")).alias("t_us"))
-    targets = storms.select("tid", _micros(F.col("start")).alias("t_us"))
-    prev = _nearest(events, targets, tol_us, before=True)
-    nxt = _nearest(events, targets, tol_us, before=False)
-    sides = prev.join(nxt, "eid").join(events, "eid")
-    d_prev = F.col("t_us") - F.col("prev.target_us")
-    d_next = F.col("next.target_us") - F.col("t_us")
-    best = (F.when(F.col("prev").isNull(), F.col("next"))
-            .when(F.col("next").isNull(), F.col("prev"))
-            .when(d_next < d_prev, F.col("next"))
-            .otherwise(F.col("prev")))
-    chosen = sides.select(F.col("eid").alias("enlil_link"), best.alias("m"))
-    return runs.join(chosen, "enlil_link").select(
-        "enlil_link", "cme_id", "predicted_arrival", "kp_90",
-        F.col("m.target_id").alias("gst_id"),
-        ((F.col("m.target_us") - _micros(F.col("predicted_arrival"))) / F.lit(3_600_000_000.0)).alias("error_hours"),
-    )
+    runs = runs.withColumn("t_us", _micros(F.col("predicted_arrival")))
+    nearest = nearest_targets(runs.select("t_us"), storms.select("tid", _micros(F.col("start")).alias("t_us")), tol_us)
+    return runs.join(nearest, "t_us", "left").select(
+        "enlil_link", "cme_id", "predicted_arrival", "kp_90", F.col("target_id").alias("gst_id"),
+        ((F.col("target_us") - F.col("t_us")) / F.lit(3_600_000_000.0)).alias("error_hours"))
 
 
 def arrival_forecast_verification(spark: SparkSession, base: str, tolerance_hours: float = 24) -> DataFrame:

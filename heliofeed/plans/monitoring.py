@@ -55,28 +55,19 @@ def record_revisions(spark: SparkSession, base: str) -> DataFrame:
     """How each event was sent over time: pulls, versions, first/last receipt, and whether it changed.
 
     ``changed`` compares whole records (nested lists included, NULL equal to
-    NULL) as the least and greatest record of the key: they differ exactly
-    when two landed rows differ. Distinct pulls and versions are counted in
-    two aggregation levels (per key and pull, then per key), so no row is
-    copied for each distinct count.
+    NULL) by a 256-bit digest of their JSON text. Each landed table is read
+    once, and only ids, times and digests are shuffled.
     """
     out = None
     for tag, (key, _, reader, fields) in FEEDS.items():
-        rows = reader(spark, base).withColumnRenamed(key, "event_id")
-        rec = F.struct(*[c for c in fields if c != key])
-        per_pull = rows.groupBy("event_id", "pull_id").agg(
+        record = F.to_json(F.struct(*[c for c in fields if c != key]), {"ignoreNullFields": "false"})
+        rows = reader(spark, base).select(F.col(key).alias("event_id"), "pull_id", "pulled_at", "versionId",
+                                          F.sha2(record, 256).alias("digest"))
+        agg = rows.groupBy("event_id").agg(
+            F.lit(tag).alias("event_type"), F.count_distinct("pull_id").alias("n_pulls"),
+            F.count_distinct("versionId").alias("n_versions"), F.max("versionId").alias("max_version"),
             F.min("pulled_at").alias("first_seen"), F.max("pulled_at").alias("last_seen"),
-            F.min(rec).alias("lo"), F.max(rec).alias("hi"), F.max("versionId").alias("max_version"))
-        per_key = per_pull.groupBy("event_id").agg(
-            F.count(F.lit(1)).alias("n_pulls"), F.max("max_version").alias("max_version"),
-            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-            (~F.min("lo").eqNullSafe(F.max("hi"))).alias("changed"))
-        versions = rows.where(F.col("versionId").isNotNull()).select("event_id", "versionId").distinct() \
-            .groupBy("event_id").agg(F.count(F.lit(1)).alias("n_versions"))
-        agg = per_key.join(versions, "event_id", "left").select(
-            "event_id", F.lit(tag).alias("event_type"), "n_pulls",
-            F.coalesce("n_versions", F.lit(0)).cast("bigint").alias("n_versions"), "max_version",
-            "first_seen", "last_seen", "changed")
+            (F.min("digest") != F.max("digest")).alias("changed"))
         out = agg if out is None else out.unionByName(agg)
     return out
 

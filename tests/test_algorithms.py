@@ -6,7 +6,8 @@ import random
 from pyspark.sql import functions as F
 
 from heliofeed.operators.ranking import global_rank
-from heliofeed.plans.analytics import _nearest, connected_components
+from heliofeed.plans.alerts import covering_blocks
+from heliofeed.plans.analytics import connected_components, nearest_targets
 from heliofeed.sources.archive import archive_rows
 
 
@@ -19,24 +20,27 @@ def test_global_rank_matches_sort(spark):
     assert [ranked[i] for i, _ in expected] == list(range(1, 501))
 
 
-def test_nearest_on_each_side_matches_brute_force(spark):
+def test_nearest_target_matches_brute_force(spark):
     rng = random.Random(3)
-    tol = 100
-    events = [(f"e{i}", rng.randint(0, 2000)) for i in range(80)]
-    targets = [(f"s{i:02d}", rng.randint(0, 2000)) for i in range(40)] + [("s99", events[0][1])]
-    ev = spark.createDataFrame(events, "eid string, t_us long")
+    times = [rng.randint(-2000, 2000) for _ in range(300)] + [5000]
+    targets = [(f"s{i:02d}", rng.randint(-2000, 2000)) for i in range(60)] + [("s99", times[0]), ("s98", times[0])]
+    at = spark.createDataFrame([(t,) for t in times], "t_us long")
     tg = spark.createDataFrame(targets, "tid string, t_us long")
-    prev = {r["eid"]: r["prev"] for r in _nearest(ev, tg, tol, before=True).collect()}
-    nxt = {r["eid"]: r["next"] for r in _nearest(ev, tg, tol, before=False).collect()}
-    for eid, t in events:
-        before = [(tt, tid) for tid, tt in targets if t - tol <= tt <= t]
-        after = [(tt, tid) for tid, tt in targets if t <= tt <= t + tol]
-        want_prev = max(before, key=lambda x: (x[0], [-ord(c) for c in x[1]])) if before else None
-        want_next = min(after) if after else None
-        got_prev = (prev[eid]["target_us"], prev[eid]["target_id"]) if prev[eid] else None
-        got_next = (nxt[eid]["target_us"], nxt[eid]["target_id"]) if nxt[eid] else None
-        assert got_prev == want_prev, eid
-        assert got_next == want_next, eid
+    for tolerance in (0, 25, 100):
+        got = {r.t_us: (r.target_us, r.target_id) for r in nearest_targets(at, tg, tolerance).collect()}
+        want = {t: min((abs(t - at), at, tid) for tid, at in targets)[1:] for t in times}
+        assert got == {t: found for t, found in want.items() if abs(found[0] - t) <= tolerance}
+
+
+def test_blocks_cover_each_minute_of_an_interval_once(spark):
+    rng = random.Random(9)
+    spans = [(first, first + rng.randint(-3, 49)) for first in (rng.randint(-200, 200) for _ in range(400))]
+    rows = spark.createDataFrame(spans, "first long, end long").select(
+        "first", "end", covering_blocks(F.col("first"), F.col("end"), 49).alias("blocks")).collect()
+    for r in rows:
+        minutes = sorted(m for b in r.blocks for m in range(b.block << b.level, (b.block + 1) << b.level))
+        assert minutes == list(range(r.first, r.end))
+        assert len(r.blocks) <= 2 * 6
 
 
 def test_connected_components_match_brute_force(spark):
