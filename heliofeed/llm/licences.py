@@ -56,11 +56,16 @@ NAMES = {
     "mpl_1.1": f"(?:mozilla public license|mpl){_version('1.1')}",
     "isc": "isc license",
     "unlicense": "unlicense",
+    "boost": f"boost software license{_version('1')}",
+    "epl_2": f"(?:eclipse public license|epl){_version('2')}",
+    "epl_1": f"(?:eclipse public license|epl){_version('1')}",
+    "zlib": "zlib(?: libpng)? license",
 }
 #: Licence sentences in normal form, as expressions.
 SENTENCES = {
     "all_rights": "all rights reserved",
     "mit_short": f"(?:licensed under|released under|spdx license identifier {END}) mit",
+    "mit_licensed": "(?:is|are) mit licensed",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
                  "associated documentation files the software to deal in the software without restriction including "
                  "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
@@ -98,9 +103,17 @@ SENTENCES = {
     "cc0_waiver": "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders",
     "cc0_notice": "has (?:waived all copyright and related or neighboring rights to|dedicated the work to the public domain)",
     "unlicense_text": "this is free and unencumbered software released into the public domain",
+    "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software "
+                   "and accompanying documentation covered by this license",
+    "epl_2_text": rf"eclipse public license v 2\.0 {END} the accompanying program",
+    "epl_1_text": rf"eclipse public license v 1\.0 {END} the accompanying program",
+    "zlib_source": "altered source versions must be plainly marked as such and must not be misrepresented as being the original "
+                   "software",
+    **{f"{kind}{suffix}_link": f"creativecommons org licenses {kind.replace('_', ' ')} {version}".replace(".", r"\.")
+       for version, suffix in _CC_VERSIONS.items() for kind in _CC_KINDS},
 }
-_CC_LICENCES = tuple((f"CC-{kind.upper().replace('_', '-')}-{version}", (kind + suffix,))
-                     for version, suffix in _CC_VERSIONS.items() for kind in _CC_KINDS)
+_CC_LICENCES = tuple((f"CC-{kind.upper().replace('_', '-')}-{version}", (kind + suffix + form,))
+                     for version, suffix in _CC_VERSIONS.items() for kind in _CC_KINDS for form in ("", "_link"))
 _GNU_LICENCES = tuple((f"{family.upper()}-{number if '.' in number else number + '.0'}", names)
                       for family, numbers in (("agpl", ("3",)), ("gpl", ("1", "2", "3")), ("lgpl", ("2", "2.1", "3")))
                       for number in numbers
@@ -115,26 +128,35 @@ RULES = (
     ("BSD-3-Clause", ("bsd_3",)),
     ("BSD-3-Clause", (*_BSD, "bsd_endorse")),
     ("BSD-4-Clause", (*_BSD, "bsd_advertising", "bsd_endorse")),
+    ("BSL-1.0", ("boost",)),
+    ("BSL-1.0", ("boost_grant",)),
     *_CC_LICENCES,
     ("CC0-1.0", ("cc0",)),
     ("CC0-1.0", ("cc0_waiver",)),
     ("CC0-1.0", ("cc0_notice",)),
+    ("EPL-1.0", ("epl_1",)),
+    ("EPL-1.0", ("epl_1_text",)),
+    ("EPL-2.0", ("epl_2",)),
+    ("EPL-2.0", ("epl_2_text",)),
     *_GNU_LICENCES,
     ("ISC", ("isc",)),
     ("ISC", ("isc_short",)),
     ("ISC", ("isc_grant",)),
     ("MIT", ("mit",)),
     ("MIT", ("mit_short",)),
+    ("MIT", ("mit_licensed",)),
     ("MIT", ("mit_grant", "mit_notice")),
     ("MIT", ("mit_grant", "mit_notice_next")),
     ("MPL-1.1", ("mpl_1.1",)),
     ("MPL-2.0", ("mpl_2",)),
     ("Unlicense", ("unlicense",)),
     ("Unlicense", ("unlicense_text",)),
+    ("Zlib", ("zlib",)),
+    ("Zlib", ("zlib_source",)),
     ("all rights reserved", ("all_rights",)),
 )
 #: Every known sentence has one of these words; other texts are not normalised.
-SIGNAL = r"(?i)licen[sc]e|reserved|permission|redistribution|software|\bunder\b|copyright|affirmer"
+SIGNAL = r"(?i)licen[sc]e|reserved|permission|redistribution|software|\bunder\b|copyright|affirmer|altered source"
 
 #: What leads to a name: a verb with at most eight words between, an identifier line, or another name just before.
 _STATED = (r"(?:(?:(?:licensed|released|distributed|available|published|provided|covered|offered|issued|shared|to you"
@@ -148,8 +170,12 @@ _ANY = (rf"(?<![a-z0-9.+])(?<!\bnot (?:be )?)(?:(?:{'|'.join(SENTENCES.values())
 
 
 def _normal(text: Column) -> Column:
-    """Lower case, words between single spaces, ``END`` after sentences and at blank lines; dots only within numbers."""
-    marked = F.regexp_replace(F.lower(text), r"(?<!\bv)[.:;!?][\"')]*\s+|\n[^a-z0-9\n]*\n|$", f" {END} ")
+    """Lower case, words between single spaces, ``END`` after sentences and at blank lines; dots only within numbers.
+
+    A line labelled "License:" becomes an identifier line.
+    """
+    labelled = F.regexp_replace(F.lower(text), r"(?m)^([^a-z0-9\n]{0,9})licen[sc]e[ \t]*:[ \t]*(?=[a-z])", "$1spdx-license-identifier: ")
+    marked = F.regexp_replace(labelled, r"(?<!\bv)[.:;!?][\"')]*\s+|\n[^a-z0-9\n]*\n|$", f" {END} ")
     undotted = F.regexp_replace(marked, r"(?<![0-9])\.|\.(?![0-9])", " ")
     return F.regexp_replace(F.regexp_replace(undotted, f"[^a-z0-9.+{END}]+", " "), "licence", "license")
 

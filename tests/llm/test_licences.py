@@ -88,3 +88,26 @@ def test_usual_notices_and_wrapped_texts(spark):
 def test_whole_licence_texts(spark):
     names = [n for n in WHOLE if os.path.isfile(f"{TEXTS}/{n}")]
     assert found(spark, [open(f"{TEXTS}/{n}").read() for n in names]) == [[WHOLE[n]] for n in names]
+
+
+def test_short_statements_links_and_their_negations(spark):
+    texts = {
+        "Name: tool\nLicense: MIT\nAuthor: someone": ["MIT"],
+        "# License: Apache 2.0": ["Apache-2.0"],
+        "License: not MIT": [],
+        "This project is MIT licensed.": ["MIT"],
+        "This project is not MIT licensed.": [],
+        "We read their license. MIT researchers wrote it.": [],
+        '<a rel="license" href="https://creativecommons.org/licenses/by/4.0/">some rights</a>': ["CC-BY-4.0"],
+        "See the license at http://creativecommons.org/licenses/by-nc-sa/3.0/.": ["CC-BY-NC-SA-3.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "Not distributed under the zlib license, but a license of our own.": [],
+        "Released under the zlib license.": ["Zlib"],
+        "Altered source versions must be plainly marked as such, and must not be\nmisrepresented as being the original software.": ["Zlib"],
+        "Eclipse Public License - v 2.0\n\n  THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS": ["EPL-2.0"],
+        "made available under the terms of the Eclipse Public License v1.0": ["EPL-1.0"],
+        "It is not licensed under the Eclipse Public License 2.0.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in licences.find_licences(docs).collect()}
+    assert {text: got[i] for i, text in enumerate(texts)} == texts
