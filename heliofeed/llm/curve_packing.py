@@ -97,6 +97,17 @@ def sequence_at(token: int, total: int, length: int) -> tuple[int, int]:
     return start, end
 
 
+def narrow(ids: bytes) -> bytes:
+    """32-bit token ids in 16 bits each if all of them fit, as those of most vocabularies do."""
+    ids = np.frombuffer(ids, "<u4")
+    return ids.astype("<u2").tobytes() if ids.max(initial=0) < 1 << 16 else ids.tobytes()
+
+
+def widen(ids: bytes, tokens: int) -> bytes:
+    """The 32-bit ids of a document with so many tokens."""
+    return np.frombuffer(ids, "<u2").astype("<u4").tobytes() if len(ids) == 2 * tokens else ids
+
+
 def pack_along_curve(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of all documents with their places in sequences of at most ``length`` tokens.
 
@@ -109,23 +120,22 @@ def pack_along_curve(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOK
         for batch in batches:
             ids = [words.text(text.as_py()) + end for text in pc.fill_null(batch.column(1), "").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(hilbert_keys(points(batch.column(1)))), pa.array(ids, pa.binary())],
-                ["doc_id", "curve_key", "ids"])
+                [batch.column(0), pa.array(hilbert_keys(points(batch.column(1)))), pa.array([len(i) // 4 for i in ids], pa.int64()),
+                 pa.array(map(narrow, ids), pa.binary())], ["doc_id", "curve_key", "tokens", "ids"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = 0
         for batch in batches:
-            tokens = pc.divide(pc.cast(pc.binary_length(batch.column(2)), pa.int64()), 4)
-            ends = done + np.cumsum(tokens.to_numpy())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends, pa.int64())], ["part", "doc_id", "ids", "end"])
+            ends = done + np.cumsum(batch.column(2).to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends, pa.int64())], ["part", "doc_id", "tokens", "ids", "end"])
             done = int(ends[-1]) if len(ends) else done
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, ids, end, total in zip(*(c.to_pylist() for c in batch.columns)):
-                tokens = len(ids) // 4
-                first = low = end - tokens
+            for doc, tokens, ids, end, total in zip(*(c.to_pylist() for c in batch.columns)):
+                ids, first = widen(ids, tokens), end - tokens
+                low = first
                 while low < end:
                     sequence, high = sequence_at(low, total, length)
                     high = min(high, end)
@@ -137,14 +147,14 @@ def pack_along_curve(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOK
                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
     encoded = saved(docs.select(F.col("doc_id").cast("long"), "text")
-                    .mapInArrow(encode, "doc_id long, curve_key long, ids binary"), "encoded_documents")
+                    .mapInArrow(encode, "doc_id long, curve_key long, tokens long, ids binary"), "encoded_documents")
     ordered = encoded.orderBy("curve_key", "doc_id", F.monotonically_increasing_id())
-    numbered = saved(ordered.select(F.spark_partition_id().alias("part"), "doc_id", "ids")
-                     .mapInArrow(number, "part int, doc_id long, ids binary, end long"), "curve_order")
+    numbered = saved(ordered.select(F.spark_partition_id().alias("part"), "doc_id", "tokens", "ids")
+                     .mapInArrow(number, "part int, doc_id long, tokens long, ids binary, end long"), "curve_order")
     # One row per task of the sort.
     sizes = numbered.groupBy("part").agg(F.max("end").alias("tokens"))
     whole = Window.partitionBy()
     before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"), F.sum("tokens").over(whole).alias("total"))
     return (numbered.join(F.broadcast(sizes), "part")
-            .select("doc_id", "ids", (F.col("end") + F.col("before")).alias("end"), "total").mapInArrow(cut, _PIECES))
+            .select("doc_id", "tokens", "ids", (F.col("end") + F.col("before")).alias("end"), "total").mapInArrow(cut, _PIECES))

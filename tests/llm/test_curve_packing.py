@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from heliofeed.llm.curve_packing import hilbert_keys, pack_along_curve, points
+from heliofeed.llm.curve_packing import hilbert_keys, narrow, pack_along_curve, points, widen
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, part int, ids string"
@@ -78,5 +78,11 @@ def test_points_of_long_and_empty_texts():
     assert (cells[0] == cells[1]).all() and (cells[3] == cells[4]).all() and (cells[4] == cells[5]).all()
 
 
+def test_ids_take_two_bytes_unless_one_is_larger():
+    for ids, width in (([], 2), ([1, 65_535, 2], 2), ([1, 65_536], 4)):
+        wide = np.array(ids, "<u4").tobytes()
+        assert len(narrow(wide)) == width * len(ids) and widen(narrow(wide), len(ids)) == wide
+
+
 def test_empty_table(spark):
     assert pack_along_curve(spark.createDataFrame([], SCHEMA), TOKENIZER).count() == 0
