@@ -350,11 +350,12 @@ def find_phrases(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     the parts occur; ``n`` is the number of words in the language.
     """
     counts = count_phrases(docs, least)
+    # The counts grow with the corpus and are far larger in memory than as files: they are joined by sorting, never broadcast.
     phrases = counts.where(F.size("words") > 1).select("words", F.col("n").alias("a"))
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")).select(
         "*", F.slice("words", 1, F.col("k")).alias("left"), F.slice("words", F.col("k") + 1, F.size("words")).alias("right"))
-    left = counts.select(F.col("words").alias("left"), F.col("n").alias("l"), "lang")
-    right = counts.select(F.col("words").alias("right"), F.col("n").alias("r"))
+    left = counts.select(F.col("words").alias("left"), F.col("n").alias("l"), "lang").hint("merge")
+    right = counts.select(F.col("words").alias("right"), F.col("n").alias("r")).hint("merge")
     score = F.expr("CAST(CAST(a AS DECIMAL(20, 0)) * 2000000 div (CAST(l AS DECIMAL(20, 0)) + r) AS BIGINT)")
     scored = cuts.join(left, "left").join(right, "right").groupBy("words", "a").agg(
         F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"), F.max("lang").alias("lang"))
@@ -362,7 +363,7 @@ def find_phrases(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     inner = phrases.where(F.size("words") > 2).select("words", "a", F.explode(F.sequence(F.lit(2), F.size("words") - 1)).alias("size")).select(
         "words", "a", "size", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)).alias("at"))
     covering = inner.groupBy(F.slice("words", F.col("at"), F.col("size")).alias("words")).agg(F.max("a").alias("longer"))
-    kept = scored.join(covering, "words", "left").where(
+    kept = scored.join(covering.hint("merge"), "words", "left").where(
         f"longer IS NULL OR 100 * CAST(longer AS DECIMAL(20, 0)) < {COVERED} * CAST(a AS DECIMAL(20, 0))")
 
     # The best of each share first: no language passes through one task whole.
@@ -372,9 +373,9 @@ def find_phrases(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     best = saved(kept.withColumn("place", F.rank().over(Window.partitionBy("lang", "share").orderBy(*order))).where(F.col("place") <= top)
                  .drop("share", "place"), "best_phrases")
     texts = counts.where(F.size("words") == 1).select(F.col("words")[0].alias("hash"), "word")
-    named = (best.select("words", F.posexplode("words").alias("at", "hash")).join(texts, "hash").groupBy("words")
+    named = (best.select("words", F.posexplode("words").alias("at", "hash")).join(texts.hint("merge"), "hash").groupBy("words")
              .agg(F.array_join(F.array_sort(F.collect_list(F.struct("at", "word")))["word"], " ").alias("phrase")))
     words = counts.where(F.size("words") < 2).groupBy("lang").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order, F.col("phrase")))
-    return (best.join(named, "words").join(words, "lang").withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
+    return (best.join(named.hint("merge"), "words").join(words, "lang").withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))

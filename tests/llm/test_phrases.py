@@ -83,6 +83,12 @@ def test_bursts_and_spills_change_no_count(monkeypatch):
         assert runs > 3 and got == expected
 
 
+def test_counts_are_never_broadcast(spark, capsys):
+    phrases.find_phrases(spark.createDataFrame(invented(), SCHEMA), 6).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and plan.count("BroadcastHashJoin") <= 1
+
+
 def test_spilled_entries_are_sorted_and_counted():
     ids = np.array([1, 1, 2], np.uint64)
     trie = phrases.PhraseTrie()
