@@ -3,15 +3,15 @@
 All runs of up to four words are counted exactly, by a HAT-trie that is spread
 over the cluster:
 
-0. **Rare words** cannot be part of a result. A first pass counts all words in
-   cells of a table of fixed size; words of cells with few occurrences are left
-   out of the trie. A rare word in a full cell goes along without harm.
+0. **Shared numbers.** A first pass finds the most frequent words. They get numbers
+   that all tasks share, so that phrases travel as small numbers.
 1. **In a task**, each word with its next three is one entry in a trie of word
    ids. Entries are kept in hash containers below its upper levels. A container
    serves several first words until it grows too large; then it bursts into one
    container for each second word.
 2. **Runs.** When the trie outgrows its share of memory, its largest subtrees
-   are written out whole, as sorted runs.
+   are written out whole, as sorted runs. Shared numbers keep runs small however
+   many shares they are dealt to; only other words travel with their hashes.
 3. **Merge.** Runs are dealt by their first three words and merged in each share.
    Counts of shorter phrases are sums over the entries below them.
 
@@ -56,8 +56,10 @@ SPACES = b" \t"
 _STOP, _SEPARATOR = np.zeros(256, bool), np.zeros(256, bool)
 _STOP[list(STOPS)] = _SEPARATOR[list(STOPS + SPACES)] = True
 
-#: Cells in which words are counted first, as a power of two.
+#: Cells in which a task finds its frequent words, as a power of two.
 CELLS = 22
+#: A word with this share of all words has a number that all tasks share, as a negative power of two.
+FREQUENT = 19
 
 #: Entries of a task's trie, about 100 bytes each, and words it numbers.
 ENTRIES = 500_000
@@ -69,8 +71,9 @@ _MASK = np.uint64((1 << _ID) - 1)
 #: First words that share a container, as a power of two; their last bits lead the entry.
 _SHARED = 4
 
-_RUNS = "slot int, hashes binary, entries binary, counts binary, words string"
+_RUNS = "slot int, hashes binary, size int, entries binary, counts binary"
 _COUNTS = "words array<long>, n long, lang string, word string"
+_NO_WORD = np.zeros(1, np.uint64)
 
 
 def _groups(path: np.ndarray, entries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -140,34 +143,28 @@ def _heads(columns: list[np.ndarray]) -> np.ndarray:
 class _Task:
     """Words and phrases of the texts that one task reads."""
 
-    def __init__(self, slots: int, common: np.ndarray):
-        self.slots, self.common = slots, common
+    def __init__(self, slots: int, shared: np.ndarray = _NO_WORD):
+        self.slots, self.shared = slots, shared
         self._forget()
 
     def _forget(self) -> None:
-        self.trie, self.numbers = PhraseTrie(), defaultdict(count(1).__next__)
-        self.hashes, self.counts, self.texts, self.langs = [0], np.zeros(1, np.int64), [""], [""]
-        self.rare: Counter = Counter()
+        self.trie, self.hashes = PhraseTrie(), self.shared.tolist()
+        self.numbers = defaultdict(count(len(self.hashes)).__next__, zip(self.hashes, count()))
+        self.counts, self.texts = np.zeros(len(self.hashes), np.int64), {}
 
     def read(self, data: np.ndarray, offsets: np.ndarray, langs: list[str]) -> None:
         words, text, hashes = _words(data, offsets, langs)
         if not len(hashes):
             return
-        common = self.common[_cell(hashes)]
-        for lang, n in zip(langs, np.bincount(text[~common], minlength=len(langs)).tolist()):
-            self.rare[lang] += n
-        # A run of words ends at each stop and at each rare word.
-        piece = np.cumsum(_STOP[data])[words.starts] + text * (len(data) + 1)
-        run = np.cumsum(np.append(True, (piece[1:] != piece[:-1]) | ~common[1:] | ~common[:-1]))[common]
-        starts, ends, text, hashes = words.starts[common], words.ends[common], text[common], hashes[common]
+        # A run of words ends at each stop.
+        run, starts, ends = np.cumsum(_STOP[data])[words.starts] + text * (len(data) + 1), words.starts, words.ends
         distinct, sample, number, many = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
         ids = np.array([self.numbers[h] for h in distinct.tolist()], np.int64)
-        for at in np.argsort(ids)[np.searchsorted(np.sort(ids), len(self.hashes)):].tolist():
-            word = sample[at]
-            self.hashes.append(int(distinct[at]))
-            self.texts.append(data[starts[word]:ends[word]].tobytes().lower().decode())
-            self.langs.append(langs[text[word]])
+        self.hashes += distinct[ids >= len(self.hashes)].tolist()
         self.counts = np.append(self.counts, np.zeros(len(self.hashes) - len(self.counts), np.int64))
+        for at in np.flatnonzero(self.counts[ids] == 0).tolist():
+            word = sample[at]
+            self.texts[int(ids[at])] = langs[text[word]], data[starts[word]:ends[word]].tobytes().lower().decode()
         self.counts[ids] += many
 
         ids = ids[number].astype(np.uint64)
@@ -178,11 +175,14 @@ class _Task:
         self.trie.add(ids[rest > 0], rest[rest > 0])
 
     def full(self) -> bool:
-        return self.trie.size > ENTRIES or len(self.hashes) > WORDS
+        return self.trie.size > ENTRIES or self._many_words()
+
+    def _many_words(self) -> bool:
+        return len(self.hashes) - len(self.shared) >= WORDS
 
     def runs(self, everything: bool = False) -> Iterator[pa.RecordBatch]:
         """The largest subtrees, or all that is left and the words."""
-        everything = everything or len(self.hashes) > WORDS
+        everything = everything or self._many_words()
         ids, counts = self.trie.spill(0 if everything else ENTRIES // 2)
         hashes = np.array(self.hashes, np.uint64)
         if len(counts):
@@ -192,16 +192,14 @@ class _Task:
             longer = ids[2] > 0
             ids = np.concatenate([pairs, ids[:, longer]], axis=1).astype(np.int64)
             counts = np.concatenate([np.add.reduceat(counts, heads), counts[longer]])
-            yield _packed(packets.slot_of(_prefix(hashes[ids[:3]]), self.slots), ids, counts, hashes)
+            yield _packed(packets.slot_of(_prefix(hashes[ids[:3]]), self.slots), ids, counts, hashes, len(self.shared))
         if everything:
-            slot, rows = packets.slot_of(mix(hashes[1:]), self.slots), []
+            seen, rows = np.flatnonzero(self.counts), []
+            slot = packets.slot_of(mix(hashes[seen]), self.slots)
             for s in np.unique(slot).tolist():
-                chosen = np.flatnonzero(slot == s) + 1
-                words = json.dumps([[self.langs[i] for i in chosen], [self.texts[i] for i in chosen]])
-                rows.append((-1 - s, hashes[chosen].tobytes(), b"", self.counts[chosen].tobytes(), words))
-            for lang, n in self.rare.items():
-                total = np.array([_salted(np.zeros(1, np.uint64), hash_text(lang))[0]], np.uint64)
-                rows.append((-1 - int(packets.slot_of(mix(total), self.slots)[0]), total.tobytes(), b"", np.array([n]).tobytes(), json.dumps([[lang], [None]])))
+                chosen = seen[slot == s]
+                words = json.dumps([*zip(*(self.texts[i] for i in chosen.tolist()))], ensure_ascii=False).encode()
+                rows.append((-1 - s, b"", len(words), pa.compress(words, "zstd", asbytes=True), _compressed(self.counts[chosen])))
             yield _batch(rows)
             self._forget()
 
@@ -228,49 +226,74 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, lis
         yield data, offsets, langs[first:last]
 
 
-def common_cells(texts: DataFrame, least: int) -> np.ndarray:
-    """Which cells hold ``least`` words or more; all words that occur so often are in one of them."""
+def shared_words(texts: DataFrame) -> np.ndarray:
+    """Hashes of the most frequent words, most frequent first, after 0 for no word; 2 ** FREQUENT at most.
+
+    They only make runs smaller: no count depends on which words are among them.
+    """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << CELLS, np.int64)
+        counts, most, frequent = np.zeros(1 << CELLS, np.int64), np.zeros(1 << CELLS, np.int32), np.zeros(1 << CELLS, np.uint64)
         for batch in batches:
             for block in _blocks(batch):
-                cells, n = np.unique(_cell(_words(*block)[2]), return_counts=True)
-                counts[cells] += n
-        filled = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["cell", "n"])
+                words, n = np.unique(_words(*block)[2], return_counts=True)
+                np.add.at(counts, _cell(words), n)
+                order = np.argsort(n, kind="stable")
+                order = order[n[order] > most[_cell(words[order])]]
+                most[_cell(words[order])], frequent[_cell(words[order])] = n[order], words[order]
+        total = counts.sum()
+        found = np.flatnonzero(counts > total >> FREQUENT)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(frequent[found], _NO_WORD).view(np.int64)), pa.array(np.append(counts[found], total))],
+                                         ["word", "n"])
+
+    counts = saved(texts.mapInArrow(tally, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "frequent_words")
+    total = counts.where("word = 0").agg(F.max("n")).first()[0] or 0
+    found = counts.where(F.col("n") > total >> FREQUENT).toArrow()
+    return found["word"].to_numpy()[np.argsort(-found["n"].to_numpy(), kind="stable")].view(np.uint64) if total else _NO_WORD
+
+
+def _compressed(numbers: np.ndarray) -> bytes:
+    """Numbers by their first bytes, then their second bytes and so on: the upper ones are mostly equal."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(*numbers.shape, -1)
+    return pa.compress(np.moveaxis(planes, -1, -2).tobytes(), "zstd", asbytes=True)
+
 
-    full = texts.mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    common = np.zeros(1 << CELLS, bool)
-    common[full.select("cell").toArrow().column(0).to_numpy()] = True
-    return common
+def _decompressed(data: bytes, shape: tuple[int, ...], kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, int(np.prod(shape)) * width, "zstd"), np.uint8).reshape(*shape[:-1], width, shape[-1])
+    return np.ascontiguousarray(np.moveaxis(planes, -2, -1)).view(kind)[..., 0]
 
 
-def _packed(slot: np.ndarray, ids: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """Phrases as one row per slot: the hashes of its words once, and each phrase by their places."""
+def _packed(slot: np.ndarray, ids: np.ndarray, counts: np.ndarray, hashes: np.ndarray, shared: int) -> pa.RecordBatch:
+    """Phrases as one row per slot, by the shared numbers of their words; the hashes of other words come along once."""
     order, rows = np.argsort(slot, kind="stable"), []
-    slot, ids, counts = slot[order], ids[:, order], counts[order].astype(np.int64)
+    slot, ids, counts = slot[order], ids[:, order], counts[order].astype("<i8")
     cuts = [0, *(np.flatnonzero(np.diff(slot)) + 1).tolist(), len(slot)]
     for a, b in zip(cuts[:-1], cuts[1:]):
-        words, places = np.unique(ids[:, a:b], return_inverse=True)
-        places = places.astype(np.uint16 if len(words) <= 1 << 16 else np.uint32)
-        rows.append((int(slot[a]), hashes[words].tobytes(), places.tobytes(), counts[a:b].tobytes(), None))
+        entries = ids[:, a:b]
+        other = entries >= shared
+        words, places = np.unique(entries[other], return_inverse=True)
+        entries[other] = shared + places
+        rows.append((int(slot[a]), hashes[words].tobytes(), b - a, _compressed(entries.astype("<u4")), _compressed(counts[a:b])))
     return _batch(rows)
 
 
-def _unpacked(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+def _unpacked(table: pa.Table, shared: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The word hashes of all phrases by position, and their counts."""
-    counts, keys = packets.unpack(table, "counts", np.int64), []
-    for words, places, own in zip(*(table.column(c).to_pylist() for c in ("hashes", "entries", "counts"))):
-        size = len(own) // 8
-        kind = np.uint16 if len(places) == 2 * LONGEST * size else np.uint32
-        keys.append(np.frombuffer(words, np.uint64)[np.frombuffer(places, kind).reshape(LONGEST, size)])
-    return list(np.concatenate(keys, axis=1)), counts
+    hashes, entries, counts, known = [shared], [], [], 0
+    for words, size, places, own in zip(*(table.column(c).to_pylist() for c in ("hashes", "size", "entries", "counts"))):
+        places = _decompressed(places, (LONGEST, size), "<u4").astype(np.int64)
+        places[places >= len(shared)] += known
+        hashes.append(np.frombuffer(words, np.uint64))
+        known += len(hashes[-1])
+        entries.append(places)
+        counts.append(_decompressed(own, (size,), "<i8"))
+    return list(np.concatenate(hashes)[np.concatenate(entries, axis=1)]), np.concatenate(counts)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [()] * 5
-    types = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.string())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["slot", "hashes", "entries", "counts", "words"])
+    types = (pa.int32(), pa.binary(), pa.int32(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["slot", "hashes", "size", "entries", "counts"])
 
 
 @lru_cache(1024)
@@ -284,9 +307,9 @@ def _prefix(keys: np.ndarray) -> np.ndarray:
     return mix(mix(mix(keys[0]) + keys[1]) + keys[2])
 
 
-def _merge(least: int):
+def _merge(least: int, shared: np.ndarray = _NO_WORD):
     def phrases(table: pa.Table) -> pa.Table:
-        keys, counts = _unpacked(table)
+        keys, counts = _unpacked(table, shared)
         order = np.lexsort(keys[::-1])
         keys, counts = [k[order] for k in keys], counts[order]
         found, totals = [], []
@@ -299,9 +322,11 @@ def _merge(least: int):
         return _counts(found, totals, [None] * len(found), [None] * len(found))
 
     def words(table: pa.Table) -> pa.Table:
-        hashes, counts = packets.unpack(table, "hashes", np.uint64), packets.unpack(table, "counts", np.int64)
-        parts = [json.loads(x) for x in table.column("words").to_pylist()]
+        parts = [json.loads(pa.decompress(x, n, "zstd", asbytes=True)) for x, n in zip(table.column("entries").to_pylist(), table.column("size").to_pylist())]
+        counts = np.concatenate([_decompressed(x, (len(part[0]),), "<i8") for x, part in zip(table.column("counts").to_pylist(), parts)])
         langs, texts = (np.array([x for part in parts for x in part[i]], object) for i in (0, 1))
+        hashes = np.concatenate([_words(data, offsets, langs[first:last].tolist())[2]
+                                 for first, last, data, offsets in text_blocks(pa.array(texts, pa.large_string()))])
         distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
         if (texts != texts[first][number]).any() or (langs != langs[first][number]).any():
             raise ValueError("two words share a hash")
@@ -328,10 +353,10 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     Rows without words hold how often all rarer words of a language occur together.
     """
     slots, texts = packets.slot_count(docs.sparkSession), docs.select("text", F.col("lang").cast("string"))
-    common = np.packbits(common_cells(texts, least))
+    shared = shared_words(texts)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = _Task(slots, np.unpackbits(common).astype(bool))
+        task = _Task(slots, shared)
         for batch in batches:
             for block in _blocks(batch):
                 task.read(*block)
@@ -339,7 +364,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
                     yield from task.runs()
         yield from task.runs(everything=True)
 
-    return saved(texts.mapInArrow(read, _RUNS).groupBy("slot").applyInArrow(_merge(least), _COUNTS), "phrase_counts")
+    return saved(texts.mapInArrow(read, _RUNS).groupBy("slot").applyInArrow(_merge(least, shared), _COUNTS), "phrase_counts")
 
 
 def find_phrases(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:

@@ -57,9 +57,9 @@ def test_equals_plain_counts(spark):
         assert sorted(map(tuple, phrases.find_phrases(docs, 6, top).collect())) == plain(rows, 6, top)
 
 
-def counted(rows, common):
+def counted(rows):
     """Counts of one task, merged slot by slot."""
-    task, batches = phrases._Task(3, common), []
+    task, batches = phrases._Task(3), []
     texts = pa.record_batch({"text": pa.array([r[1] for r in rows]), "lang": pa.array([r[2] for r in rows])})
     for start in range(0, len(rows), 10):
         for block in phrases._blocks(texts.slice(start, 10)):
@@ -73,16 +73,28 @@ def counted(rows, common):
 
 
 def test_bursts_and_spills_change_no_count(monkeypatch):
-    rows, common = invented()[:300], np.ones(1 << phrases.CELLS, bool)
-    runs, expected = counted(rows, common)
+    rows = invented()[:300]
+    runs, expected = counted(rows)
     assert runs == 0 and len(expected) > 100
     for limits in ({"ENTRIES": 500, "BURST": 20}, {"ENTRIES": 500, "BURST": 20, "WORDS": 30}):
         for name, value in limits.items():
             monkeypatch.setattr(phrases, name, value)
-        runs, got = counted(rows, common)
+        runs, got = counted(rows)
         assert runs > 3 and got == expected
 
 
+def test_runs_do_not_grow_with_the_number_of_shares():
+    texts = pa.record_batch({"text": pa.array([r[1] for r in invented()[:300]] * 3), "lang": pa.array(["en"] * 900)})
+    words = np.unique(np.concatenate([phrases._words(*block)[2] for block in phrases._blocks(texts)]))
+    sizes = []
+    for slots in (2, 60):
+        task = phrases._Task(slots, np.append(np.uint64(0), words))
+        for block in phrases._blocks(texts):
+            task.read(*block)
+        sizes.append(sum(len(row["hashes"]) + len(row["entries"]) for batch in task.runs(everything=True) for row in batch.to_pylist() if row["slot"] >= 0))
+    assert sizes[1] < 2 * sizes[0]
+
+
 def test_counts_are_never_broadcast(spark, capsys):
     phrases.find_phrases(spark.createDataFrame(invented(), SCHEMA), 6).explain()
     plan = capsys.readouterr().out
