@@ -106,19 +106,16 @@ def refresh_batch(store: TableStore, published: str, batch: DataFrame, now=None)
     nothing.
     """
     spark = store.spark
-    batch = batch.persist()
-    try:
-        flares = batch.where(F.col("feed") == "FLR").select("flr.*")
-        cmes = batch.where(F.col("feed") == "CME").select("cme.*")
-        storms = batch.where(F.col("feed") == "GST").select("gst.*")
-        newest = batch.agg(F.max(F.coalesce("flr.pulled_at", "cme.pulled_at", "gst.pulled_at"))).first()[0]
-        batches = R.feed_batches(flares, cmes, storms)
-        written = R.merge_into_store(store, batches)
-        events = [S.STAGING_VIEWS[view][1](R.public(R.raw_table(store, table).matching(batches[table])))
-                  for table, view in TIMELINE_FEEDS.items()]
-        timeline = M.event_timeline_from(*events).checkpoint()
-    finally:
-        batch.unpersist()
+    # Not cached: landed records repeat, so a file of 128 MB can be gigabytes of rows in memory, all in one task.
+    flares = batch.where(F.col("feed") == "FLR").select("flr.*")
+    cmes = batch.where(F.col("feed") == "CME").select("cme.*")
+    storms = batch.where(F.col("feed") == "GST").select("gst.*")
+    newest = batch.agg(F.max(F.coalesce("flr.pulled_at", "cme.pulled_at", "gst.pulled_at"))).first()[0]
+    batches = R.feed_batches(flares, cmes, storms)
+    written = R.merge_into_store(store, batches)
+    events = [S.STAGING_VIEWS[view][1](R.public(R.raw_table(store, table).matching(batches[table])))
+              for table, view in TIMELINE_FEEDS.items()]
+    timeline = M.event_timeline_from(*events).checkpoint()
     # The outlook is stamped with the newest pull in the batch, so a replay is identical.
     stamp = M.instant(now) if now is not None else F.lit(newest).cast("timestamp")
 

@@ -63,6 +63,15 @@ def test_replayed_batch_changes_nothing(spark, data_dir, tmp_path):
     assert again == first
 
 
+def test_daily_refresh_never_caches_its_batches(spark, data_dir, tmp_path, monkeypatch):
+    """Cached rows are many times larger than their file, and one task would read them all."""
+    def refused(*_):
+        raise AssertionError("a batch was cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refused)
+    assert refresh.daily_refresh(spark, f"{data_dir}/sf0.001", warehouse=str(tmp_path / "w")).count() > 0
+
+
 def test_daily_refresh_equals_batch_export(spark, data_dir, tmp_path):
     base = f"{data_dir}/sf0.001"
     landing = str(tmp_path / "landing")
